@@ -33,7 +33,7 @@ class RunReport:
     files: list[tuple] = field(default_factory=list)
 
 
-def _register(wh: Warehouse, manifest: DataFrame, landed: DataFrame, checksums: DataFrame, path: str, now) -> int:
+def register_file(wh: Warehouse, manifest: DataFrame, landed: DataFrame, checksums: DataFrame, path: str, now) -> int:
     """Append a LANDED ledger row for one file, with the next id, and return that id."""
     ledger = wh.read(LEDGER)
     audit_id = (ledger.agg(F.max("audit_id")).first()[0] or 0) + 1
@@ -43,7 +43,7 @@ def _register(wh: Warehouse, manifest: DataFrame, landed: DataFrame, checksums:
     return audit_id
 
 
-def _record(wh: Warehouse, outcomes: list[tuple]) -> None:
+def record_outcomes(wh: Warehouse, outcomes: list[tuple]) -> None:
     if outcomes:
         updates = audit.updates_frame(wh.spark, outcomes)
         wh.write(LEDGER, audit.apply_updates(wh.read(LEDGER), updates))
@@ -55,11 +55,11 @@ def _finish(wh: Warehouse, staged: list[tuple[int, int]], report: RunReport, now
         return
     try:
         build_marts(wh)
-        _record(wh, [audit.step_outcome(i, S.LOADED, now) for i, _ in staged])
+        record_outcomes(wh, [audit.step_outcome(i, S.LOADED, now) for i, _ in staged])
         for i, n in staged:
             report.files.append((ledger_ids_paths[i], i, S.LOADED, n, None))
     except Exception as e:
-        _record(wh, [audit.step_outcome(i, S.FAILED, now, message=f"mart build failed: {e}"[:4000]) for i, _ in staged])
+        record_outcomes(wh, [audit.step_outcome(i, S.FAILED, now, message=f"mart build failed: {e}"[:4000]) for i, _ in staged])
         for i, n in staged:
             report.files.append((ledger_ids_paths[i], i, S.FAILED, n, str(e)))
 
@@ -78,7 +78,7 @@ def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_
     for path in candidates:
         file_lines = lines.filter(F.col("file_path") == path)
         checksums = landing.file_checksums(file_lines)
-        audit_id = _register(wh, manifest, landed, checksums, path, now)
+        audit_id = register_file(wh, manifest, landed, checksums, path, now)
         paths[audit_id] = path
         try:
             verdict = landing.record_checks(file_lines).first()
@@ -89,10 +89,10 @@ def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_
             n = staged.count()
             merged = merge.merge_insert_only(wh.read(RAW), staged.select(*S.SOURCE_FIELDS), path, now)
             wh.write(RAW, merged)
-            _record(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
+            record_outcomes(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
             staged_ok.append((audit_id, n))
         except Exception as e:
-            _record(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e)[:4000])])
+            record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e)[:4000])])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
     _finish(wh, staged_ok, report, now, paths)
     return report
@@ -103,7 +103,7 @@ def _merge_monthly_file(wh: Warehouse, feed_rows: DataFrame, path: str, audit_id
     n = staged.count()
     merged = merge.merge_changes(wh.read(RAW), staged, now)
     wh.write(RAW, merged)
-    _record(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
+    record_outcomes(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
     return n
 
 
@@ -134,13 +134,13 @@ def monthly_backlog(
         if not load:
             report.files.append((path, None, "SKIPPED", None, None))
             continue
-        audit_id = _register(wh, manifest, landed, no_checksums, path, now)
+        audit_id = register_file(wh, manifest, landed, no_checksums, path, now)
         paths[audit_id] = path
         try:
             n = _merge_monthly_file(wh, change_feed.filter(F.col("_source_file") == path), path, audit_id, now)
             staged_ok.append((audit_id, n))
         except Exception as e:
-            _record(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e)[:4000])])
+            record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e)[:4000])])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
     _finish(wh, staged_ok, report, now, paths)
     return report
