@@ -19,7 +19,7 @@ from parcelflow.plans import analytics, loads, models
 from parcelflow.plans.marts import build_marts
 from parcelflow.session import scratch_folder
 from parcelflow.sources import csv_files, landing
-from parcelflow.sources.tables import FACT, RAW, Warehouse, column_dictionary, create_tables
+from parcelflow.sources.tables import FACT, LEDGER, RAW, Warehouse, column_dictionary
 
 # Default run clock and reference day.
 CLOCK = dt.datetime(2026, 9, 1, 6, 0, 0)
@@ -48,9 +48,14 @@ def _default_feed(spark, d):
 
 
 def _warehouse(spark, d) -> Warehouse:
-    """A fresh warehouse seeded with the raw table and the ledger."""
+    """A fresh warehouse whose raw table and ledger start as the input tables' files.
+
+    The input files are adopted, not copied; every later write is a new version.
+    """
     wh = Warehouse(spark)
-    return create_tables(wh, _raw(spark, d), read_table(spark, d, "ingest_audit"))
+    wh.adopt(RAW, f"{d.rstrip('/')}/price_paid.parquet")
+    wh.adopt(LEDGER, f"{d.rstrip('/')}/ingest_audit.parquet")
+    return wh
 
 
 def _manifest(spark, d):

@@ -71,6 +71,18 @@ class Warehouse:
         self._point(name, folder)
         return self.read(name)
 
+    def adopt(self, name: str, path: str) -> DataFrame:
+        """Make existing Parquet files the table's first version, without copying them.
+
+        Versions are never modified in place, so the adopted files are only read; the
+        first write creates a new folder beside them.
+        """
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        self._locations[name] = path
+        return self.read(name)
+
     def create_empty(self, name: str, schema) -> DataFrame:
         """Create a table with a schema and no rows, replacing any earlier one."""
         return self.write(name, self.spark.createDataFrame([], schema))
