@@ -56,9 +56,19 @@ def select_feed_file(change_feed: DataFrame, source_file: str | None = None) ->
     return change_feed.join(F.broadcast(first), "_source_file", "left_semi")
 
 
-def _present_keys(target: DataFrame) -> DataFrame:
-    """Distinct non-null keys of the target (only the key column is read)."""
-    return target.select(K).filter(F.col(K).isNotNull()).distinct()
+def _present_keys(target: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Distinct non-null target keys, limited to the keys of ``among`` when given.
+
+    Only the key column of the target is read. Limiting it with a semi join against
+    the (small) feed's keys first means the target's key set never travels whole:
+    the feed keys are the side that is hashed or broadcast, and only matching target
+    keys reach the following join.
+    """
+    keys = target.select(K).filter(F.col(K).isNotNull())
+    if among is not None:
+        wanted = among.select(K).filter(F.col(K).isNotNull()).distinct()
+        keys = keys.join(wanted, K, "left_semi")
+    return keys.distinct()
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, source_file: Column | str, loaded_at) -> DataFrame:
@@ -68,7 +78,7 @@ def merge_insert_only(target: DataFrame, source: DataFrame, source_file: Column
     keys all land. The anti join reads only the target's key column.
     """
     staged = stamp_lineage(source, source_file, loaded_at)
-    new = staged.join(_present_keys(target), K, "left_anti")
+    new = staged.join(_present_keys(target, staged), K, "left_anti")
     return target.select(*S.RAW_COLUMNS).unionByName(new.select(*S.RAW_COLUMNS))
 
 
@@ -83,7 +93,7 @@ def feed_conflicts(target: DataFrame, change_feed: DataFrame) -> DataFrame:
     """
     cd = change_feed.filter(_status().isin("C", "D") & F.col(K).isNotNull())
     per_key = cd.groupBy("_source_file", K).agg(F.count(F.lit(1)).alias("feed_rows")).filter(F.col("feed_rows") > 1)
-    return per_key.join(_present_keys(target), K, "left_semi").select("_source_file", K, "feed_rows")
+    return per_key.join(_present_keys(target, per_key), K, "left_semi").select("_source_file", K, "feed_rows")
 
 
 def check_no_conflict(target: DataFrame, feed: DataFrame) -> None:
@@ -120,7 +130,7 @@ def _apply_changes(target: DataFrame, feed: DataFrame, loaded_at, do_update: boo
 
 def _new_adds(target: DataFrame, feed: DataFrame, loaded_at) -> DataFrame:
     adds = feed.filter(_status() == "A")
-    new = adds.join(_present_keys(target), K, "left_anti")
+    new = adds.join(_present_keys(target, adds), K, "left_anti")
     return stamp_lineage(new, F.col("_source_file"), loaded_at).select(*S.RAW_COLUMNS)
 
 
@@ -169,7 +179,8 @@ def _file_key_stats(target: DataFrame, change_feed: DataFrame) -> tuple[DataFram
             F.count_if(_status() == "D").alias("n_d"),
         )
     )
-    stored = target.filter(F.col(K).isNotNull()).groupBy(K).agg(F.count(F.lit(1)).alias("n_target"))
+    matched = target.select(K).join(feed_keys.select(K).distinct(), K, "left_semi")
+    stored = matched.groupBy(K).agg(F.count(F.lit(1)).alias("n_target"))
     return feed_keys, stored
 
 
@@ -247,9 +258,9 @@ def reconcile_before(target: DataFrame, change_feed: DataFrame) -> DataFrame:
 
 def reconcile_after(before: DataFrame, feed: DataFrame, merged: DataFrame) -> DataFrame:
     """Verify one merge: no new add missing, matched changes stored as C, no matched delete left."""
-    present = _present_keys(before)
+    present = _present_keys(before, feed)
     new_adds = _acting(feed, "A").join(present, K, "left_anti")
-    adds_missing = new_adds.join(_present_keys(merged), K, "left_anti").select(F.count(F.lit(1)))
+    adds_missing = new_adds.join(_present_keys(merged, new_adds), K, "left_anti").select(F.count(F.lit(1)))
     changed = _acting(feed, "C").select(K).distinct().join(present, K, "left_semi")
     deleted = _acting(feed, "D").select(K).distinct().join(present, K, "left_semi")
     m = merged.select(K, "record_status")
