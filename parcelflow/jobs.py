@@ -341,7 +341,7 @@ def new_annual_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive files in run order with their digest-gate verdicts."""
+    """Archive files in run order with their digest-gate decisions."""
     return audit.changed_monthly_files(_manifest(spark, data_dir), read_table(spark, data_dir, "ingest_audit"))
 
 

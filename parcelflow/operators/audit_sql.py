@@ -51,3 +51,18 @@ WITH r AS (SELECT *, count(*) OVER (PARTITION BY file_type, file_name) AS attemp
            FROM ingest_audit)
 SELECT file_type, file_name, audit_id, status, attempts FROM r WHERE rn = 1
 """
+
+# Ledger plus one LANDED row per newly landed file.
+REGISTERED_LEDGER_SQL = f"""
+WITH ids AS ({NEXT_AUDIT_IDS_SQL}), m AS ({LANDING_MANIFEST_SQL}),
+sums AS (SELECT file_path, sha256(string_agg(record || chr(10), '' ORDER BY line_no)) AS sha256 FROM feed_lines GROUP BY 1)
+SELECT audit_id, source_name, file_name, file_type, file_checksum, s3_path, status, row_count, error_message,
+  CAST(started_ts AS TIMESTAMP) AS started_ts, CAST(completed_ts AS TIMESTAMP) AS completed_ts, CAST(updated_ts AS TIMESTAMP) AS updated_ts
+FROM ingest_audit
+UNION ALL
+SELECT ids.audit_id, 'PRICE_PAID', split_part(ids.path, '/', -1), l.file_type,
+  CASE WHEN m.kind = 'archive' THEN m.digest ELSE sums.sha256 END,
+  'landing/price-paid/' || ids.path, 'LANDED', NULL, NULL,
+  TIMESTAMP '2026-09-01 06:00:00', NULL, TIMESTAMP '2026-09-01 06:00:00'
+FROM ids JOIN m USING (path) LEFT JOIN landed_files l USING (path) LEFT JOIN sums ON sums.file_path = ids.path
+"""

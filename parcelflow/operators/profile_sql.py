@@ -62,3 +62,22 @@ SELECT district, count(*) AS sales,
                   coalesce(saon, chr(0)), saon IS NULL)) AS approx_addresses
 FROM ({ENRICHED_SALES_SQL}) GROUP BY 1
 """
+
+# The 20 most repeated ids of the enriched sales, ties broken by id.
+TOP_REPEATED_IDS_SQL = f"""
+SELECT transaction_id, count(*) AS transaction_count FROM ({ENRICHED_SALES_SQL})
+GROUP BY 1 HAVING count(*) > 1
+ORDER BY transaction_count DESC, transaction_id ASC NULLS FIRST LIMIT 20
+"""
+
+# The same ids with their numbers of distinct prices, dates and postcodes.
+TOP_REPEATED_ID_CONFLICTS_SQL = f"""
+WITH e AS ({ENRICHED_SALES_SQL}),
+t AS (SELECT transaction_id, count(*) AS transaction_count FROM e GROUP BY 1 HAVING count(*) > 1
+      ORDER BY transaction_count DESC, transaction_id ASC NULLS FIRST LIMIT 20)
+SELECT t.transaction_id, t.transaction_count,
+  count(DISTINCT e.price) AS distinct_prices, count(DISTINCT e.date_of_transfer) AS distinct_dates,
+  count(DISTINCT e.postcode) AS distinct_postcodes
+FROM t JOIN e ON t.transaction_id IS NOT DISTINCT FROM e.transaction_id
+GROUP BY t.transaction_id, t.transaction_count
+"""

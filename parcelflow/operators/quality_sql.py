@@ -95,3 +95,37 @@ SELECT * FROM (
   UNION ALL SELECT 'fact', 'date_of_transfer', 'relationships', count(*) FILTER (WHERE date_of_transfer IS NOT NULL AND date_of_transfer NOT IN (SELECT date_day FROM d)) FROM f
 ) q
 """
+
+# The raw table after the default monthly merge, enriched: sales newer than the dimension.
+_NEWER_SALES = """
+WITH merged AS ({merge}), e AS ({enriched}), p AS ({dimension}),
+o AS (SELECT e.* FROM e WHERE NOT EXISTS (
+  SELECT 1 FROM p WHERE p.postcode IS NOT DISTINCT FROM e.postcode AND p.paon IS NOT DISTINCT FROM e.paon
+    AND p.saon IS NOT DISTINCT FROM e.saon))
+"""
+
+
+def _newer_sales_cte() -> str:
+    from parcelflow.operators.merge_sql import CHANGE_MERGE_SQL
+    from parcelflow.plans.models_sql import enriched_sales_sql
+
+    return _NEWER_SALES.format(merge=CHANGE_MERGE_SQL, enriched=enriched_sales_sql("merged"), dimension=PROPERTY_DIMENSION_SQL)
+
+
+# Facts of post-merge sales with no property in the pre-merge dimension.
+UNMATCHED_FACT_KEYS_SQL = _newer_sales_cte() + "SELECT CAST(count(*) AS BIGINT) AS unmatched_properties FROM o"
+
+# Orphan sales by which address parts are null.
+ORPHAN_NULL_PROFILE_SQL = _newer_sales_cte() + """
+SELECT CAST(count(*) AS BIGINT) AS unmatched_rows,
+  CAST(count(*) FILTER (WHERE postcode IS NULL) AS BIGINT) AS null_postcodes,
+  CAST(count(*) FILTER (WHERE paon IS NULL) AS BIGINT) AS null_paon,
+  CAST(count(*) FILTER (WHERE saon IS NULL) AS BIGINT) AS null_saon
+FROM o
+"""
+
+# The 20 orphan addresses with most sales, ties broken by address.
+TOP_ORPHAN_ADDRESSES_SQL = _newer_sales_cte() + """
+SELECT postcode, paon, saon, count(*) AS transaction_count FROM o GROUP BY 1, 2, 3
+ORDER BY transaction_count DESC, postcode ASC NULLS FIRST, paon ASC NULLS FIRST, saon ASC NULLS FIRST LIMIT 20
+"""

@@ -81,9 +81,9 @@ def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_
         audit_id = register_file(wh, manifest, landed, checksums, path, now)
         paths[audit_id] = path
         try:
-            verdict = landing.record_checks(file_lines).first()
-            if verdict is None or not verdict["loadable"]:
-                bad = 0 if verdict is None else verdict["malformed_count"]
+            check = landing.record_checks(file_lines).first()
+            if check is None or not check["loadable"]:
+                bad = 0 if check is None else check["malformed_count"]
                 raise ValueError(f"{path}: {bad} malformed record(s); file rejected")
             staged = landing.stage_file(file_lines, path, now).checkpoint()
             n = staged.count()
@@ -108,7 +108,7 @@ def _merge_monthly_file(wh: Warehouse, feed_rows: DataFrame, path: str, audit_id
 
 
 def monthly_files(wh: Warehouse, landed: DataFrame) -> list[tuple[str, bool]]:
-    """Archive files in run order with their digest-gate verdicts (a listing-sized result)."""
+    """Archive files in run order with their digest-gate decisions (a listing-sized result)."""
     manifest = landing.landing_manifest(landed)
     gate = audit.changed_monthly_files(manifest, wh.read(LEDGER)).orderBy("run_order")
     return [(r["path"], r["load"]) for r in gate.collect()]

@@ -6,8 +6,19 @@ model's result independently of the Spark code.
 
 from __future__ import annotations
 
+
+def staged_sales_sql(source: str) -> str:
+    """Staged sales of any table in the raw table's shape."""
+    return _STAGED_TEMPLATE.replace("FROM price_paid", f"FROM {source}")
+
+
+def enriched_sales_sql(source: str) -> str:
+    """Enriched sales of any table in the raw table's shape."""
+    return _ENRICHED_TEMPLATE.replace("__STAGED__", staged_sales_sql(source))
+
+
 # Staged sales: typed price and date, tidied codes and address text.
-STAGED_SALES_SQL = r"""
+_STAGED_TEMPLATE = r"""
 SELECT
   transaction_id,
   CASE WHEN regexp_full_match(trim(price, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -31,10 +42,11 @@ SELECT
   CAST(_loaded_at AS TIMESTAMP) AS _loaded_at
 FROM price_paid
 """
+STAGED_SALES_SQL = _STAGED_TEMPLATE
 
 # Enriched sales: staging plus calendar parts and labels.
-ENRICHED_SALES_SQL = f"""
-WITH s AS ({STAGED_SALES_SQL})
+_ENRICHED_TEMPLATE = """
+WITH s AS (__STAGED__)
 SELECT
   transaction_id, price, date_of_transfer,
   CAST(year(date_of_transfer) AS INTEGER) AS transaction_year,
@@ -51,6 +63,7 @@ SELECT
   ppd_category_type, record_status, _source_file, _loaded_at
 FROM s
 """
+ENRICHED_SALES_SQL = enriched_sales_sql("price_paid")
 
 PROPERTY_KEY_SQL = (
     "md5(concat_ws('-', coalesce(postcode, '_dbt_utils_surrogate_key_null_'), "

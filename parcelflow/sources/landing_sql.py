@@ -19,7 +19,7 @@ def _value(i: int) -> str:
 _FIELDS = ",\n  ".join(f"{_value(i + 1)} AS {c}" for i, c in enumerate(SIXTEEN.split(", ")))
 
 # Per file: records, malformed records and whether it loads.
-FILE_VERDICTS_SQL = f"""
+FILE_LOADABILITY_SQL = f"""
 SELECT file_path, count(*) AS record_count,
   count(*) FILTER (WHERE NOT regexp_full_match(record, '{_RECORD}')) AS malformed_count,
   count(*) FILTER (WHERE NOT regexp_full_match(record, '{_RECORD}')) = 0 AS loadable
@@ -93,7 +93,7 @@ SELECT path, file_year FROM m WHERE kind = 'annual'
   AND 'landing/price-paid/' || path NOT IN (SELECT s3_path FROM ingest_audit WHERE status = 'LOADED' AND s3_path IS NOT NULL)
 """
 
-# Archive files in run order with their digest-gate verdicts.
+# Archive files in run order with their digest-gate decisions.
 CHANGED_MONTHLY_FILES_SQL = f"""
 WITH m AS ({LANDING_MANIFEST_SQL}),
 seed AS (SELECT file_checksum FROM ingest_audit WHERE file_type = 'MONTHLY' AND status = 'LOADED'

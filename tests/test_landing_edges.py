@@ -36,8 +36,8 @@ def test_malformed_file_rejected(spark):
     seventeen = ",".join(["x"] * 17)
     stray = '"a"b,' + ",".join(["x"] * 15)
     files = {"good.csv": [GOOD, GOOD], "short.csv": [GOOD, fifteen], "long.csv": [seventeen], "stray.csv": [stray]}
-    verdicts = {r["file_path"]: (r["record_count"], r["malformed_count"], r["loadable"]) for r in landing.strict_load(_lines(spark, files)).collect()}
-    assert verdicts == {"good.csv": (2, 0, True), "short.csv": (2, 1, False), "long.csv": (1, 1, False), "stray.csv": (1, 1, False)}
+    checks = {r["file_path"]: (r["record_count"], r["malformed_count"], r["loadable"]) for r in landing.strict_load(_lines(spark, files)).collect()}
+    assert checks == {"good.csv": (2, 0, True), "short.csv": (2, 1, False), "long.csv": (1, 1, False), "stray.csv": (1, 1, False)}
     scanned = landing.csv_scan(_lines(spark, files))
     assert {r["file_path"] for r in scanned.collect()} == {"good.csv"}
 

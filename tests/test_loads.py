@@ -24,11 +24,11 @@ def test_annual_load_isolates_bad_file_and_reruns_cleanly(spark, sf):
     before = wh.read(RAW).count()
     report = loads.annual_load(wh, landed, lines, T)
     status = {p: s for p, _, s, _, _ in report.files}
-    verdicts = {r["file_path"]: r["loadable"] for r in landing.strict_load(lines).collect()}
+    loadable = {r["file_path"]: r["loadable"] for r in landing.strict_load(lines).collect()}
     candidates = {r["path"] for r in audit.new_annual_files(landing.landing_manifest(landed), jobs.read_table(spark, sf, "ingest_audit")).collect()}
     assert set(status) == candidates
     for path in candidates:
-        assert status[path] == (S.LOADED if verdicts[path] else S.FAILED)
+        assert status[path] == (S.LOADED if loadable[path] else S.FAILED)
     assert wh.read(RAW).count() >= before
     assert wh.read(FACT).count() == wh.read(RAW).count()
     ledger = wh.read(LEDGER)
@@ -36,7 +36,7 @@ def test_annual_load_isolates_bad_file_and_reruns_cleanly(spark, sf):
     assert failed and failed[0]["error_message"] and failed[0]["completed_ts"] == T
     after_first = wh.read(RAW).count()
     second = loads.annual_load(wh, landed, lines, T)
-    assert {p for p, *_ in second.files} == {p for p in candidates if not verdicts[p]}
+    assert {p for p, *_ in second.files} == {p for p in candidates if not loadable[p]}
     assert wh.read(RAW).count() == after_first
 
 

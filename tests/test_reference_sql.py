@@ -6,7 +6,8 @@ import pytest
 
 from parcelflow import jobs
 from parcelflow.operators import audit_sql, merge_sql, profile_sql, quality_sql
-from parcelflow.sources import landing_sql
+from parcelflow.plans import analytics_sql, loads_sql
+from parcelflow.sources import csv_files_sql, landing_sql, tables_sql
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -25,7 +26,7 @@ CASES = {
     "merge_counts": (jobs.merge_counts, merge_sql.MERGE_COUNTS_SQL),
     "reconcile_before": (jobs.reconcile_before, merge_sql.RECONCILE_BEFORE_SQL),
     "reconcile_after": (jobs.reconcile_after, merge_sql.RECONCILE_AFTER_SQL),
-    "strict_load": (jobs.strict_load, landing_sql.FILE_VERDICTS_SQL),
+    "strict_load": (jobs.strict_load, landing_sql.FILE_LOADABILITY_SQL),
     "csv_scan": (jobs.csv_scan, landing_sql.PARSED_RECORDS_SQL),
     "csv_scan_header": (jobs.csv_scan_header, landing_sql.PARSED_RECORDS_AFTER_HEADER_SQL),
     "stage_with_lineage": (jobs.stage_with_lineage, landing_sql.STAGED_ANNUAL_FILE_SQL),
@@ -46,6 +47,19 @@ CASES = {
     "unparseable_values": (jobs.unparseable_values, profile_sql.UNPARSEABLE_TEXTS_SQL),
     "surrogate_key_collisions": (jobs.surrogate_key_collisions, profile_sql.KEY_COLLISIONS_SQL),
     "monthly_sales_summary": (jobs.monthly_sales_summary, profile_sql.MONTHLY_SALES_SQL),
+    "unmatched_fact_keys": (jobs.unmatched_fact_keys, quality_sql.UNMATCHED_FACT_KEYS_SQL),
+    "orphan_null_profile": (jobs.orphan_null_profile, quality_sql.ORPHAN_NULL_PROFILE_SQL),
+    "top_orphan_addresses": (jobs.top_orphan_addresses, quality_sql.TOP_ORPHAN_ADDRESSES_SQL),
+    "duplicate_keys": (jobs.duplicate_keys, profile_sql.TOP_REPEATED_IDS_SQL),
+    "duplicate_conflicts": (jobs.duplicate_conflicts, profile_sql.TOP_REPEATED_ID_CONFLICTS_SQL),
+    "hot_address_profile": (jobs.hot_address_profile, analytics_sql.BUSIEST_POSTCODES_SQL),
+    "repeat_sales": (jobs.repeat_sales, analytics_sql.REPEAT_SALES_SQL),
+    "export_csv": (jobs.export_csv, csv_files_sql.EXPORTED_FIELDS_SQL),
+    "audit_register": (jobs.audit_register, audit_sql.REGISTERED_LEDGER_SQL),
+    "backup_restore": (jobs.backup_restore, loads_sql.RESTORED_RAW_SQL),
+    "merge_test_cycle": (jobs.merge_test_cycle, loads_sql.REHEARSAL_SQL),
+    "truncate_all": (jobs.truncate_all, loads_sql.TRUNCATED_SIZES_SQL),
+    "column_dictionary": (jobs.input_columns, tables_sql.INPUT_COLUMNS_SQL),
 }
 
 
