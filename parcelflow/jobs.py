@@ -144,7 +144,7 @@ def check_no_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 29 assertions over staging, enriched and the marts, one row each."""
-    return quality.quality_report(models.star_schema(_raw(spark, data_dir)), AS_OF)
+    return quality.quality_report(_enriched(spark, data_dir), AS_OF)
 
 
 def _older_dimension_setup(spark, d):

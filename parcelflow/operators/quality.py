@@ -126,42 +126,81 @@ def _distinct_failures(model: str, column: str, rule: str, offenders: DataFrame)
     )
 
 
-def quality_report(models: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def _key_rules(key_counts: DataFrame, model: str, key: str) -> DataFrame:
+    """Not-null and unique failures of a key from its per-value row counts, in one aggregate."""
+    k = F.col(key)
+    return _one_pass(
+        key_counts,
+        [
+            (model, key, "not_null", F.coalesce(F.sum(F.when(k.isNull(), F.col("n"))), F.lit(0))),
+            (model, key, "unique", F.count_if(k.isNotNull() & (F.col("n") > 1))),
+        ],
+    )
+
+
+def quality_report(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """All 29 declared assertions as rows of (model, column_name, rule, failures).
 
-    ``models`` holds ``stg``, ``int``, ``dim_property``, ``dim_date`` and ``fact``.
-    Row-level rules (not null, price, date) of a model are fused into one aggregate;
-    uniqueness and accepted values count distinct offending values; relationships
-    count offending fact rows.
+    Staging, enriched and fact rows are one-to-one projections of the same sales
+    (enriched keeps staging's values, the fact keeps enriched rows and adds the
+    address key), so their row-level rules are evaluated together on the enriched
+    rows in a single aggregate, with the calendar relationship folded in through a
+    broadcast of the calendar (at most 20,000 days). One uniqueness aggregate on
+    the id serves the three row-level models. The property dimension is built once;
+    fact keys are counted per key before meeting the dimension's keys, so only
+    distinct keys are shuffled for the relationship check.
     """
-    stg, enr, dp, dd, fact = (models[k] for k in ("stg", "int", "dim_property", "dim_date", "fact"))
-    parts = [
-        _one_pass(stg, _null_counts(stg, "stg", ["transaction_id", "price", "date_of_transfer"])),
-        _distinct_failures("stg", "transaction_id", "unique", check_unique(stg)),
+    from parcelflow.plans.models import dim_date, dim_property, property_key
+
+    wide = enriched.withColumn("property_key", property_key())
+    calendar = dim_date(enriched)
+    days = calendar.select(F.col("date_day").alias("date_of_transfer"), F.lit(True).alias("_in_calendar"))
+    checked = wide.join(F.broadcast(days), "date_of_transfer", "left")
+    row_rules = [("stg", c, "not_null", F.count_if(F.col(c).isNull())) for c in ("transaction_id", "price", "date_of_transfer")]
+    row_rules += [
+        ("int", c, "not_null", F.count_if(F.col(c).isNull()))
+        for c in ("transaction_id", "price", "date_of_transfer", "transaction_year", "transaction_month", "transaction_month_start")
     ]
-    # One aggregate finds the offending values of all five columns; each report row
-    # filters that same result, so Spark reuses its exchange.
-    offending = check_accepted_values(stg)
-    for c in ACCEPTED_VALUES:
-        parts.append(_distinct_failures("stg", c, "accepted_values", offending.filter(F.col("column_name") == c)))
-    enr_checks = _null_counts(
-        enr,
-        "int",
-        ["transaction_id", "price", "date_of_transfer", "transaction_year", "transaction_month", "transaction_month_start"],
+    row_rules += [
+        ("int", "price", "positive_price", F.count_if(F.col("price") <= 0)),
+        ("int", "date_of_transfer", "no_future_date", F.count_if(F.col("date_of_transfer") > F.lit(as_of))),
+    ]
+    row_rules += [("fact", c, "not_null", F.count_if(F.col(c).isNull())) for c in ("transaction_id", "property_key", "date_of_transfer", "price")]
+    row_rules.append(
+        ("fact", "date_of_transfer", "relationships", F.count_if(F.col("date_of_transfer").isNotNull() & F.col("_in_calendar").isNull()))
+    )
+    parts = [_one_pass(checked, row_rules)]
+
+    repeated = check_unique(enriched).select(F.count(F.lit(1))).scalar()
+    offending = check_accepted_values(enriched)
+    accepted = offending.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    unique_rows = [(m, "transaction_id", "unique", repeated) for m in ("stg", "int", "fact")]
+    spark = enriched.sparkSession
+    parts.append(
+        spark.range(1).select(
+            F.explode(
+                F.array(*[F.struct(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit(r).alias("rule"), v.cast("bigint").alias("failures")) for m, c, r, v in unique_rows])
+            ).alias("r")
+        ).select("r.*")
+    )
+    names = spark.createDataFrame([(c,) for c in ACCEPTED_VALUES], "column_name string")
+    parts.append(
+        names.join(accepted, "column_name", "left").select(
+            F.lit("stg").alias("model"), "column_name", F.lit("accepted_values").alias("rule"), F.coalesce("n", F.lit(0)).cast("bigint").alias("failures")
+        )
+    )
+
+    dp_keys = dim_property(enriched).groupBy("property_key").agg(F.count(F.lit(1)).alias("n"))
+    parts.append(_key_rules(dp_keys, "dim_property", "property_key"))
+    day_keys = calendar.groupBy("date_day").agg(F.count(F.lit(1)).alias("n"))
+    parts.append(_key_rules(day_keys, "dim_date", "date_day"))
+    fact_keys = wide.filter(F.col("property_key").isNotNull()).groupBy("property_key").agg(F.count(F.lit(1)).alias("n"))
+    missing = fact_keys.join(dp_keys.select("property_key"), "property_key", "left_anti")
+    parts.append(
+        missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures")).select(
+            F.lit("fact").alias("model"), F.lit("property_key").alias("column_name"), F.lit("relationships").alias("rule"), "failures"
+        )
     )
-    enr_checks.append(("int", "price", "positive_price", F.count_if(F.col("price") <= 0)))
-    enr_checks.append(("int", "date_of_transfer", "no_future_date", F.count_if(F.col("date_of_transfer") > F.lit(as_of))))
-    parts.append(_one_pass(enr, enr_checks))
-    parts.append(_distinct_failures("int", "transaction_id", "unique", check_unique(enr)))
-    parts.append(_one_pass(dp, _null_counts(dp, "dim_property", ["property_key"])))
-    parts.append(_distinct_failures("dim_property", "property_key", "unique", check_unique(dp, "property_key")))
-    parts.append(_one_pass(dd, _null_counts(dd, "dim_date", ["date_day"])))
-    parts.append(_distinct_failures("dim_date", "date_day", "unique", check_unique(dd, "date_day")))
-    parts.append(_one_pass(fact, _null_counts(fact, "fact", ["transaction_id", "property_key", "date_of_transfer", "price"])))
-    parts.append(_distinct_failures("fact", "transaction_id", "unique", check_unique(fact)))
-    rel = check_relationship(fact, dp, dd)
-    for r, col in (("property", "property_key"), ("date", "date_of_transfer")):
-        parts.append(_distinct_failures("fact", col, "relationships", rel.filter(F.col("relationship") == r)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
