@@ -60,6 +60,8 @@ CASES = {
     "merge_test_cycle": (jobs.merge_test_cycle, loads_sql.REHEARSAL_SQL),
     "truncate_all": (jobs.truncate_all, loads_sql.TRUNCATED_SIZES_SQL),
     "column_dictionary": (jobs.input_columns, tables_sql.INPUT_COLUMNS_SQL),
+    "annual_load": (jobs.annual_load, loads_sql.ANNUAL_LOAD_SQL),
+    "monthly_load": (jobs.monthly_load, loads_sql.MONTHLY_LOAD_SQL),
 }
 
 
