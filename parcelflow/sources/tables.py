@@ -127,6 +127,13 @@ def column_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
 
 
+def describe_columns(spark: SparkSession, table: str) -> DataFrame:
+    """Columns of a catalog table in ordinal order, with types and comments."""
+    cols = spark.catalog.listColumns(table)
+    rows = [(table, i + 1, c.name, c.dataType, c.description) for i, c in enumerate(cols)]
+    return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string, comment string")
+
+
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     """Row and column counts of several tables, computed as one union of aggregates."""
     parts = [
