@@ -414,6 +414,21 @@ def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repeat_sales(_enriched(spark, data_dir))
 
 
+def price_index_by_county_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median price per county and quarter with the change on the previous quarter."""
+    return analytics.price_index_by_county_quarter(_enriched(spark, data_dir))
+
+
+def new_build_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median new-build and established prices per district and year, and their ratio."""
+    return analytics.new_build_premium(_enriched(spark, data_dir))
+
+
+def stale_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files stuck in LANDED or STAGED for more than a day at the run clock."""
+    return audit.stale_ledger_files(read_table(spark, data_dir, "ingest_audit"), CLOCK)
+
+
 def hot_address_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest postcodes and their share of sales and properties."""
     return analytics.hot_address_profile(_enriched(spark, data_dir))

@@ -204,3 +204,20 @@ def updates_frame(spark, outcomes: list[tuple]) -> DataFrame:
     return spark.createDataFrame(
         outcomes, "audit_id bigint, status string, event_ts timestamp_ntz, row_count bigint, error_message string"
     )
+
+
+def stale_ledger_files(ledger: DataFrame, now: dt.datetime, max_age: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Files whose latest ledger row is LANDED or STAGED and was last updated more than ``max_age`` ago.
+
+    Such files were landed but never finished loading and never failed: a stuck run.
+    """
+    latest = ledger_latest_status(ledger)
+    rows = ledger.select("audit_id", "file_type", "file_name", "s3_path", "updated_ts")
+    stuck = latest.filter(F.col("status").isin(S.LANDED, S.STAGED)).join(rows, ["audit_id", "file_type", "file_name"], "left")
+    cutoff = F.lit(now - max_age).cast("timestamp_ntz")
+    age_hours = F.timestamp_diff("MICROSECOND", F.col("updated_ts"), F.lit(now).cast("timestamp_ntz")) / 3.6e9
+    return (
+        stuck.filter(F.col("updated_ts") < cutoff)
+        .groupBy("file_type", "file_name", "audit_id", "status")
+        .agg(F.max("updated_ts").alias("updated_ts"), F.max(age_hours).cast("double").alias("age_hours"))
+    )

@@ -66,3 +66,14 @@ SELECT ids.audit_id, 'PRICE_PAID', split_part(ids.path, '/', -1), l.file_type,
   TIMESTAMP '2026-09-01 06:00:00', NULL, TIMESTAMP '2026-09-01 06:00:00'
 FROM ids JOIN m USING (path) LEFT JOIN landed_files l USING (path) LEFT JOIN sums ON sums.file_path = ids.path
 """
+
+# Files whose latest ledger row is LANDED or STAGED and older than a day at the run clock.
+STALE_LEDGER_FILES_SQL = f"""
+WITH latest AS ({LATEST_FILE_STATUS_SQL})
+SELECT l.file_type, l.file_name, l.audit_id, l.status, CAST(max(a.updated_ts) AS TIMESTAMP) AS updated_ts,
+  max(epoch(TIMESTAMP '2026-09-01 06:00:00') - epoch(a.updated_ts)) / 3600.0 AS age_hours
+FROM latest l LEFT JOIN ingest_audit a
+  ON a.audit_id = l.audit_id AND a.file_type IS NOT DISTINCT FROM l.file_type AND a.file_name IS NOT DISTINCT FROM l.file_name
+WHERE l.status IN ('LANDED', 'STAGED') AND a.updated_ts < TIMESTAMP '2026-08-31 06:00:00'
+GROUP BY 1, 2, 3, 4
+"""

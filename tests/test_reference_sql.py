@@ -61,6 +61,7 @@ CASES = {
     "truncate_all": (jobs.truncate_all, loads_sql.TRUNCATED_SIZES_SQL),
     "column_dictionary": (jobs.input_columns, tables_sql.INPUT_COLUMNS_SQL),
     "annual_load": (jobs.annual_load, loads_sql.ANNUAL_LOAD_SQL),
+    "stale_ledger_files": (jobs.stale_ledger_files, audit_sql.STALE_LEDGER_FILES_SQL),
     "monthly_load": (jobs.monthly_load, loads_sql.MONTHLY_LOAD_SQL),
 }
 
