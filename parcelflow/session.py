@@ -65,8 +65,10 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Jobs with Arrow-batched Python steps run package code on the executors. The
-    package is zipped into the shared checkpoint folder and added with
-    ``addPyFile``, which is how Spark distributes Python code to every executor.
+    package is zipped and registered with ``addPyFile``; Spark serves the archive to
+    every executor, so executors never read the driver's disk. When the checkpoint
+    folder is a local path the archive is kept there, otherwise in a driver-side
+    staging folder that only ``addPyFile`` reads.
     """
     import os
     import zipfile
@@ -76,10 +78,13 @@ def ship_library(spark: SparkSession) -> None:
     if app in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = scratch_folder(spark, "pylib")
-    local = folder.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "parcelflow.zip")
+    root = checkpoint_root(spark)
+    if root.startswith("file:") or "://" not in root:
+        staging = scratch_folder(spark, "pylib").removeprefix("file:")
+        os.makedirs(staging, exist_ok=True)
+    else:
+        staging = tempfile.mkdtemp(prefix="parcelflow-pylib-")
+    archive = os.path.join(staging, "parcelflow.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
