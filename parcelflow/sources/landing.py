@@ -29,8 +29,10 @@ N_FIELDS = len(S.SOURCE_FIELDS)
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 # A well-formed record: exactly 16 fields separated by commas.
 RECORD_PATTERN = rf"^{FIELD}(?:,{FIELD}){{{N_FIELDS - 1}}}$"
-# Each match captures one field, including empty ones.
-FIELD_PATTERN = rf"(?:^|,)({FIELD})"
+# Each match captures one field. Records are matched with a comma put in front, so
+# every field follows a comma and no match is empty (an empty first match would make
+# the matcher step over the comma that starts the second field).
+FIELD_PATTERN = rf",({FIELD})"
 # Texts read as null, bare or enclosed.
 NULL_TOKENS = ["", "NULL"]
 
@@ -53,7 +55,7 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> list[Column]:
     """The 16 field values of a well-formed record, null tokens read as null."""
-    parts = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return [_unquote(F.get(parts, i)).alias(name) for i, name in enumerate(S.SOURCE_FIELDS)]
 
 

@@ -7,7 +7,7 @@ from parcelflow.operators.merge_sql import CLOCK_SQL, SIXTEEN
 # One field (RE2 has no possessive quantifiers and needs none: it never backtracks).
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
 _RECORD = _FIELD + r"(?:," + _FIELD + r"){15}"
-_SPLIT = r"(?:^|,)(" + _FIELD + r")"
+_SPLIT = r",(" + _FIELD + r")"
 
 
 def _value(i: int) -> str:
@@ -29,7 +29,7 @@ FROM feed_lines GROUP BY file_path
 # Fields of every record of every loadable file.
 PARSED_RECORDS_SQL = f"""
 WITH ok AS (
-  SELECT file_path, line_no, regexp_extract_all(record, '{_SPLIT}', 1) AS f FROM feed_lines
+  SELECT file_path, line_no, regexp_extract_all(',' || record, '{_SPLIT}', 1) AS f FROM feed_lines
   WHERE file_path NOT IN (SELECT file_path FROM feed_lines WHERE NOT regexp_full_match(record, '{_RECORD}')))
 SELECT file_path, line_no,
   {_FIELDS}
