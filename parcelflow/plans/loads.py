@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
-from parcelflow.operators import audit, merge
+from parcelflow.operators import audit, merge, quality
 from parcelflow.plans import models
 from parcelflow.plans.marts import build_marts
 from parcelflow.sources import landing
-from parcelflow.sources.tables import DIM_DATE, DIM_PROPERTY, FACT, LEDGER, RAW, Warehouse
+from parcelflow.sources.tables import DIM_DATE, DIM_PROPERTY, FACT, LEDGER, QUALITY, RAW, Warehouse
 
 # The default run clock.
 DEFAULT_CLOCK = dt.datetime(2026, 9, 1, 6, 0, 0)
@@ -49,12 +49,39 @@ def record_outcomes(wh: Warehouse, outcomes: list[tuple]) -> None:
         wh.write(LEDGER, audit.apply_updates(wh.read(LEDGER), updates))
 
 
-def _finish(wh: Warehouse, staged: list[tuple[int, int]], report: RunReport, now, ledger_ids_paths: dict[int, str]) -> None:
-    """Rebuild the marts once for all merged files, then mark them LOADED (or FAILED)."""
+class QualityFailure(Exception):
+    """Assertions failed after a load and the run was asked to fail on them."""
+
+
+def check_quality(wh: Warehouse, as_of: dt.date, fail_on_violations: bool = False) -> DataFrame:
+    """Run the declared assertions over the freshly built models and store the report.
+
+    The report is always written (``control.quality_report``); failing the run on a
+    violation is opt-in.
+    """
+    enriched = models.enrich_transactions(models.clean_transactions(wh.read(RAW)))
+    report = wh.write(QUALITY, quality.quality_report(enriched, as_of))
+    if fail_on_violations:
+        bad = report.filter("failures > 0").collect()
+        if bad:
+            raise QualityFailure("; ".join(f"{r['model']}.{r['column_name']} {r['rule']}: {r['failures']}" for r in bad))
+    return report
+
+
+def _finish(
+    wh: Warehouse,
+    staged: list[tuple[int, int]],
+    report: RunReport,
+    now,
+    ledger_ids_paths: dict[int, str],
+    fail_on_violations: bool = False,
+) -> None:
+    """Rebuild the marts once for all merged files, check them, then mark the files LOADED (or FAILED)."""
     if not staged:
         return
     try:
         build_marts(wh)
+        check_quality(wh, now.date(), fail_on_violations)
         record_outcomes(wh, [audit.step_outcome(i, S.LOADED, now) for i, _ in staged])
         for i, n in staged:
             report.files.append((ledger_ids_paths[i], i, S.LOADED, n, None))
@@ -64,7 +91,7 @@ def _finish(wh: Warehouse, staged: list[tuple[int, int]], report: RunReport, now
             report.files.append((ledger_ids_paths[i], i, S.FAILED, n, str(e)))
 
 
-def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_CLOCK) -> RunReport:
+def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_CLOCK, fail_on_violations: bool = False) -> RunReport:
     """Load every newly landed annual file (by path), insert-only, then rebuild the marts.
 
     Files are taken in ascending path. A file with a malformed record ends FAILED and
@@ -94,7 +121,7 @@ def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_
         except Exception as e:
             record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e)[:4000])])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
-    _finish(wh, staged_ok, report, now, paths)
+    _finish(wh, staged_ok, report, now, paths, fail_on_violations)
     return report
 
 
@@ -115,7 +142,12 @@ def monthly_files(wh: Warehouse, landed: DataFrame) -> list[tuple[str, bool]]:
 
 
 def monthly_backlog(
-    wh: Warehouse, landed: DataFrame, change_feed: DataFrame, now=DEFAULT_CLOCK, only: list[str] | None = None
+    wh: Warehouse,
+    landed: DataFrame,
+    change_feed: DataFrame,
+    now=DEFAULT_CLOCK,
+    only: list[str] | None = None,
+    fail_on_violations: bool = False,
 ) -> RunReport:
     """Apply landed archive files in run order, one change merge per file.
 
@@ -142,17 +174,24 @@ def monthly_backlog(
         except Exception as e:
             record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e)[:4000])])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
-    _finish(wh, staged_ok, report, now, paths)
+    _finish(wh, staged_ok, report, now, paths, fail_on_violations)
     return report
 
 
-def monthly_load(wh: Warehouse, landed: DataFrame, change_feed: DataFrame, now=DEFAULT_CLOCK, path: str | None = None) -> RunReport:
+def monthly_load(
+    wh: Warehouse,
+    landed: DataFrame,
+    change_feed: DataFrame,
+    now=DEFAULT_CLOCK,
+    path: str | None = None,
+    fail_on_violations: bool = False,
+) -> RunReport:
     """Load one archive file (default: the first in run order) if its digest changed."""
     files = monthly_files(wh, landed)
     if not files:
         return RunReport()
     chosen = path or files[0][0]
-    return monthly_backlog(wh, landed, change_feed, now, only=[chosen])
+    return monthly_backlog(wh, landed, change_feed, now, only=[chosen], fail_on_violations=fail_on_violations)
 
 
 def full_reload(wh: Warehouse, landed: DataFrame, lines: DataFrame, change_feed: DataFrame, now=DEFAULT_CLOCK) -> RunReport:

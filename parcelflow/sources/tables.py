@@ -19,6 +19,7 @@ from parcelflow.session import scratch_folder
 # Layer databases and the tables they hold.
 RAW = "raw.price_paid"
 LEDGER = "control.file_ingest_audit"
+QUALITY = "control.quality_report"
 STAGING_VIEW = "staging.stg_land_registry_price_paid"
 ENRICHED_VIEW = "intermediate.int_property_transactions"
 DIM_PROPERTY = "mart.dim_property"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
 from parcelflow.operators import audit, merge
-from parcelflow.plans.loads import record_outcomes, register_file
+from parcelflow.plans.loads import check_quality, record_outcomes, register_file
 from parcelflow.plans.marts import build_marts
 from parcelflow.sources import landing
 from parcelflow.sources.csv_files import parse_records
@@ -95,6 +95,7 @@ class MonthlyStream:
             record_outcomes(self.wh, [audit.step_outcome(audit_id, S.STAGED, self.now, row_count=n)])
             if self.rebuild_marts:
                 build_marts(self.wh)
+                check_quality(self.wh, self.now.date())
             record_outcomes(self.wh, [audit.step_outcome(audit_id, S.LOADED, self.now)])
             outcome = S.LOADED
         except Exception as e:

@@ -79,3 +79,20 @@ def test_rehearsal_restores_raw(spark, sf):
 def test_truncate_keeps_schemas(spark, sf):
     sizes = {r["table_name"]: (r["row_count"], r["column_count"]) for r in jobs.truncate_all(spark, sf).collect()}
     assert sizes == {"raw": (0, 18), "ledger": (0, 12), "dim_property": (0, 13), "dim_date": (0, 9), "fact_property_transactions": (0, 11)}
+
+
+def test_load_stores_quality_report_and_can_fail_on_it(spark, sf):
+    from parcelflow.sources.tables import QUALITY
+
+    wh, landed, _ = _setup(spark, sf)
+    loads.monthly_load(wh, landed, jobs.read_table(spark, sf, "change_feed"), T)
+    report = wh.read(QUALITY)
+    assert report.count() == 29
+    wh2, _, _ = _setup(spark, sf)
+    run = loads.monthly_load(wh2, landed, jobs.read_table(spark, sf, "change_feed"), T, fail_on_violations=True)
+    statuses = {s for _, _, s, _, _ in run.files}
+    has_failures = report.filter("failures > 0").count() > 0
+    assert statuses == ({S.FAILED} if has_failures else {S.LOADED})
+    if has_failures:
+        row = wh2.read(LEDGER).filter(F.col("status") == S.FAILED).orderBy(F.col("audit_id").desc()).first()
+        assert "not_null" in row["error_message"] or "unique" in row["error_message"]
