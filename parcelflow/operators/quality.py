@@ -102,10 +102,6 @@ def check_no_future_dates(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -
     return enriched.filter(F.col("date_of_transfer") > F.lit(as_of)).select("transaction_id", "date_of_transfer")
 
 
-def _null_counts(df: DataFrame, model: str, columns: list[str]) -> list[tuple[str, str, str, Column]]:
-    return [(model, c, "not_null", F.count_if(F.col(c).isNull())) for c in columns]
-
-
 def _one_pass(df: DataFrame, checks: list[tuple[str, str, str, Column]]) -> DataFrame:
     """Several row-level counts of one model in a single aggregate, unpivoted to rows."""
     agg = df.agg(*[expr.alias(f"c{i}") for i, (_, _, _, expr) in enumerate(checks)])
@@ -120,12 +116,6 @@ def _one_pass(df: DataFrame, checks: list[tuple[str, str, str, Column]]) -> Data
     return agg.select(rows).select("r.*")
 
 
-def _distinct_failures(model: str, column: str, rule: str, offenders: DataFrame) -> DataFrame:
-    return offenders.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "failures"
-    )
-
-
 def _key_rules(key_counts: DataFrame, model: str, key: str) -> DataFrame:
     """Not-null and unique failures of a key from its per-value row counts, in one aggregate."""
     k = F.col(key)

@@ -20,7 +20,7 @@ from parcelflow.operators import audit, merge, quality
 from parcelflow.plans import models
 from parcelflow.plans.marts import build_marts
 from parcelflow.sources import landing
-from parcelflow.sources.tables import DIM_DATE, DIM_PROPERTY, FACT, LEDGER, QUALITY, RAW, Warehouse
+from parcelflow.sources.tables import DIM_DATE, DIM_PROPERTY, FACT, LEDGER, QUALITY, RAW, Warehouse, table_sizes
 
 # The default run clock.
 DEFAULT_CLOCK = dt.datetime(2026, 9, 1, 6, 0, 0)
@@ -260,14 +260,7 @@ def backup_restore(wh: Warehouse, feed: DataFrame, now=DEFAULT_CLOCK) -> DataFra
 
 def truncate_all(wh: Warehouse) -> DataFrame:
     """Empty raw, the ledger and the three marts, keeping their schemas; report their sizes."""
-    from parcelflow.sources.tables import table_sizes
-
     names = {"raw": RAW, "ledger": LEDGER, "dim_property": DIM_PROPERTY, "dim_date": DIM_DATE, "fact_property_transactions": FACT}
     for t in names.values():
         wh.truncate(t)
     return table_sizes({label: wh.read(t) for label, t in names.items()})
-
-
-def star_from(raw: DataFrame) -> dict[str, DataFrame]:
-    """The five models of a raw table, for reports over a build that is not stored."""
-    return models.star_schema(raw)

@@ -84,10 +84,6 @@ class Warehouse:
         self._locations[name] = path
         return self.read(name)
 
-    def create_empty(self, name: str, schema) -> DataFrame:
-        """Create a table with a schema and no rows, replacing any earlier one."""
-        return self.write(name, self.spark.createDataFrame([], schema))
-
     def truncate(self, name: str) -> DataFrame:
         """Empty a table while keeping its schema."""
         return self.write(name, self.read(name).limit(0))
