@@ -1,0 +1,117 @@
+"""Merges that rewrite only the partitions a landed file touches.
+
+The raw table can be kept partitioned by sale year (``_sale_year``, from the date
+text; -1 when it does not parse). A monthly file then touches few partitions: those
+where its keys are stored now, found by scanning only the key and partition columns,
+plus those its added and changed rows belong to (a change may move a sale to another
+year). Only the touched partitions are read, merged with the same rules as a full
+merge, written to a new folder and repointed in the catalog; all other partitions
+keep their files. Decisions stay exact: every stored row whose key appears in the
+file lives in a touched partition.
+
+The touched partitions are a list of years, bounded by the calendar, so collecting
+it to the driver is safe.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelflow import schemas as S
+from parcelflow.functions import try_date
+from parcelflow.operators import merge
+from parcelflow.sources.tables import Warehouse
+
+PART = "_sale_year"
+
+
+def sale_year(date_text: Column) -> Column:
+    """Partition value of a row: the year of its sale date, -1 when the date does not parse."""
+    return F.coalesce(F.year(try_date(date_text)), F.lit(-1)).cast("int")
+
+
+def with_partition(df: DataFrame) -> DataFrame:
+    return df.withColumn(PART, sale_year(F.col("date_of_transfer")))
+
+
+def create_partitioned(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table partitioned by sale year (a one-time layout change)."""
+    folder = wh.new_folder(name)
+    with_partition(rows.select(*S.RAW_COLUMNS)).write.partitionBy(PART).parquet(folder)
+    spark = wh.spark
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.RAW_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}, {PART} int) USING parquet PARTITIONED BY ({PART}) LOCATION '{folder}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    wh.record_location(name, folder)
+    return read_partitioned(wh, name)
+
+
+def read_partitioned(wh: Warehouse, name: str) -> DataFrame:
+    """The table's current rows in the raw layout (partition column dropped)."""
+    return wh.spark.table(name).select(*S.RAW_COLUMNS)
+
+
+def partition_locations(wh: Warehouse, name: str) -> dict[int, str]:
+    """Partition value -> folder, from the catalog."""
+    out = {}
+    for r in wh.spark.sql(f"SHOW PARTITIONS {name}").collect():
+        value = int(r[0].split("=", 1)[1])
+        loc = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION ({PART}={value})").filter("col_name = 'Location'").first()
+        out[value] = loc["data_type"] if loc else ""
+    return out
+
+
+def touched_partitions(table: DataFrame, feed: DataFrame) -> list[int]:
+    """Partitions a file touches: where its keys are stored, and where its new rows go."""
+    keys = feed.filter(F.col(S.KEY).isNotNull()).select(S.KEY).distinct()
+    stored = table.select(S.KEY, PART).join(keys, S.KEY, "left_semi").select(PART)
+    incoming = with_partition(feed.filter(F.col("record_status").isin("A", "C"))).select(PART)
+    return sorted(r[PART] for r in stored.union(incoming).distinct().collect())
+
+
+def _replace(wh: Warehouse, name: str, rows: DataFrame, touched: list[int]) -> None:
+    """Write new contents for the touched partitions and repoint them; others are untouched."""
+    folder = wh.new_folder(name)
+    staged = with_partition(rows.select(*S.RAW_COLUMNS))
+    staged.write.partitionBy(PART).parquet(folder)
+    written = {r[PART] for r in wh.spark.read.parquet(folder).select(PART).distinct().collect()}
+    existing = {int(r[0].split("=", 1)[1]) for r in wh.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for value in touched:
+        location = f"{folder}/{PART}={value}"
+        if value in written and value in existing:
+            wh.spark.sql(f"ALTER TABLE {name} PARTITION ({PART}={value}) SET LOCATION '{location}'")
+        elif value in written:
+            wh.spark.sql(f"ALTER TABLE {name} ADD PARTITION ({PART}={value}) LOCATION '{location}'")
+        elif value in existing:
+            wh.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({PART}={value})")
+    wh.spark.sql(f"REFRESH TABLE {name}")
+
+
+def merge_changes_in_place(wh: Warehouse, name: str, feed: DataFrame, loaded_at) -> list[int]:
+    """Apply one monthly file, rewriting only the partitions it touches; returns them.
+
+    Raises ``MergeConflict`` (before writing anything) when a stored row is matched by
+    several change or delete rows.
+    """
+    table = wh.spark.table(name)
+    touched = touched_partitions(table, feed)
+    part_rows = table.filter(F.col(PART).isin(touched)).select(*S.RAW_COLUMNS)
+    merged = merge.merge_changes(part_rows, feed, loaded_at)
+    _replace(wh, name, merged, touched)
+    return touched
+
+
+def merge_insert_only_in_place(wh: Warehouse, name: str, source: DataFrame, source_file: str, loaded_at) -> list[int]:
+    """Insert-only merge of an annual file, rewriting only the partitions it touches."""
+    table = wh.spark.table(name)
+    keys = source.filter(F.col(S.KEY).isNotNull()).select(S.KEY).distinct()
+    stored = table.select(S.KEY, PART).join(keys, S.KEY, "left_semi").select(PART)
+    incoming = with_partition(source).select(PART)
+    touched = sorted(r[PART] for r in stored.union(incoming).distinct().collect())
+    part_rows = table.filter(F.col(PART).isin(touched)).select(*S.RAW_COLUMNS)
+    merged = merge.merge_insert_only(part_rows, source, source_file, loaded_at)
+    _replace(wh, name, merged, touched)
+    return touched

@@ -42,9 +42,13 @@ class Warehouse:
         for db in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
-    def _new_folder(self, name: str) -> str:
+    def new_folder(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
 
+    def record_location(self, name: str, folder: str) -> None:
+        """Remember the folder of a table whose catalog entry was created elsewhere."""
+        self._locations[name] = folder
+
     def location(self, name: str) -> str:
         return self._locations[name]
 
@@ -67,7 +71,7 @@ class Warehouse:
         """Fully replace a table with ``df``; the old version stays on disk."""
         if self.spark.catalog.tableExists(name) and name not in self._locations:
             self.spark.sql(f"DROP TABLE {name}")
-        folder = self._new_folder(name)
+        folder = self.new_folder(name)
         df.write.mode("errorifexists").parquet(folder)
         self._point(name, folder)
         return self.read(name)

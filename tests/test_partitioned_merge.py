@@ -1,0 +1,62 @@
+"""Partition-level merges give the same table as full rewrites, touching only some partitions."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from parcelflow import jobs
+from parcelflow.operators import audit, merge
+from parcelflow.operators import partitioned_merge as pm
+from parcelflow.sources import landing
+from parcelflow.sources.tables import Warehouse
+
+NAME = "raw.price_paid_by_year"
+
+
+def _same(a, b):
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_file_in_place(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    raw = jobs.read_table(spark, d, "price_paid")
+    feed = merge.select_feed_file(jobs.read_table(spark, d, "change_feed"))
+    wh = Warehouse(spark)
+    pm.create_partitioned(wh, NAME, raw)
+    before = pm.partition_locations(wh, NAME)
+    touched = pm.merge_changes_in_place(wh, NAME, feed, jobs.CLOCK)
+    _same(pm.read_partitioned(wh, NAME), merge.merge_changes(raw, feed, jobs.CLOCK))
+    after = pm.partition_locations(wh, NAME)
+    untouched = [v for v in before if v not in touched]
+    assert untouched, "a monthly file should leave most years alone"
+    assert all(after[v] == before[v] for v in untouched)
+    assert all(after.get(v) != before.get(v) for v in touched if v in after)
+
+
+def test_backlog_in_place(spark, sf):
+    raw = jobs.read_table(spark, sf, "price_paid")
+    change_feed = jobs.read_table(spark, sf, "change_feed")
+    landed = jobs.read_table(spark, sf, "landed_files")
+    gate = audit.changed_monthly_files(landing.landing_manifest(landed), jobs.read_table(spark, sf, "ingest_audit"))
+    wh = Warehouse(spark)
+    pm.create_partitioned(wh, NAME, raw)
+    for r in gate.orderBy("run_order").collect():
+        if not r["load"]:
+            continue
+        try:
+            pm.merge_changes_in_place(wh, NAME, change_feed.filter(F.col("_source_file") == r["path"]), jobs.CLOCK)
+        except merge.MergeConflict:
+            pass
+    _same(pm.read_partitioned(wh, NAME), jobs.monthly_backlog(spark, sf))
+
+
+def test_annual_file_in_place(spark, sf):
+    raw = jobs.read_table(spark, sf, "price_paid")
+    lines = jobs.read_table(spark, sf, "feed_lines").filter(F.col("file_path") == jobs.DEFAULT_ANNUAL_FILE)
+    source = landing.csv_scan(lines)
+    wh = Warehouse(spark)
+    pm.create_partitioned(wh, NAME, raw)
+    pm.merge_insert_only_in_place(wh, NAME, source, jobs.DEFAULT_ANNUAL_FILE, jobs.CLOCK)
+    _same(pm.read_partitioned(wh, NAME), jobs.merge_insert_only(spark, sf))
