@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
+from parcelflow.functions.clock import clock_literal
 
 
 def _s3_path(path: Column) -> Column:
@@ -107,7 +108,7 @@ def landed_rows(ids: DataFrame, manifest: DataFrame, landed: DataFrame, checksum
         .join(landed.select("path", "file_type"), "path", "left")
         .join(checksums.select(F.col("file_path").alias("path"), "sha256"), "path", "left")
     )
-    clock = F.lit(now).cast("timestamp_ntz")
+    clock = clock_literal(now)
     new_rows = info.select(
         "audit_id",
         F.lit(S.SOURCE_NAME).alias("source_name"),
@@ -214,8 +215,8 @@ def stale_ledger_files(ledger: DataFrame, now: dt.datetime, max_age: dt.timedelt
     latest = ledger_latest_status(ledger)
     rows = ledger.select("audit_id", "file_type", "file_name", "s3_path", "updated_ts")
     stuck = latest.filter(F.col("status").isin(S.LANDED, S.STAGED)).join(rows, ["audit_id", "file_type", "file_name"], "left")
-    cutoff = F.lit(now - max_age).cast("timestamp_ntz")
-    age_hours = F.timestamp_diff("MICROSECOND", F.col("updated_ts"), F.lit(now).cast("timestamp_ntz")) / 3.6e9
+    cutoff = clock_literal(now - max_age)
+    age_hours = F.timestamp_diff("MICROSECOND", F.col("updated_ts"), clock_literal(now)) / 3.6e9
     return (
         stuck.filter(F.col("updated_ts") < cutoff)
         .groupBy("file_type", "file_name", "audit_id", "status")

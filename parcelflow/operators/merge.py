@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
+from parcelflow.functions.clock import clock_literal
 
 ACTIONS = ["A", "C", "D"]
 K = S.KEY
@@ -29,7 +30,7 @@ class MergeConflict(Exception):
 
 
 def _clock(loaded_at: dt.datetime | Column) -> Column:
-    return loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at).cast("timestamp_ntz")
+    return loaded_at if isinstance(loaded_at, Column) else clock_literal(loaded_at)
 
 
 def _status() -> Column:

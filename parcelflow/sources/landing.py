@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow import schemas as S
+from parcelflow.functions.clock import clock_literal
 from parcelflow.session import ship_library
 
 N_FIELDS = len(S.SOURCE_FIELDS)
@@ -111,7 +112,7 @@ def stage_file(lines: DataFrame, file_path: str, loaded_at) -> DataFrame:
     return rows.select(
         *S.SOURCE_FIELDS,
         F.lit(file_path).alias("_source_file"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
+        clock_literal(loaded_at).alias("_loaded_at"),
     )
 
 

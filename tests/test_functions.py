@@ -71,3 +71,15 @@ def test_null_addresses_share_one_property(spark):
     fact = models.fact_transactions(enriched, dim)
     assert fact.filter(F.col("property_key").isNull()).count() == 0
     assert fact.count() == 2
+
+
+def test_clock_ignores_session_zone(spark):
+    from parcelflow.functions import clock_literal
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark.range(1).select(clock_literal(dt.datetime(2026, 9, 1, 6, 0)).alias("t")).first()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2026, 9, 1, 6, 0)
