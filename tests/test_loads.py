@@ -96,3 +96,23 @@ def test_load_stores_quality_report_and_can_fail_on_it(spark, sf):
     if has_failures:
         row = wh2.read(LEDGER).filter(F.col("status") == S.FAILED).orderBy(F.col("audit_id").desc()).first()
         assert "not_null" in row["error_message"] or "unique" in row["error_message"]
+
+
+def test_failed_run_is_retried(spark, sf):
+    wh, landed, lines = _setup(spark, sf)
+    first = loads.annual_load(wh, landed, lines, T, fail_on_violations=True)
+    failed_paths = {p for p, _, s, _, _ in first.files if s == S.FAILED}
+    assert failed_paths
+    retry = loads.annual_load(wh, landed, lines, T)
+    retried = {p for p, *_ in retry.files}
+    assert failed_paths <= retried
+    statuses = {p: s for p, _, s, _, _ in retry.files}
+    loadable = {r["file_path"]: r["loadable"] for r in landing.strict_load(lines).collect()}
+    for p in retried:
+        assert statuses[p] == (S.LOADED if loadable[p] else S.FAILED)
+    clean, _, _ = _setup(spark, sf)
+    loads.annual_load(clean, landed, lines, T)
+    # Replaying an insert-only file adds nothing but its null-key records again.
+    extra = wh.read(RAW).exceptAll(clean.read(RAW))
+    assert extra.filter(F.col("transaction_id").isNotNull()).count() == 0
+    assert clean.read(RAW).exceptAll(wh.read(RAW)).count() == 0
