@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
+from parcelflow.session import checkpoint_root
 from parcelflow.sources.landing import split_fields, well_formed
 
 WRITE_OPTIONS = {
@@ -35,6 +36,42 @@ def write_landing_csv(df: DataFrame, folder: str) -> str:
     return folder
 
 
+# Texts read as null.
+NULL_TEXTS = ["", "NULL"]
+
+READ_OPTIONS = {
+    "header": "false",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "enforceSchema": "true",
+}
+
+
+def read_landing_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> DataFrame:
+    """Landing CSV files through Spark's CSV reader, strictly, with each row's file path.
+
+    FAILFAST stops the job on a malformed record: a record with more or fewer than 16
+    fields, or a stray quote. Spark only counts fields of the columns it parses, so
+    every column is parsed into a checkpoint before the rows are used; a later narrow
+    select cannot let a short record through. ``multi_line`` allows quoted line
+    breaks, at the cost of reading each file in one task. Empty fields and the text
+    ``NULL`` read as null, as in the record rules.
+    """
+    options = dict(READ_OPTIONS, multiLine="true" if multi_line else "false")
+    rows = spark.read.options(**options).schema(S.SOURCE_SCHEMA).csv(paths)
+    parsed = rows.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        *[F.when(~F.col(c).isin(*NULL_TEXTS), F.col(c)).alias(c) for c in S.SOURCE_FIELDS],
+    )
+    checkpoint_root(spark)
+    return parsed.checkpoint(eager=True)
+
+
 def read_records(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
     """Lines of CSV files as ``file_path, record``; ``file_path`` is relative to ``root`` when given."""
     text = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("record"))

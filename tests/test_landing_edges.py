@@ -75,3 +75,29 @@ def test_manifest_patterns(spark):
             ("monthly/current/pp-monthly-update.csv", ts), ("monthly/archive/2026/README.txt", ts)]
     m = {r["path"]: r["kind"] for r in landing.landing_manifest(spark.createDataFrame(rows, "path string, landed_ts timestamp_ntz")).collect()}
     assert m == {"annual/2024/pp-2024.csv": "annual", f"monthly/archive/2026/20260102_pp-monthly-update_{h}.csv": "archive"}
+
+
+def test_spark_csv_reader_agrees_and_rejects(spark, sf, tmp_path):
+    import pytest
+
+    from parcelflow import jobs
+
+    raw = jobs.read_table(spark, sf, "price_paid")
+    folder = csv_files.write_landing_csv(raw, str(tmp_path / "landed"))
+    by_reader = csv_files.read_landing_csv(spark, folder).drop("file_path")
+    by_rules = csv_files.parse_records(csv_files.read_records(spark, folder)).drop("file_path")
+    assert by_reader.exceptAll(by_rules).count() == 0 and by_rules.exceptAll(by_reader).count() == 0
+    for name, text in {"short": ",".join(["x"] * 15), "long": ",".join(["x"] * 17), "stray": '"a"b,' + ",".join(["x"] * 15)}.items():
+        bad = tmp_path / f"{name}.csv"
+        bad.write_text(GOOD + "\n" + text + "\n")
+        with pytest.raises(Exception):
+            csv_files.read_landing_csv(spark, str(bad)).select("transaction_id").collect()
+
+
+def test_spark_csv_reader_multi_line(spark, tmp_path):
+    # A made-up record whose street holds a line break inside quotes.
+    row = tuple(["{ML-1}", "100", "2020-01-01", "AB1 2CD", "D", "N", "F", "1", None, "LINE ONE\nLINE TWO", None, "T", "D", "C", "A", "A"])
+    df = spark.createDataFrame([row], S.SOURCE_SCHEMA)
+    folder = csv_files.write_landing_csv(df, str(tmp_path / "ml"))
+    back = csv_files.read_landing_csv(spark, folder, multi_line=True).first()
+    assert back["street"] == "LINE ONE\nLINE TWO" and back["saon"] is None
