@@ -29,8 +29,10 @@ class MergeConflict(Exception):
     """A stored row is matched by more than one change or delete row of one file."""
 
 
-def _clock(loaded_at: dt.datetime | Column) -> Column:
-    return loaded_at if isinstance(loaded_at, Column) else clock_literal(loaded_at)
+def _clock(loaded_at: dt.datetime | Column | None) -> Column:
+    if isinstance(loaded_at, Column):
+        return loaded_at
+    return F.lit(None).cast("timestamp_ntz") if loaded_at is None else clock_literal(loaded_at)
 
 
 def _status() -> Column:
