@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.llm import decontamination, line_windows, piece_sampling, quality_rules, sharding, token_counts
+from parcelflow.llm import chosen_path, decontamination, line_windows, piece_sampling, quality_rules, sharding, suffix_levels, surrogates, tag_paths, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +28,26 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the article text out of every web page."""
+    return tag_paths.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share most of their five-word shingles, and count each one's links."""
+    return chosen_path.link_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what is left of each document without the long passages of earlier ones."""
+    return suffix_levels.passage_report(_table(spark, data_dir, "documents"))
+
+
+def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace personal data by surrogates, keyed by SURROGATE_KEY or, without it, by a key for trials only."""
+    return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "trial"))
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document lies inside benchmark items."""
     return decontamination.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

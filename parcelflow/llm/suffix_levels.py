@@ -72,7 +72,7 @@ def segments(block: TextBlock) -> dict[str, np.ndarray]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=3).compress(np.ascontiguousarray(values).tobytes(), asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type, count: int) -> np.ndarray:
