@@ -4,9 +4,9 @@ A document is its set of hashed five-word shingles; fewer words are one shingle.
 documents are linked if their sets' Jaccard similarity is 0.8 or more.
 
 Candidates: each set is embedded as ``COORDINATES`` minimum hashes, which two sets share
-with the probability of their similarity. A run picks coordinates at random and splits
-the sets by their values; a bucket that is still large picks others and splits again, so
-only sets that share every choice on a path stay together. Small buckets are compared
+with the probability of their similarity. A run picks pairs of coordinates at random and
+splits the sets by their values; a bucket that is still large picks others and splits
+again, so only sets that share every choice on a path stay together. Small buckets are compared
 pair by pair on the embedding. Runs repeat until a pair at the threshold is missed with
 a probability below 1 - ``RECALL``. Candidates that hang together form a group, and
 within each group every pair is then checked exactly, on the sets themselves.
@@ -39,9 +39,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
 COORDINATES = 64
-CHOICES = 2  # coordinates that each node of a path picks, on average one more than 1 / SIMILARITY
+CHOICES = 3  # pairs of coordinates that each node of a path picks; two similar sets share one with 0.8 ** 2
 SMALL_BUCKET = 256
-MAX_DEPTH = 6
+MAX_DEPTH = 3
 PART_DOCUMENTS = 512
 # A pair at the threshold shares fewer coordinates than this once in 20,000 times.
 LEAST_SHARED = 38
@@ -93,8 +93,11 @@ def _embed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def runs_needed(recall: float = RECALL) -> int:
-    """Runs after which a pair at the threshold has met in a first bucket with the wanted probability, twice over."""
-    return 2 * math.ceil(math.log(1 - recall) / (CHOICES * math.log(1 - SIMILARITY)))
+    """Runs after which a pair at the threshold has met at the end of a longest path with the wanted probability."""
+    met = 1.0
+    for _ in range(MAX_DEPTH):
+        met = 1 - (1 - SIMILARITY**2 * met) ** CHOICES
+    return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
 def _groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
@@ -144,7 +147,8 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     for depth in range(1, MAX_DEPTH + 1):
         # The node itself decides which coordinates it splits by, so equal values meet.
         coordinate = lambda k: F.pmod(F.xxhash64("node", F.lit(k)), F.lit(COORDINATES)).cast("int")
-        children = F.array(*[F.xxhash64("node", coordinate(k), F.get("minima", coordinate(k))) for k in range(CHOICES)])
+        value = lambda k: F.get("minima", coordinate(k))
+        children = F.array(*[F.xxhash64("node", F.lit(k), value(2 * k), value(2 * k + 1)) for k in range(CHOICES)])
         paths = store(frontier.select("doc_id", F.explode(F.array_distinct(children)).alias("node")), "paths")
         sizes = paths.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
         crowded = store(paths.join(sizes, "node"), "buckets")
