@@ -26,7 +26,7 @@ _TITLE = r"Mr|Mrs|Ms|Miss|Mister|Herr|Frau|Señor|Señora|Monsieur|Madame|Signor
 # Kind and pattern, in order of precedence. Lookarounds keep matches from starting inside a longer run.
 KINDS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp_|sk-|xox[bp]-)[0-9A-Za-z-]{16,})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp_|sk-|xox[bp]-)[0-9A-Za-z-]{16,})(?![0-9A-Za-z])",
     "network": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9])",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2}(?: ?[0-9]{4}){1,4}(?: ?[0-9]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])|(?<![0-9])3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9])",
@@ -36,6 +36,8 @@ KINDS = {
     "name": rf"(?=\p{{Lu}})(?<=\b(?:{_TITLE})\.? )\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+)?",
 }
 ANY_KIND = "|".join(KINDS.values())
+# Every match has a digit, an at sign, a title or one of these; looking for them first is far cheaper.
+_MARKS = (*_TITLE.split("|"), "AKIA", "ASIA", "ghp_", "sk-", "xox")
 _DIGITS_ONLY = ("card", "social", "phone")
 
 # Letters by script, vowels and consonants. A letter is replaced by one of its own group.
@@ -47,6 +49,14 @@ _LETTERS = [
 _ACCENTED = {"a": "áàâäãåæ", "e": "éèêë", "i": "íìîï", "o": "óòôöõøœ", "u": "úùûü", "n": "ñ", "c": "ç", "s": "ß"}
 
 
+def _may_hold(text: Column) -> Column:
+    """Whether a text can have a match at all."""
+    out = text.rlike("[0-9@]")
+    for mark in _MARKS:
+        out = out | text.contains(mark)
+    return F.coalesce(out, F.lit(False))
+
+
 def _normal(kind: Column, value: Column) -> Column:
     """What two spellings of one value have in common."""
     return F.when(kind.isin(*_DIGITS_ONLY), F.regexp_replace(value, "[^0-9]", "")).when(kind == "account", F.regexp_replace(value, " ", "")).otherwise(F.lower(value))
@@ -122,12 +132,13 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """doc_id, its text with surrogates, and how many values were replaced, one row per document."""
     pattern = F.lit(ANY_KIND)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    value = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", pattern, F.lit(0)))).alias("value")).distinct()
+    likely, others = texts.where(_may_hold(F.col("text"))), texts.where(~_may_hold(F.col("text")))
+    value = likely.select(F.explode(F.array_distinct(F.regexp_extract_all("text", pattern, F.lit(0)))).alias("value")).distinct()
     typed = store(value.select("value", _kind(F.col("value")).alias("kind")).select("value", "kind", _normal(F.col("kind"), F.col("value")).alias("normal")), "personal-values")
     table = surrogate_table(typed, key)
     spelled = store(typed.join(table, ["kind", "normal"]).select("value", _dress(F.col("kind"), F.col("value"), F.col("surrogate")).alias("replacement")), "replacements")
 
-    touched = texts.where(F.col("text").rlike(ANY_KIND))
+    touched = likely.where(F.col("text").rlike(ANY_KIND))
     found = store(touched.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("values")), "personal-texts")
     by_row = (
         found.select("row", F.explode(F.array_distinct("values")).alias("value")).join(spelled, "value")
@@ -137,5 +148,5 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     between = F.split("text", ANY_KIND, -1)
     turns = F.transform("between", lambda part, i: F.concat(part, F.coalesce(F.element_at("replacements", F.get("values", i)), F.lit(""))))
     replaced = found.join(by_row, "row").withColumn("between", between).select("doc_id", F.array_join(turns, "").alias("text"), F.size("values").cast("long").alias("n_replaced"))
-    others = texts.where(~F.coalesce(F.col("text").rlike(ANY_KIND), F.lit(False)))
+    others = others.union(likely.where(~F.col("text").rlike(ANY_KIND)))
     return replaced.unionByName(others.withColumn("n_replaced", F.lit(0).cast("long")))
