@@ -35,10 +35,12 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _shingles(words: Column, size: int) -> Column:
-    """Hash of each run of ``size`` words, in order."""
-    last = F.size(words) - size
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
-    return F.when(last >= 0, runs).otherwise(F.array().cast("array<bigint>"))
+    """Hash of the run of ``size`` words that starts at each word; the last runs are shorter."""
+    return F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, size)]))
+
+
+def _whole_shingles(words: Column, size: int) -> Column:
+    return F.slice(_shingles(words, size), F.lit(1), F.size(words) - (size - 1))
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
@@ -52,16 +54,18 @@ def candidate_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """For each document that may hold windows: their places, items and words."""
     # All of lower case, beyond A-Z, only adds candidates, which the words themselves then decide.
     lowered = windows.withColumn("lowered", F.transform("window", F.lower))
-    by_size = F.when(F.size("window") >= SHINGLE_WORDS, _shingles(F.col("lowered"), SHINGLE_WORDS))
+    by_size = F.when(F.size("window") >= SHINGLE_WORDS, _whole_shingles(F.col("lowered"), SHINGLE_WORDS))
     for n in range(1, SHINGLE_WORDS):
-        by_size = by_size.when(F.size("window") == n, _shingles(F.col("lowered"), n))
+        by_size = by_size.when(F.size("window") == n, _whole_shingles(F.col("lowered"), n))
     shingled = store(lowered.select("item_id", "window", by_size.alias("shingles")), "item-windows")
     sizes = [r[0] for r in shingled.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS))).distinct().collect()]  # 3 values at most
     wanted = broadcast_if_small(store(shingled.select(F.explode("shingles").alias("shingle")).distinct(), "item-shingles"))
 
     words = documents.select("doc_id", _words(F.lower("text")).alias("words"))
-    found = F.concat(*[F.transform(_shingles(F.col("words"), n), lambda h, i: F.struct(h.alias("shingle"), i.alias("at"))) for n in sizes or [SHINGLE_WORDS]])
-    postings = words.select("doc_id", F.size("words").alias("n_words"), F.explode(found).alias("s")).select("doc_id", "n_words", "s.shingle", "s.at")
+    postings = None
+    for n in sizes or [SHINGLE_WORDS]:
+        found = words.select("doc_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), n)).alias("at", "shingle"))
+        postings = found if postings is None else postings.unionByName(found)
     postings = store(postings.join(wanted, "shingle"), "shingle-postings")
 
     # Rarest first; a window with a shingle that occurs nowhere can't be contained.
