@@ -18,7 +18,7 @@ from parcelflow.operators import audit, merge, profile, quality
 from parcelflow.plans import analytics, loads, models
 from parcelflow.plans.marts import build_marts
 from parcelflow.session import scratch_folder
-from parcelflow.sources import csv_files, landing
+from parcelflow.sources import csv_files, landing, tables
 from parcelflow.sources.tables import FACT, LEDGER, RAW, Warehouse, column_dictionary
 
 # Default run clock and reference day.
@@ -479,3 +479,22 @@ def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property keys shared by different addresses."""
     return profile.surrogate_key_collisions(models.dim_property(_enriched(spark, data_dir)))
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the raw table and the ledger only where absent, over stored ones and in an empty warehouse."""
+    stored = _warehouse(spark, data_dir)
+    for _ in range(2):
+        tables.create_tables(stored)
+    empty = tables.create_tables(Warehouse(spark))
+    return tables.described_tables(Warehouse(spark, stored.root), empty)
+
+
+def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sales per market-wide price band, by county and year."""
+    return analytics.price_band_mix(_enriched(spark, data_dir))
+
+
+def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale of each address in order, with price changes."""
+    return analytics.address_history(_enriched(spark, data_dir))

@@ -188,11 +188,15 @@ def audit_lifecycle(ledger: DataFrame, events: DataFrame) -> DataFrame:
     return apply_updates(ledger, folded)
 
 
+def _latest_rows(ledger: DataFrame) -> DataFrame:
+    """Per file (type and name, nulls grouping together): its latest ledger row ``l`` and the number of attempts."""
+    latest = F.max_by(F.struct("audit_id", "status", "updated_ts"), F.struct("audit_id", "started_ts", "updated_ts", "status"))
+    return ledger.groupBy("file_type", "file_name").agg(latest.alias("l"), F.count(F.lit(1)).alias("attempts"))
+
+
 def ledger_latest_status(ledger: DataFrame) -> DataFrame:
-    """Per file (type and name, nulls grouping together): latest attempt, its status, attempts."""
-    latest = F.max_by(F.struct("audit_id", "status"), F.struct("audit_id", "started_ts", "updated_ts", "status"))
-    g = ledger.groupBy("file_type", "file_name").agg(latest.alias("l"), F.count(F.lit(1)).alias("attempts"))
-    return g.select("file_type", "file_name", F.col("l.audit_id").alias("audit_id"), F.col("l.status").alias("status"), "attempts")
+    """Per file: latest attempt, its status, attempts."""
+    return _latest_rows(ledger).select("file_type", "file_name", "l.audit_id", "l.status", "attempts")
 
 
 def step_outcome(audit_id: int, status: str, now: dt.datetime, row_count: int | None = None, message: str | None = None):
@@ -212,13 +216,8 @@ def stale_ledger_files(ledger: DataFrame, now: dt.datetime, max_age: dt.timedelt
 
     Such files were landed but never finished loading and never failed: a stuck run.
     """
-    latest = ledger_latest_status(ledger)
-    rows = ledger.select("audit_id", "file_type", "file_name", "s3_path", "updated_ts")
-    stuck = latest.filter(F.col("status").isin(S.LANDED, S.STAGED)).join(rows, ["audit_id", "file_type", "file_name"], "left")
-    cutoff = clock_literal(now - max_age)
-    age_hours = F.timestamp_diff("MICROSECOND", F.col("updated_ts"), clock_literal(now)) / 3.6e9
-    return (
-        stuck.filter(F.col("updated_ts") < cutoff)
-        .groupBy("file_type", "file_name", "audit_id", "status")
-        .agg(F.max("updated_ts").alias("updated_ts"), F.max(age_hours).cast("double").alias("age_hours"))
-    )
+    updated = F.col("updated_ts")
+    age_hours = F.timestamp_diff("MICROSECOND", updated, clock_literal(now)) / 3.6e9
+    latest = _latest_rows(ledger).select("file_type", "file_name", "l.*")
+    stuck = latest.filter(F.col("status").isin(S.LANDED, S.STAGED) & (updated < clock_literal(now - max_age)))
+    return stuck.select("file_type", "file_name", "audit_id", "status", "updated_ts", age_hours.cast("double").alias("age_hours"))

@@ -86,7 +86,7 @@ def _finish(
         for i, n in staged:
             report.files.append((ledger_ids_paths[i], i, S.LOADED, n, None))
     except Exception as e:
-        record_outcomes(wh, [audit.step_outcome(i, S.FAILED, now, message=f"mart build failed: {e}"[:4000]) for i, _ in staged])
+        record_outcomes(wh, [audit.step_outcome(i, S.FAILED, now, message=f"mart build failed: {e}") for i, _ in staged])
         for i, n in staged:
             report.files.append((ledger_ids_paths[i], i, S.FAILED, n, str(e)))
 
@@ -119,7 +119,7 @@ def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_
             record_outcomes(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
             staged_ok.append((audit_id, n))
         except Exception as e:
-            record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e)[:4000])])
+            record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e))])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
     _finish(wh, staged_ok, report, now, paths, fail_on_violations)
     return report
@@ -172,7 +172,7 @@ def monthly_backlog(
             n = _merge_monthly_file(wh, change_feed.filter(F.col("_source_file") == path), path, audit_id, now)
             staged_ok.append((audit_id, n))
         except Exception as e:
-            record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e)[:4000])])
+            record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e))])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
     _finish(wh, staged_ok, report, now, paths, fail_on_violations)
     return report

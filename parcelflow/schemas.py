@@ -132,3 +132,37 @@ FACT_COLUMNS = [
 SOURCE_NAME = "PRICE_PAID"
 LANDING_PREFIX = "landing/price-paid/"
 LANDED, STAGED, LOADED, FAILED = "LANDED", "STAGED", "LOADED", "FAILED"
+
+# What each column of the raw table and the ledger holds.
+COLUMN_COMMENTS = {
+    "transaction_id": "Sale id given by the publisher",
+    "price": "Sale price in pounds, as landed text",
+    "date_of_transfer": "Date of the sale, as landed text",
+    "postcode": "Postcode at the time of the sale",
+    "property_type": "D detached, S semi-detached, T terraced, F flat, O other",
+    "old_new": "Y newly built, N established",
+    "duration": "Tenure: F freehold, L leasehold",
+    "paon": "House number or name",
+    "saon": "Flat or unit",
+    "street": "Street",
+    "locality": "Locality",
+    "town_city": "Town or city",
+    "district": "District",
+    "county": "County",
+    "ppd_category_type": "A standard sale, B additional sale",
+    "record_status": "A added, C changed, D deleted by a monthly file",
+    "_source_file": "Landing path of the file that wrote the row",
+    "_loaded_at": "When the row was written",
+    "audit_id": "Id of one landing of a file",
+    "source_name": "Data source",
+    "file_name": "Name of the landed file",
+    "file_type": "ANNUAL or MONTHLY",
+    "file_checksum": "SHA-256 digest of the content",
+    "s3_path": "Storage path of the landed file",
+    "status": "LANDED, STAGED, LOADED or FAILED",
+    "row_count": "Rows staged from the file",
+    "error_message": "Why the load failed",
+    "started_ts": "When the file landed",
+    "completed_ts": "When the load ended",
+    "updated_ts": "When the row last changed",
+}

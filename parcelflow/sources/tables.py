@@ -3,15 +3,20 @@
 Parquet tables cannot be updated in place, so every write goes to a new folder and
 the table is then pointed at it (``ALTER TABLE ... SET LOCATION``). A failed write
 leaves the table on its previous folder, which is what makes a failed merge leave
-the raw table unchanged; old folders are kept, so earlier reads stay valid.
+the raw table unchanged; old folders are kept, so earlier reads stay valid. Beside them
+a small ``versions`` table names the current folder, so a later process that knows only
+the root finds every table.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelflow import schemas as S
 from parcelflow.session import scratch_folder
@@ -45,32 +50,65 @@ class Warehouse:
     def new_folder(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
 
+    def _versions(self, name: str) -> str:
+        return f"{self.root}/{name.replace('.', '/')}/versions"
+
     def record_location(self, name: str, folder: str) -> None:
-        """Remember the folder of a table whose catalog entry was created elsewhere."""
+        """Make a folder the table's current version, here and for later processes."""
+        row = self.spark.createDataFrame([(time.time_ns(), folder)], "seq bigint, folder string")
+        row.coalesce(1).write.mode("append").parquet(self._versions(name))
         self._locations[name] = folder
 
     def location(self, name: str) -> str:
+        """The current folder; a table that another process wrote is found under the root."""
+        if not self.has(name):
+            raise KeyError(name)
         return self._locations[name]
 
     def has(self, name: str) -> bool:
-        return name in self._locations
+        if name not in self._locations:
+            try:
+                folder = self.spark.read.parquet(self._versions(name)).agg(F.max_by("folder", "seq")).first()[0]
+            except AnalysisException:  # no version was ever written
+                return False
+            self._register(name, folder)
+            self._locations[name] = folder
+        return True
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table, read by path so later writes never alter it."""
-        return self.spark.read.parquet(self._locations[name])
+        return self.spark.read.parquet(self.location(name))
 
-    def _point(self, name: str, folder: str) -> None:
+    def _register(self, name: str, folder: str) -> None:
+        """Give the folder its name in the session catalog; only the entry is replaced, never files."""
         if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+
+    def _point(self, name: str, folder: str) -> None:
+        if name in self._locations and self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
-        self._locations[name] = folder
+            self._register(name, folder)
+        self.record_location(name, folder)
+
+    def create(self, name: str, schema: T.StructType, defaults: dict[str, str]) -> None:
+        """Create an empty table with column comments and defaults."""
+        folder = self.new_folder(name)
+        described = T.StructType([T.StructField(f.name, f.dataType, True, {"comment": S.COLUMN_COMMENTS[f.name]}) for f in schema.fields])
+        self.spark.createDataFrame([], described).write.parquet(folder)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"DROP TABLE {name}")
+        columns = [
+            f"`{f.name}` {f.dataType.simpleString()}{' DEFAULT ' + defaults[f.name] if f.name in defaults else ''} COMMENT '{S.COLUMN_COMMENTS[f.name]}'"
+            for f in schema.fields
+        ]
+        self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet LOCATION '{folder}'")
+        self.record_location(name, folder)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Fully replace a table with ``df``; the old version stays on disk."""
-        if self.spark.catalog.tableExists(name) and name not in self._locations:
-            self.spark.sql(f"DROP TABLE {name}")
         folder = self.new_folder(name)
         df.write.mode("errorifexists").parquet(folder)
         self._point(name, folder)
@@ -82,10 +120,8 @@ class Warehouse:
         Versions are never modified in place, so the adopted files are only read; the
         first write creates a new folder beside them.
         """
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-        self._locations[name] = path
+        self._register(name, path)
+        self.record_location(name, path)
         return self.read(name)
 
     def truncate(self, name: str) -> DataFrame:
@@ -109,14 +145,25 @@ class Warehouse:
         return self.read(name).count()
 
 
-def create_tables(wh: Warehouse, raw: DataFrame | None = None, ledger: DataFrame | None = None) -> Warehouse:
-    """Create the raw table and the ledger, empty or from given contents."""
-    spark = wh.spark
-    wh.write(RAW, (raw if raw is not None else spark.createDataFrame([], S.RAW_SCHEMA)).select(*S.RAW_COLUMNS))
-    wh.write(LEDGER, (ledger if ledger is not None else spark.createDataFrame([], S.LEDGER_SCHEMA)).select(*S.LEDGER_COLUMNS))
+def create_tables(wh: Warehouse) -> Warehouse:
+    """Create the raw table and the ledger where they are absent; stored tables stay as they are."""
+    if not wh.has(RAW):
+        wh.create(RAW, S.RAW_SCHEMA, {"_loaded_at": "localtimestamp()"})
+    if not wh.has(LEDGER):
+        wh.create(LEDGER, S.LEDGER_SCHEMA, {"updated_ts": "localtimestamp()"})
     return wh
 
 
+def described_tables(wh: Warehouse, created: Warehouse) -> DataFrame:
+    """Rows and columns of the raw table and the ledger, and how many columns a new one describes."""
+    rows = []
+    for label, name in (("raw", RAW), ("ledger", LEDGER)):
+        stored = wh.read(name)
+        described = sum(bool(f.metadata.get("comment", "").strip()) for f in created.read(name).schema.fields)
+        rows.append((label, stored.count(), len(stored.columns), described))
+    return wh.spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int, commented_columns int")
+
+
 def column_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
     """Table, ordinal (from 1), column name and Spark SQL type of every column."""
     spark = next(iter(tables.values())).sparkSession

@@ -99,7 +99,7 @@ class MonthlyStream:
             record_outcomes(self.wh, [audit.step_outcome(audit_id, S.LOADED, self.now)])
             outcome = S.LOADED
         except Exception as e:
-            record_outcomes(self.wh, [audit.step_outcome(audit_id, S.FAILED, self.now, message=str(e)[:4000])])
+            record_outcomes(self.wh, [audit.step_outcome(audit_id, S.FAILED, self.now, message=str(e))])
             outcome = S.FAILED
         self._progress(batch_id, path, digest, outcome)
 
