@@ -2,7 +2,7 @@
 
 Each job takes a ``SparkSession`` and a folder holding the pipeline's Parquet tables
 (``price_paid``, ``change_feed``, ``feed_lines``, ``landed_files``, ``ingest_audit``,
-``audit_events``) and returns a DataFrame. Jobs that load or rebuild tables work on a
+``audit_events``, ``past_feed``) and returns a DataFrame. Jobs that load or rebuild tables work on a
 fresh warehouse under the session's shared checkpoint folder, seeded from the input
 tables, and return what they wrote.
 """
@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow import schemas as S
 from parcelflow.operators import audit, merge, profile, quality
 from parcelflow.plans import analytics, loads, models
 from parcelflow.plans.marts import build_marts
-from parcelflow.session import scratch_folder
+from parcelflow.session import scratch_folder, stored
 from parcelflow.sources import csv_files, landing, tables
 from parcelflow.sources.tables import FACT, LEDGER, RAW, Warehouse, column_dictionary
 
@@ -44,10 +45,10 @@ def _enriched(spark, d):
 
 
 def _default_feed(spark, d):
-    return merge.select_feed_file(read_table(spark, d, "change_feed"))
+    return stored(merge.select_feed_file(read_table(spark, d, "change_feed")), "feed")
 
 
-def _warehouse(spark, d) -> Warehouse:
+def seeded_warehouse(spark, d) -> Warehouse:
     """A fresh warehouse whose raw table and ledger start as the input tables' files.
 
     The input files are adopted, not copied; every later write is a new version.
@@ -87,15 +88,14 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the three marts; return the written sales fact."""
-    wh = _warehouse(spark, data_dir)
+    wh = seeded_warehouse(spark, data_dir)
     build_marts(wh)
     return wh.read(FACT)
 
 
 def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the star schema from raw; one row per written mart with its size."""
-    wh = _warehouse(spark, data_dir)
-    return build_marts(wh)
+    """Rebuild the star schema from raw and settle the files that waited for it; one row per written mart with its size."""
+    return loads.rebuild_marts(seeded_warehouse(spark, data_dir), CLOCK)
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,25 +234,25 @@ def reconcile_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verification of the default monthly file's merge."""
     raw = _raw(spark, data_dir)
     feed = _default_feed(spark, data_dir)
-    merged = _merge_or_keep(lambda t, f: merge.merge_changes(t, f, CLOCK), raw, feed)
+    merged = _merge_or_keep(lambda t, f: merge.merge_changes(t, f, CLOCK).select(S.KEY, "record_status"), raw, feed)
     return merge.reconcile_after(raw, feed, merged)
 
 
 def merge_test_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the default monthly merge on a backed-up raw table and restore it."""
-    wh = _warehouse(spark, data_dir)
+    wh = seeded_warehouse(spark, data_dir)
     return loads.merge_test_cycle(wh, _default_feed(spark, data_dir), CLOCK)
 
 
 def backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw after backing up, merging the default monthly file and restoring."""
-    wh = _warehouse(spark, data_dir)
+    wh = seeded_warehouse(spark, data_dir)
     return loads.backup_restore(wh, _default_feed(spark, data_dir), CLOCK)
 
 
 def truncate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of raw, ledger and marts after emptying them."""
-    wh = _warehouse(spark, data_dir)
+    wh = seeded_warehouse(spark, data_dir)
     build_marts(wh)
     return loads.truncate_all(wh)
 
@@ -267,36 +267,45 @@ def input_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw after loading every newly landed annual file."""
-    wh = _warehouse(spark, data_dir)
+    wh = seeded_warehouse(spark, data_dir)
     loads.annual_load(wh, read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "feed_lines"), CLOCK)
     return wh.read(RAW)
 
 
 def monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw after loading the first landed monthly archive file, if its digest changed."""
-    wh = _warehouse(spark, data_dir)
+    wh = seeded_warehouse(spark, data_dir)
     loads.monthly_load(wh, read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "change_feed"), CLOCK)
     return wh.read(RAW)
 
 
 def monthly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw after applying every landed monthly archive file in run order."""
-    wh = _warehouse(spark, data_dir)
+    wh = seeded_warehouse(spark, data_dir)
     loads.monthly_backlog(wh, read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "change_feed"), CLOCK)
     return wh.read(RAW)
 
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rebuilt from nothing by replaying every landed annual and monthly file."""
-    wh = _warehouse(spark, data_dir)
-    loads.full_reload(
-        wh,
-        read_table(spark, data_dir, "landed_files"),
-        read_table(spark, data_dir, "feed_lines"),
-        read_table(spark, data_dir, "change_feed"),
-        CLOCK,
-    )
-    return wh.read(RAW)
+    """Raw rebuilt from nothing by replaying every annual and monthly file ever landed."""
+    now_landed = landing.csv_scan(read_table(spark, data_dir, "feed_lines")).withColumnRenamed("file_path", "_source_file").drop("line_no")
+    now_landed = now_landed.unionByName(read_table(spark, data_dir, "change_feed").select(*now_landed.columns))
+    before = read_table(spark, data_dir, "past_feed").select(*now_landed.columns)
+    files = before.withColumn("landing", F.lit(0)).unionByName(now_landed.withColumn("landing", F.lit(1)))
+    return loads.full_reload(seeded_warehouse(spark, data_dir), read_table(spark, data_dir, "landed_files"), files, CLOCK)
+
+
+def correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the landed monthly files corrected: each overwritten value, old and new, and each deleted sale."""
+    wh = seeded_warehouse(spark, data_dir)
+    loads.start_correction_log(wh)
+    loads.monthly_backlog(wh, read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "change_feed"), CLOCK)
+    return wh.read(tables.CORRECTIONS)
+
+
+def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that break quality rules, with the rules; the others go to a table of trusted sales."""
+    return loads.quarantine_sales(seeded_warehouse(spark, data_dir), AS_OF)
 
 
 def landing_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +331,7 @@ def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default annual file staged in raw's shape, held for merging and counting."""
     lines = read_table(spark, data_dir, "feed_lines")
-    return landing.stage_file(lines, DEFAULT_ANNUAL_FILE, CLOCK).checkpoint()
+    return stored(landing.stage_file(lines, DEFAULT_ANNUAL_FILE, CLOCK), "staged")
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,6 +423,11 @@ def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repeat_sales(_enriched(spark, data_dir))
 
 
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly constant-quality price index from repeat sales."""
+    return analytics.repeat_sales_index(_enriched(spark, data_dir))
+
+
 def price_index_by_county_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per county and quarter with the change on the previous quarter."""
     return analytics.price_index_by_county_quarter(_enriched(spark, data_dir))
@@ -483,7 +497,7 @@ def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the raw table and the ledger only where absent, over stored ones and in an empty warehouse."""
-    stored = _warehouse(spark, data_dir)
+    stored = seeded_warehouse(spark, data_dir)
     for _ in range(2):
         tables.create_tables(stored)
     empty = tables.create_tables(Warehouse(spark))

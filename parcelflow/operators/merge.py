@@ -7,15 +7,17 @@ equality, so a null key never matches anything.
 
 Scale notes: the feed side of every join is reduced to one row per key (or checked
 to be so) before it meets the target, the target side carries only the columns a
-join needs where possible, and null target keys, which can never match, bypass the
-join instead of piling into one shuffle partition.
+join needs where possible, and null target keys, which can never match, are spread
+instead of piling into one shuffle partition. Callers store the feed as Parquet first,
+so Spark knows its size and broadcasts it where it is small: then the target isn't
+shuffled at all.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
@@ -80,9 +82,12 @@ def merge_insert_only(target: DataFrame, source: DataFrame, source_file: Column
     ``record_status`` is ignored, so even a D record for a new key lands. Repeated new
     keys all land. The anti join reads only the target's key column.
     """
-    staged = stamp_lineage(source, source_file, loaded_at)
-    new = staged.join(_present_keys(target, staged), K, "left_anti")
-    return target.select(*S.RAW_COLUMNS).unionByName(new.select(*S.RAW_COLUMNS))
+    return target.select(*S.RAW_COLUMNS).unionByName(new_sales(target, stamp_lineage(source, source_file, loaded_at)))
+
+
+def new_sales(target: DataFrame, staged: DataFrame) -> DataFrame:
+    """Staged rows whose key is null or absent from the target."""
+    return staged.join(_present_keys(target, staged), K, "left_anti").select(*S.RAW_COLUMNS)
 
 
 def _acting(feed: DataFrame, status: str) -> DataFrame:
@@ -113,28 +118,26 @@ def _apply_changes(target: DataFrame, feed: DataFrame, loaded_at, do_update: boo
     wanted = [s for s, on in (("C", do_update), ("D", do_delete)) if on]
     acts = feed.filter(_status().isin(*wanted) & F.col(K).isNotNull())
     right = acts.select(
-        F.col(K),
+        F.col(K).alias("_key"),
         _status().alias("_act"),
         *[F.col(c).alias(f"_new_{c}") for c in S.NON_KEY_FIELDS],
         F.col("_source_file").alias("_new__source_file"),
     )
-    keyed = target.filter(F.col(K).isNotNull())
-    unkeyed = target.filter(F.col(K).isNull()).select(*S.RAW_COLUMNS)
-    joined = keyed.join(right, K, "left").filter(F.col("_act").isNull() | (F.col("_act") != "D"))
+    # Rows without a key never match; a stand-in value spreads them if the join shuffles.
+    spread = F.coalesce(F.col(K), F.xxhash64(*S.NON_KEY_FIELDS).cast("string"))
+    same = (F.col("_spread") == F.col("_key")) & F.col(K).isNotNull()
+    joined = target.withColumn("_spread", spread).join(right, same, "left").filter(F.col("_act").isNull() | (F.col("_act") != "D"))
     upd = F.col("_act") == "C"
-    out = joined.select(
+    return joined.select(
         F.col(K),
         *[F.when(upd, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in S.NON_KEY_FIELDS],
         F.when(upd, F.col("_new__source_file")).otherwise(F.col("_source_file")).alias("_source_file"),
         F.when(upd, _clock(loaded_at)).otherwise(F.col("_loaded_at")).alias("_loaded_at"),
     )
-    return out.unionByName(unkeyed)
 
 
 def _new_adds(target: DataFrame, feed: DataFrame, loaded_at) -> DataFrame:
-    adds = feed.filter(_status() == "A")
-    new = adds.join(_present_keys(target, adds), K, "left_anti")
-    return stamp_lineage(new, F.col("_source_file"), loaded_at).select(*S.RAW_COLUMNS)
+    return new_sales(target, stamp_lineage(feed.filter(_status() == "A"), F.col("_source_file"), loaded_at))
 
 
 def merge_delete(target: DataFrame, feed: DataFrame, loaded_at=None) -> DataFrame:
@@ -171,6 +174,21 @@ def merge_changes(target: DataFrame, feed: DataFrame, loaded_at, check: bool = T
     return kept.unionByName(_new_adds(target, feed, loaded_at))
 
 
+def corrections(target: DataFrame, feed: DataFrame) -> DataFrame:
+    """What one file does to stored sales: a row per altered field with its old and new text, and one per deleted sale."""
+    fields = [c for c in S.NON_KEY_FIELDS if c != "record_status"]
+    acts = feed.filter(_status().isin("C", "D")).select(
+        F.col(K).alias("_key"), _status().alias("action"), F.col("_source_file").alias("_by"), F.struct(*fields).alias("_new")
+    )
+    change = [F.struct(F.lit(c).alias("field"), F.col(c).alias("old_value"), F.col(f"_new.{c}").alias("new_value")) for c in fields]
+    altered = F.filter(F.array(*change), lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    none = F.lit(None).cast("string")
+    deleted = F.array(F.struct(none.alias("field"), none.alias("old_value"), none.alias("new_value")))
+    hit = target.join(acts, F.col(K) == F.col("_key"))
+    entries = F.explode(F.when(F.col("action") == "D", deleted).otherwise(altered)).alias("e")
+    return hit.select(F.col("_by").alias("_source_file"), K, "action", entries).select("_source_file", K, "action", "e.*")
+
+
 def _file_key_stats(target: DataFrame, change_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Feed rows per (file, key, status) and stored rows per key, both aggregated before joining."""
     feed_keys = (
@@ -260,23 +278,25 @@ def reconcile_before(target: DataFrame, change_feed: DataFrame) -> DataFrame:
 
 
 def reconcile_after(before: DataFrame, feed: DataFrame, merged: DataFrame) -> DataFrame:
-    """Verify one merge: no new add missing, matched changes stored as C, no matched delete left."""
-    present = _present_keys(before, feed)
-    new_adds = _acting(feed, "A").join(present, K, "left_anti")
-    adds_missing = new_adds.join(_present_keys(merged, new_adds), K, "left_anti").select(F.count(F.lit(1)))
-    changed = _acting(feed, "C").select(K).distinct().join(present, K, "left_semi")
-    deleted = _acting(feed, "D").select(K).distinct().join(present, K, "left_semi")
-    m = merged.select(K, "record_status")
-    changes_applied = m.join(changed, K, "left_semi").select(F.count_if(F.col("record_status") == "C"))
-    deletes_left = m.join(deleted, K, "left_semi").select(F.count(F.lit(1)))
-    return scalar_row(
-        adds_missing=adds_missing.scalar(),
-        changes_applied=changes_applied.scalar(),
-        deletes_left=deletes_left.scalar(),
+    """Verify one merge: no new add missing, matched changes stored as C, no matched delete left.
+
+    Both tables are read once, for their rows with a key of the file.
+    """
+    counts = [F.count_if(_status() == a).alias(f"n_{a}") for a in ACTIONS]
+    keys = feed.filter(_status().isin(*ACTIONS) & F.col(K).isNotNull()).groupBy(K).agg(*counts)
+    wanted = keys.select(K)
+    stored = before.select(K).join(wanted, K, "left_semi").groupBy(K).agg(F.count(F.lit(1)).alias("n_before"))
+    after = (
+        merged.select(K, "record_status").join(wanted, K, "left_semi")
+        .groupBy(K).agg(F.count(F.lit(1)).alias("n_after"), F.count_if(_status() == "C").alias("n_changed"))
     )
+    had = F.col("n_before").isNotNull()
 
+    def total(column: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast("bigint")
 
-def scalar_row(**values: Column) -> DataFrame:
-    """One row of named scalar subqueries; each subquery runs as its own distributed job."""
-    spark = SparkSession.getActiveSession()
-    return spark.range(1).select(*[v.cast("bigint").alias(k) for k, v in values.items()])
+    return keys.join(stored, K, "left").join(after, K, "left").agg(
+        total("n_A", ~had & F.col("n_after").isNull()).alias("adds_missing"),
+        total("n_changed", had & (F.col("n_C") > 0)).alias("changes_applied"),
+        total("n_after", had & (F.col("n_D") > 0)).alias("deletes_left"),
+    )

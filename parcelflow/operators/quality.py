@@ -128,9 +128,12 @@ def _key_rules(key_counts: DataFrame, model: str, key: str) -> DataFrame:
     )
 
 
-def quality_report(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def quality_report(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF, marts: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """All 29 declared assertions as rows of (model, column_name, rule, failures).
 
+    With ``marts`` (property dimension, calendar and fact, as written) these tables are
+    checked themselves; without, the marts that the sales would give.
+
     Staging, enriched and fact rows are one-to-one projections of the same sales
     (enriched keeps staging's values, the fact keeps enriched rows and adds the
     address key), so their row-level rules are evaluated together on the enriched
@@ -142,10 +145,9 @@ def quality_report(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
     """
     from parcelflow.plans.models import dim_date, dim_property, property_key
 
-    wide = enriched.withColumn("property_key", property_key())
-    calendar = dim_date(enriched)
-    days = calendar.select(F.col("date_day").alias("date_of_transfer"), F.lit(True).alias("_in_calendar"))
-    checked = wide.join(F.broadcast(days), "date_of_transfer", "left")
+    properties, calendar, fact = marts or (dim_property(enriched), dim_date(enriched), enriched.withColumn("property_key", property_key()))
+    days = calendar.select(F.col("date_day").alias("date_of_transfer"), F.lit(True).alias("_in_calendar")).distinct()
+    dated_fact = fact.join(F.broadcast(days), "date_of_transfer", "left")
     row_rules = [("stg", c, "not_null", F.count_if(F.col(c).isNull())) for c in ("transaction_id", "price", "date_of_transfer")]
     row_rules += [
         ("int", c, "not_null", F.count_if(F.col(c).isNull()))
@@ -155,16 +157,17 @@ def quality_report(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
         ("int", "price", "positive_price", F.count_if(F.col("price") <= 0)),
         ("int", "date_of_transfer", "no_future_date", F.count_if(F.col("date_of_transfer") > F.lit(as_of))),
     ]
-    row_rules += [("fact", c, "not_null", F.count_if(F.col(c).isNull())) for c in ("transaction_id", "property_key", "date_of_transfer", "price")]
-    row_rules.append(
+    fact_rules = [("fact", c, "not_null", F.count_if(F.col(c).isNull())) for c in ("transaction_id", "property_key", "date_of_transfer", "price")]
+    fact_rules.append(
         ("fact", "date_of_transfer", "relationships", F.count_if(F.col("date_of_transfer").isNotNull() & F.col("_in_calendar").isNull()))
     )
-    parts = [_one_pass(checked, row_rules)]
+    parts = [_one_pass(enriched, row_rules), _one_pass(dated_fact, fact_rules)] if marts else [_one_pass(dated_fact, row_rules + fact_rules)]
 
     repeated = check_unique(enriched).select(F.count(F.lit(1))).scalar()
     offending = check_accepted_values(enriched)
     accepted = offending.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    unique_rows = [(m, "transaction_id", "unique", repeated) for m in ("stg", "int", "fact")]
+    repeated_facts = check_unique(fact).select(F.count(F.lit(1))).scalar() if marts else repeated
+    unique_rows = [(m, "transaction_id", "unique", n) for m, n in (("stg", repeated), ("int", repeated), ("fact", repeated_facts))]
     spark = enriched.sparkSession
     parts.append(
         spark.range(1).select(
@@ -180,11 +183,11 @@ def quality_report(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
         )
     )
 
-    dp_keys = dim_property(enriched).groupBy("property_key").agg(F.count(F.lit(1)).alias("n"))
+    dp_keys = properties.groupBy("property_key").agg(F.count(F.lit(1)).alias("n"))
     parts.append(_key_rules(dp_keys, "dim_property", "property_key"))
     day_keys = calendar.groupBy("date_day").agg(F.count(F.lit(1)).alias("n"))
     parts.append(_key_rules(day_keys, "dim_date", "date_day"))
-    fact_keys = wide.filter(F.col("property_key").isNotNull()).groupBy("property_key").agg(F.count(F.lit(1)).alias("n"))
+    fact_keys = fact.filter(F.col("property_key").isNotNull()).groupBy("property_key").agg(F.count(F.lit(1)).alias("n"))
     missing = fact_keys.join(dp_keys.select("property_key"), "property_key", "left_anti")
     parts.append(
         missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures")).select(
@@ -197,6 +200,20 @@ def quality_report(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
     return out
 
 
+def judge_sales(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each sale with ``failed_rules``, the sorted names of the row rules that it breaks."""
+    repeated = check_unique(enriched).select("transaction_id", F.lit(True).alias("_repeated"))
+    rules = {f"not_null:{c}": F.col(c).isNull() for c in ("transaction_id", "price", "date_of_transfer")}
+    rules |= {f"accepted_values:{c}": ~F.col(c).isin(*values) for c, values in ACCEPTED_VALUES.items()}
+    rules |= {
+        "unique:transaction_id": F.col("_repeated"),
+        "positive_price": F.col("price") <= 0,
+        "no_future_date": F.col("date_of_transfer") > F.lit(as_of),
+    }
+    broken = F.array_compact(F.array(*[F.when(rules[name], F.lit(name)) for name in sorted(rules)]))
+    return enriched.join(repeated, "transaction_id", "left").select(*enriched.columns, broken.alias("failed_rules"))
+
+
 def orphans(sales: DataFrame, properties: DataFrame) -> DataFrame:
     """Sales whose address (null-safe on postcode, paon, saon) has no dimension row."""
     marked = null_safe_left_join(sales, properties.select(*S.ADDRESS, F.lit(True).alias("_found")), S.ADDRESS)

@@ -1,7 +1,7 @@
 """Load runs: annual and monthly loads, backlogs, full reloads and merge rehearsals.
 
 A run works on a ``Warehouse``: it gates landed files against the ledger, stages each
-file once (checkpointed, so the file is never re-read and a lost executor costs no
+file once (as Parquet, so the file is never re-read and a lost executor costs no
 re-parse), merges it into the raw table, rebuilds the marts and records every step in
 the ledger. A write that fails leaves the raw table on its previous version, so a
 failed file changes nothing and is offered again by the next run.
@@ -16,30 +16,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
+from parcelflow.functions.clock import clock_literal
 from parcelflow.operators import audit, merge, quality
 from parcelflow.plans import models
 from parcelflow.plans.marts import build_marts
+from parcelflow.session import stored
 from parcelflow.sources import landing
-from parcelflow.sources.tables import DIM_DATE, DIM_PROPERTY, FACT, LEDGER, QUALITY, RAW, Warehouse, table_sizes
+from parcelflow.sources.files import list_landed_files, read_lines
+from parcelflow.sources.tables import CORRECTIONS, DIM_DATE, DIM_PROPERTY, FACT, LEDGER, QUALITY, QUARANTINE, RAW, TRUSTED, Warehouse, table_sizes
 
-# The default run clock.
-DEFAULT_CLOCK = dt.datetime(2026, 9, 1, 6, 0, 0)
 
 
 @dataclass
 class RunReport:
-    """What a run did, per file: (path, audit_id, final status, staged rows, error)."""
+    """What a run did, per file: (path, audit_id, final status, staged rows, error), and rows inserted by path."""
 
     files: list[tuple] = field(default_factory=list)
+    inserted: dict[str, int] = field(default_factory=dict)
 
 
-def register_file(wh: Warehouse, manifest: DataFrame, landed: DataFrame, checksums: DataFrame, path: str, now) -> int:
+def run_clock(now: dt.datetime | None = None) -> dt.datetime:
+    """The given run time, or the present one in UTC."""
+    return now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
+def register_file(wh: Warehouse, manifest: DataFrame, landed: DataFrame, checksums: DataFrame, path: str, now, label: str | None = None) -> int:
     """Append a LANDED ledger row for one file, with the next id, and return that id."""
     ledger = wh.read(LEDGER)
     audit_id = (ledger.agg(F.max("audit_id")).first()[0] or 0) + 1
     ids = wh.spark.createDataFrame([(path, audit_id)], "path string, audit_id bigint")
     rows = audit.landed_rows(ids, manifest, landed, checksums, now)
-    wh.write(LEDGER, ledger.unionByName(rows))
+    wh.write(LEDGER, ledger.unionByName(rows), label)
     return audit_id
 
 
@@ -54,13 +61,14 @@ class QualityFailure(Exception):
 
 
 def check_quality(wh: Warehouse, as_of: dt.date, fail_on_violations: bool = False) -> DataFrame:
-    """Run the declared assertions over the freshly built models and store the report.
+    """Run the declared assertions over raw and the marts as written, and store the report.
 
     The report is always written (``control.quality_report``); failing the run on a
     violation is opt-in.
     """
     enriched = models.enrich_transactions(models.clean_transactions(wh.read(RAW)))
-    report = wh.write(QUALITY, quality.quality_report(enriched, as_of))
+    marts = (wh.read(DIM_PROPERTY), wh.read(DIM_DATE), wh.read(FACT))
+    report = wh.write(QUALITY, quality.quality_report(enriched, as_of, marts))
     if fail_on_violations:
         bad = report.filter("failures > 0").collect()
         if bad:
@@ -68,6 +76,25 @@ def check_quality(wh: Warehouse, as_of: dt.date, fail_on_violations: bool = Fals
     return report
 
 
+def rebuild_marts(wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:
+    """Rebuild the marts for all files that wait as STAGED: they become LOADED, or FAILED with the error."""
+    now = run_clock(now)
+
+    def settle(status: str, message: str | None) -> None:
+        ledger = wh.read(LEDGER)
+        waiting = ledger.filter(F.col("status") == S.STAGED).select("audit_id").distinct()
+        outcome = [F.lit(status).alias("status"), clock_literal(now).alias("event_ts"), F.lit(None).cast("bigint").alias("row_count"), F.lit(message).cast("string").alias("error_message")]
+        wh.write(LEDGER, audit.apply_updates(ledger, waiting.select("audit_id", *outcome)))
+
+    try:
+        sizes = build_marts(wh)
+    except Exception as e:
+        settle(S.FAILED, f"mart build failed: {e}")
+        raise
+    settle(S.LOADED, None)
+    return sizes
+
+
 def _finish(
     wh: Warehouse,
     staged: list[tuple[int, int]],
@@ -91,20 +118,24 @@ def _finish(
             report.files.append((ledger_ids_paths[i], i, S.FAILED, n, str(e)))
 
 
-def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_CLOCK, fail_on_violations: bool = False) -> RunReport:
+def annual_load(
+    wh: Warehouse, landed: DataFrame, lines: DataFrame, now: dt.datetime | None = None, fail_on_violations: bool = False, checksums: DataFrame | None = None
+) -> RunReport:
     """Load every newly landed annual file (by path), insert-only, then rebuild the marts.
 
     Files are taken in ascending path. A file with a malformed record ends FAILED and
-    leaves raw unchanged; a loaded path is never offered again; a failed one is.
+    leaves raw unchanged; a loaded path is never offered again; a failed one is. New
+    sales are appended: what raw holds is neither rewritten nor read, but for its ids.
     """
-    report = RunReport()
+    report, now = RunReport(), run_clock(now)
     manifest = landing.landing_manifest(landed)
     candidates = [r["path"] for r in audit.new_annual_files(manifest, wh.read(LEDGER)).orderBy("path").collect()]
     staged_ok: list[tuple[int, int]] = []
     paths: dict[int, str] = {}
+    if candidates and checksums is None:
+        checksums = stored(landing.file_checksums(lines.filter(F.col("file_path").isin(candidates))), "checksums")
     for path in candidates:
         file_lines = lines.filter(F.col("file_path") == path)
-        checksums = landing.file_checksums(file_lines)
         audit_id = register_file(wh, manifest, landed, checksums, path, now)
         paths[audit_id] = path
         try:
@@ -112,10 +143,9 @@ def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_
             if check is None or not check["loadable"]:
                 bad = 0 if check is None else check["malformed_count"]
                 raise ValueError(f"{path}: {bad} malformed record(s); file rejected")
-            staged = landing.stage_file(file_lines, path, now).checkpoint()
-            n = staged.count()
-            merged = merge.merge_insert_only(wh.read(RAW), staged.select(*S.SOURCE_FIELDS), path, now)
-            wh.write(RAW, merged)
+            staged = stored(landing.stage_checked(file_lines, path, now), "staged")
+            n = check["record_count"]
+            report.inserted[path] = wh.append(RAW, merge.new_sales(wh.read(RAW), staged))
             record_outcomes(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
             staged_ok.append((audit_id, n))
         except Exception as e:
@@ -125,11 +155,35 @@ def annual_load(wh: Warehouse, landed: DataFrame, lines: DataFrame, now=DEFAULT_
     return report
 
 
+def load_annual_folder(wh: Warehouse, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load the annual files of a landing folder, and tell what became of each.
+
+    Columns: path, sha256 of its bytes, status (SKIPPED if loaded before, FAILED or
+    LOADED), staged_rows and inserted_rows (null unless LOADED).
+    """
+    landed = list_landed_files(wh.spark, folder).withColumn("file_type", F.when(F.col("path").startswith("annual/"), "ANNUAL"))
+    annual = landing.landing_manifest(landed).filter(F.col("kind") == "annual").select("path")
+    lines = read_lines(wh.spark, folder, "annual/*/pp-*.csv")
+    checksums = stored(landing.file_checksums(lines), "checksums")
+    report = annual_load(wh, landed, lines, now, checksums=checksums)
+    rows = [(path, status, n, report.inserted.get(path) if status == S.LOADED else None) for path, _, status, n, _ in report.files]
+    outcomes = wh.spark.createDataFrame(rows, "path string, status string, staged_rows bigint, inserted_rows bigint")
+    return annual.join(checksums.withColumnRenamed("file_path", "path"), "path", "left").join(outcomes, "path", "left").select(
+        "path",
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("sha256"),  # a file without lines
+        F.coalesce("status", F.lit("SKIPPED")).alias("status"),
+        "staged_rows",
+        "inserted_rows",
+    )
+
+
 def _merge_monthly_file(wh: Warehouse, feed_rows: DataFrame, path: str, audit_id: int, now) -> int:
-    staged = feed_rows.select(*S.SOURCE_FIELDS, "_source_file").checkpoint()
+    staged = stored(feed_rows.select(*S.SOURCE_FIELDS, "_source_file"), "staged")
     n = staged.count()
-    merged = merge.merge_changes(wh.read(RAW), staged, now)
-    wh.write(RAW, merged)
+    before = wh.read(RAW)
+    wh.write(RAW, merge.merge_changes(before, staged, now))
+    if wh.has(CORRECTIONS):
+        wh.append(CORRECTIONS, merge.corrections(before, staged))
     record_outcomes(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
     return n
 
@@ -145,7 +199,7 @@ def monthly_backlog(
     wh: Warehouse,
     landed: DataFrame,
     change_feed: DataFrame,
-    now=DEFAULT_CLOCK,
+    now: dt.datetime | None = None,
     only: list[str] | None = None,
     fail_on_violations: bool = False,
 ) -> RunReport:
@@ -153,9 +207,10 @@ def monthly_backlog(
 
     Files whose digest equals their predecessor's are skipped; a file whose merge
     fails is marked FAILED, leaves raw as it was, and the next file proceeds. The
-    marts are rebuilt once after the last merge.
+    marts are rebuilt once after the last merge. A warehouse with a correction log
+    also gets each overwritten value and deleted sale.
     """
-    report = RunReport()
+    report, now = RunReport(), run_clock(now)
     manifest = landing.landing_manifest(landed)
     staged_ok: list[tuple[int, int]] = []
     paths: dict[int, str] = {}
@@ -182,7 +237,7 @@ def monthly_load(
     wh: Warehouse,
     landed: DataFrame,
     change_feed: DataFrame,
-    now=DEFAULT_CLOCK,
+    now: dt.datetime | None = None,
     path: str | None = None,
     fail_on_violations: bool = False,
 ) -> RunReport:
@@ -194,32 +249,83 @@ def monthly_load(
     return monthly_backlog(wh, landed, change_feed, now, only=[chosen], fail_on_violations=fail_on_violations)
 
 
-def full_reload(wh: Warehouse, landed: DataFrame, lines: DataFrame, change_feed: DataFrame, now=DEFAULT_CLOCK) -> RunReport:
-    """Empty raw, the ledger and the marts, then replay every landed file in order.
+def start_correction_log(wh: Warehouse) -> None:
+    """Create the empty log; later monthly loads add to it."""
+    if not wh.has(CORRECTIONS):
+        columns = "_source_file string, transaction_id string, action string, field string, old_value string, new_value string"
+        wh.write(CORRECTIONS, wh.spark.createDataFrame([], columns))
+
+
+def quarantine_sales(wh: Warehouse, as_of: dt.date) -> DataFrame:
+    """Write the sales that keep all rules and, apart, those that break any; return the latter with their reasons."""
+    enriched = models.enrich_transactions(models.clean_transactions(wh.read(RAW)))
+    judged = stored(quality.judge_sales(enriched, as_of), "judged")
+    wh.write(TRUSTED, judged.filter(F.size("failed_rules") == 0).drop("failed_rules"))
+    return wh.write(QUARANTINE, judged.filter(F.size("failed_rules") > 0).select("transaction_id", "_source_file", "failed_rules"))
+
+
+class MissingFiles(Exception):
+    """Files named in the ledger or the listing whose rows are not at hand."""
 
-    Annual files go first (by path), then the monthly archive in run order, exactly as
-    fresh annual and monthly runs would take them.
+
+def full_reload(wh: Warehouse, landed: DataFrame, files: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Raw and the marts rebuilt from nothing out of every annual and monthly file ever landed.
+
+    ``files`` holds the rows of all loadable files with their ``_source_file`` and
+    ``landing``, which numbers the contents of a path that landed again. Annual files go
+    first: of several records with one id, those of the first file stay, so one pass
+    merges them all. The monthly archive follows in order of its dates; a file that
+    repeats the one before it is skipped, and one that fails leaves raw as it was. The
+    ledger is written anew, with a row for each file.
+
+    Before anything is replaced, the ledger's loaded files are compared with those at
+    hand, and ``MissingFiles`` names what is missing.
     """
-    for name in (RAW, LEDGER):
-        wh.truncate(name)
-    for name in (DIM_PROPERTY, DIM_DATE, FACT):
-        if wh.has(name):
-            wh.truncate(name)
-    first = annual_load(wh, landed, lines, now)
-    second = monthly_backlog(wh, landed, change_feed, now)
-    return RunReport(first.files + second.files)
+    now = run_clock(now)
+    at_hand = stored(files.groupBy("_source_file").agg(F.count(F.lit(1)).alias("rows")), "files")
+    loaded = wh.read(LEDGER).filter(F.col("status").isin(S.STAGED, S.LOADED)).select(F.replace("s3_path", F.lit(S.LANDING_PREFIX), F.lit("")).alias("_source_file")).distinct()
+    missing = [r[0] for r in loaded.join(at_hand, "_source_file", "left_anti").orderBy("_source_file").collect()]
+    if missing:
+        raise MissingFiles(f"no rows of {len(missing)} loaded file(s): {', '.join(missing)}")
+
+    annual = files.filter(F.col("_source_file").startswith("annual/"))
+    place = F.struct("_source_file", "landing")
+    first = annual.filter(F.col(S.KEY).isNotNull()).groupBy(F.col(S.KEY).alias("_key")).agg(F.min(place).alias("_first"))
+    later = (F.col(S.KEY) == F.col("_key")) & (place > F.col("_first"))
+    wh.write(RAW, merge.stamp_lineage(annual.join(first, later, "left_anti"), F.col("_source_file"), now))
+
+    listed = at_hand.select(F.col("_source_file").alias("path"), "rows").join(landed.select("path", "landed_ts"), "path", "left")
+    listed = listed.withColumn("file_type", F.when(F.col("path").startswith("annual/"), "ANNUAL").otherwise("MONTHLY"))
+    manifest = landing.landing_manifest(listed)
+    rows = {r["path"]: r["rows"] for r in listed.collect()}
+    gate = audit.changed_monthly_files(manifest, wh.read(LEDGER).limit(0)).filter("load").orderBy("run_order")
+    outcomes = [(path, S.LOADED, None) for path in sorted(rows) if path.startswith("annual/")]
+    for path in [r["path"] for r in gate.collect()]:
+        feed = stored(files.filter(F.col("_source_file") == path), "staged")
+        try:
+            wh.write(RAW, merge.merge_changes(wh.read(RAW), feed, now))
+            outcomes.append((path, S.LOADED, None))
+        except merge.MergeConflict as e:
+            outcomes.append((path, S.FAILED, str(e)))
+    build_marts(wh)
+
+    ids = wh.spark.createDataFrame([(path, i) for i, (path, _, _) in enumerate(outcomes, 1)], "path string, audit_id bigint")
+    no_checksums = wh.spark.createDataFrame([], "file_path string, sha256 string")
+    steps = [audit.step_outcome(i, status, now, rows[path] if status == S.LOADED else None, message) for i, (path, status, message) in enumerate(outcomes, 1)]
+    wh.write(LEDGER, audit.apply_updates(audit.landed_rows(ids, manifest, listed, no_checksums, now), audit.updates_frame(wh.spark, steps)))
+    return wh.read(RAW)
 
 
 BACKUP = "raw.price_paid_backup"
 
 
-def merge_test_cycle(wh: Warehouse, feed: DataFrame, now=DEFAULT_CLOCK) -> DataFrame:
+def merge_test_cycle(wh: Warehouse, feed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Back up raw, predict the merge, merge, verify, then restore raw from the backup.
 
     Returns one row: target rows before and after, rows inserted, updated and
     deleted, and the three verification counts.
     """
-    spark = wh.spark
+    spark, now = wh.spark, run_clock(now)
     wh.snapshot(RAW, BACKUP)
     before = wh.read(BACKUP)
     counts = merge.merge_counts(before, feed).first()
@@ -248,11 +354,11 @@ def merge_test_cycle(wh: Warehouse, feed: DataFrame, now=DEFAULT_CLOCK) -> DataF
     )
 
 
-def backup_restore(wh: Warehouse, feed: DataFrame, now=DEFAULT_CLOCK) -> DataFrame:
+def backup_restore(wh: Warehouse, feed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Copy raw to a backup, merge one file into raw, then restore raw from the backup."""
     wh.snapshot(RAW, BACKUP)
     try:
-        wh.write(RAW, merge.merge_changes(wh.read(RAW), feed, now))
+        wh.write(RAW, merge.merge_changes(wh.read(RAW), feed, run_clock(now)))
     except merge.MergeConflict:
         pass
     return wh.restore(RAW, BACKUP)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for. Static broadcast joins are left to AQE, which
 # broadcasts a side only after measuring its real size at runtime.
@@ -58,6 +58,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back.
+
+    This cuts its lineage as a checkpoint does, and lets Spark see its true size, so a
+    small side of a join is broadcast instead of shuffling the large one.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _shipped: set[str] = set()
 
 

@@ -28,6 +28,22 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Lines of the files under ``root`` that match the path pattern: ``file_path``, ``line_no``, ``record``, ``file_size``.
+
+    ``line_no`` puts a file's lines in order; it is a pair (place of the block read, row),
+    as no line's number is known where several tasks read one file.
+    """
+    lines = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{pattern}")
+    meta = F.col("_metadata")
+    return lines.select(
+        _relative(meta["file_path"], root).alias("file_path"),
+        F.struct(meta["file_block_start"].alias("block"), F.monotonically_increasing_id().alias("row")).alias("line_no"),
+        F.col("value").alias("record"),
+        meta["file_size"].alias("file_size"),
+    )
+
+
 def file_digests(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """SHA-256 of the bytes of every file under ``root`` matching ``glob``."""
     files = (

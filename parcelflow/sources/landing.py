@@ -18,7 +18,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from parcelflow import schemas as S
 from parcelflow.functions.clock import clock_literal
@@ -108,26 +107,38 @@ def csv_scan_header(lines: DataFrame) -> DataFrame:
 
 def stage_file(lines: DataFrame, file_path: str, loaded_at) -> DataFrame:
     """One file's records in the raw table's shape, stamped with the path and load time."""
-    rows = csv_scan(lines.filter(F.col("file_path") == file_path))
-    return rows.select(
+    return stage_checked(loadable_lines(lines.filter(F.col("file_path") == file_path)), file_path, loaded_at)
+
+
+def stage_checked(lines: DataFrame, file_path: str, loaded_at) -> DataFrame:
+    """As ``stage_file``, for the lines of one file that is known to be loadable."""
+    return lines.select(*split_fields(F.col("record"))).select(
         *S.SOURCE_FIELDS,
         F.lit(file_path).alias("_source_file"),
         clock_literal(loaded_at).alias("_loaded_at"),
     )
 
 
-_DIGEST_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("sha256", T.StringType())])
+_DIGEST_SCHEMA = "file_path string, sha256 string, unended string"
 
 
 def _stream_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """SHA-256 per file over records arriving sorted by (file, line), one batch at a time."""
+    """SHA-256 per file over records arriving sorted by (file, line), one batch at a time.
+
+    ``unended`` is the digest without the last line feed.
+    """
     hashers: dict[str, hashlib._Hash] = {}
     for batch in batches:
         for path, group in batch.groupby("file_path", sort=False):
-            h = hashers.setdefault(path, hashlib.sha256())
-            h.update(("\n".join(group["record"].tolist()) + "\n").encode("utf-8"))
+            text = "\n".join(group["record"].tolist())
+            if path in hashers:
+                text = "\n" + text
+            hashers.setdefault(path, hashlib.sha256()).update(text.encode("utf-8"))
     if hashers:
-        yield pd.DataFrame({"file_path": list(hashers), "sha256": [h.hexdigest() for h in hashers.values()]})
+        unended = [h.hexdigest() for h in hashers.values()]
+        for h in hashers.values():
+            h.update(b"\n")
+        yield pd.DataFrame({"file_path": list(hashers), "sha256": [h.hexdigest() for h in hashers.values()], "unended": unended})
 
 
 def file_checksums(lines: DataFrame) -> DataFrame:
@@ -137,16 +148,25 @@ def file_checksums(lines: DataFrame) -> DataFrame:
     feed. Length and count are ordinary distributed aggregates. The digest is
     sequential by nature, so each file's lines are brought to one task, sorted there
     (an external sort that spills) and hashed as a stream of Arrow batches; no file
-    is ever held whole in memory, and different files hash in parallel.
+    is ever held whole in memory, and different files hash in parallel. Lines read
+    from disk carry their ``file_size``, which tells whether the last one ends in a feed.
     """
+    size = F.max("file_size") if "file_size" in lines.columns else F.lit(None).cast("bigint")
     sizes = lines.groupBy("file_path").agg(
         F.sum(F.octet_length("record") + 1).cast("bigint").alias("byte_length"),
         F.count(F.lit(1)).alias("record_count"),
+        size.alias("file_size"),
     )
     ship_library(lines.sparkSession)
     ordered = lines.select("file_path", "line_no", "record").repartition("file_path").sortWithinPartitions("file_path", "line_no")
     digests = ordered.select("file_path", "record").mapInPandas(_stream_digests, _DIGEST_SCHEMA)
-    return sizes.join(digests, "file_path").select("file_path", "sha256", "byte_length", "record_count")
+    unended = F.coalesce(F.col("file_size") < F.col("byte_length"), F.lit(False))
+    return sizes.join(digests, "file_path").select(
+        "file_path",
+        F.when(unended, F.col("unended")).otherwise(F.col("sha256")).alias("sha256"),
+        (F.col("byte_length") - unended.cast("bigint")).alias("byte_length"),
+        "record_count",
+    )
 
 
 def landing_manifest(landed: DataFrame) -> DataFrame:

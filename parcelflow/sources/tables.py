@@ -3,9 +3,11 @@
 Parquet tables cannot be updated in place, so every write goes to a new folder and
 the table is then pointed at it (``ALTER TABLE ... SET LOCATION``). A failed write
 leaves the table on its previous folder, which is what makes a failed merge leave
-the raw table unchanged; old folders are kept, so earlier reads stay valid. Beside them
-a small ``versions`` table names the current folder, so a later process that knows only
-the root finds every table.
+the raw table unchanged; old folders are kept, so earlier reads stay valid. Appended
+rows get a folder of their own beside the ones in use, which stay untouched. A small
+``versions`` table names the current folders, so a later process that knows only the
+root finds every table, and the label of each write, so a repeated step can tell that
+it was done.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from parcelflow.session import scratch_folder
 RAW = "raw.price_paid"
 LEDGER = "control.file_ingest_audit"
 QUALITY = "control.quality_report"
+CORRECTIONS = "control.correction_log"
+QUARANTINE = "control.quarantined_sales"
+TRUSTED = "mart.trusted_sales"
 STAGING_VIEW = "staging.stg_land_registry_price_paid"
 ENRICHED_VIEW = "intermediate.int_property_transactions"
 DIM_PROPERTY = "mart.dim_property"
@@ -37,13 +42,13 @@ class Warehouse:
     """The pipeline's tables, kept as versioned Parquet folders under one root.
 
     Table names are registered in the session catalog so they can be queried with
-    SQL; ``location`` always gives the folder of the current version.
+    SQL; ``folders`` gives the folders of the current version.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._locations: dict[str, str] = {}
+        self._folders: dict[str, list[str]] = {}
         for db in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
@@ -53,45 +58,58 @@ class Warehouse:
     def _versions(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}/versions"
 
-    def record_location(self, name: str, folder: str) -> None:
-        """Make a folder the table's current version, here and for later processes."""
-        row = self.spark.createDataFrame([(time.time_ns(), folder)], "seq bigint, folder string")
-        row.coalesce(1).write.mode("append").parquet(self._versions(name))
-        self._locations[name] = folder
+    def _record(self, name: str, folders: list[str], label: str | None = None) -> None:
+        """Make these folders the table's current version, here and for later processes."""
+        version = [F.lit(time.time_ns()).alias("seq"), F.array(*map(F.lit, folders)).alias("folders"), F.lit(label).cast("string").alias("label")]
+        self.spark.range(0, 1, 1, 1).select(*version).write.mode("append").parquet(self._versions(name))
+        self._folders[name] = folders
 
-    def location(self, name: str) -> str:
-        """The current folder; a table that another process wrote is found under the root."""
+    def folders(self, name: str) -> list[str]:
+        """The current folders; a table that another process wrote is found under the root."""
         if not self.has(name):
             raise KeyError(name)
-        return self._locations[name]
+        return self._folders[name]
 
     def has(self, name: str) -> bool:
-        if name not in self._locations:
+        if name not in self._folders:
             try:
-                folder = self.spark.read.parquet(self._versions(name)).agg(F.max_by("folder", "seq")).first()[0]
+                folders = self.spark.read.parquet(self._versions(name)).agg(F.max_by("folders", "seq")).first()[0]
             except AnalysisException:  # no version was ever written
                 return False
-            self._register(name, folder)
-            self._locations[name] = folder
+            self._register(name, folders)
+            self._folders[name] = list(folders)
         return True
 
+    def written(self, name: str, label: str) -> bool:
+        """Whether a write with this label ever finished."""
+        return self.has(name) and not self.spark.read.parquet(self._versions(name)).filter(F.col("label") == label).isEmpty()
+
     def read(self, name: str) -> DataFrame:
         """The current version of a table, read by path so later writes never alter it."""
-        return self.spark.read.parquet(self.location(name))
+        return self.spark.read.parquet(*self.folders(name))
 
-    def _register(self, name: str, folder: str) -> None:
-        """Give the folder its name in the session catalog; only the entry is replaced, never files."""
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+    def _is_table(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "VIEW"
+
+    def _register(self, name: str, folders: list[str]) -> None:
+        """Name the folders in the session catalog: one as a table, several as a view over all.
 
-    def _point(self, name: str, folder: str) -> None:
-        if name in self._locations and self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        Only catalog entries are replaced, never files.
+        """
+        if len(folders) == 1 and self._is_table(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folders[0]}'")
             self.spark.sql(f"REFRESH TABLE {name}")
+            return
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"DROP {'TABLE' if self._is_table(name) else 'VIEW'} {name}")
+        if len(folders) == 1:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folders[0]}'")
         else:
-            self._register(name, folder)
-        self.record_location(name, folder)
+            self.spark.sql(f"CREATE VIEW {name} AS " + " UNION ALL ".join(f"SELECT * FROM parquet.`{f}`" for f in folders))
+
+    def _point(self, name: str, folders: list[str], label: str | None = None) -> None:
+        self._register(name, folders)
+        self._record(name, folders, label)
 
     def create(self, name: str, schema: T.StructType, defaults: dict[str, str]) -> None:
         """Create an empty table with column comments and defaults."""
@@ -99,29 +117,35 @@ class Warehouse:
         described = T.StructType([T.StructField(f.name, f.dataType, True, {"comment": S.COLUMN_COMMENTS[f.name]}) for f in schema.fields])
         self.spark.createDataFrame([], described).write.parquet(folder)
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"DROP {'TABLE' if self._is_table(name) else 'VIEW'} {name}")
         columns = [
             f"`{f.name}` {f.dataType.simpleString()}{' DEFAULT ' + defaults[f.name] if f.name in defaults else ''} COMMENT '{S.COLUMN_COMMENTS[f.name]}'"
             for f in schema.fields
         ]
         self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet LOCATION '{folder}'")
-        self.record_location(name, folder)
+        self._record(name, [folder])
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, label: str | None = None) -> DataFrame:
         """Fully replace a table with ``df``; the old version stays on disk."""
         folder = self.new_folder(name)
         df.write.mode("errorifexists").parquet(folder)
-        self._point(name, folder)
+        self._point(name, [folder], label)
         return self.read(name)
 
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add rows to a table without reading or rewriting those it has; return their number."""
+        folder = self.new_folder(name)
+        df.write.mode("errorifexists").parquet(folder)
+        self._point(name, [*self.folders(name), folder])
+        return self.spark.read.schema(df.schema).parquet(folder).count()
+
     def adopt(self, name: str, path: str) -> DataFrame:
         """Make existing Parquet files the table's first version, without copying them.
 
         Versions are never modified in place, so the adopted files are only read; the
         first write creates a new folder beside them.
         """
-        self._register(name, path)
-        self.record_location(name, path)
+        self._point(name, [path])
         return self.read(name)
 
     def truncate(self, name: str) -> DataFrame:
@@ -134,7 +158,7 @@ class Warehouse:
 
     def restore(self, name: str, backup: str) -> DataFrame:
         """Point a table back at its backup's files; versions are immutable, so no copy."""
-        self._point(name, self.location(backup))
+        self._point(name, self.folders(backup))
         return self.read(name)
 
     def publish_view(self, name: str, df: DataFrame) -> None:

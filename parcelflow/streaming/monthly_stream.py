@@ -4,9 +4,12 @@ Each landed archive file becomes one micro-batch (``maxFilesPerTrigger=1``). Ins
 ``foreachBatch`` the file is gated by digest, read strictly, merged into the raw
 table with the monthly change merge and recorded in the ledger, exactly as a backlog
 run would do it. The stream's checkpoint remembers which files were read, so a
-restart continues with the next file; a replayed batch finds its file already
-STAGED or LOADED in the ledger and is not applied twice. A small progress table
-keeps each batch's digest so the next file is compared with its predecessor.
+restart, also by another process, continues with the next file.
+
+A batch that was cut short is replayed. Its writes to the ledger and to raw carry the
+batch's label, so the replay takes up the ledger row it finds and doesn't merge again.
+A small progress table keeps each batch's digest so the next file is compared with its
+predecessor.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ from parcelflow import schemas as S
 from parcelflow.operators import audit, merge
 from parcelflow.plans.loads import check_quality, record_outcomes, register_file
 from parcelflow.plans.marts import build_marts
+from parcelflow.session import stored
 from parcelflow.sources import landing
 from parcelflow.sources.csv_files import parse_records
 from parcelflow.sources.tables import LEDGER, RAW, Warehouse
 
 PROGRESS = "control.monthly_stream_progress"
-PROGRESS_SCHEMA = "batch_id bigint, path string, digest string, outcome string"
+PROGRESS_SCHEMA = "stream string, batch_id bigint, path string, digest string, outcome string"
 
 
 def _relative(path_col, root: str):
@@ -44,8 +48,9 @@ def _digest_of(path: str) -> str | None:
 class MonthlyStream:
     """Applies each arriving archive file to a warehouse; used as a ``foreachBatch`` sink."""
 
-    def __init__(self, wh: Warehouse, landing_root: str, landed: DataFrame, now: dt.datetime, rebuild_marts: bool = True):
+    def __init__(self, wh: Warehouse, landing_root: str, landed: DataFrame, now: dt.datetime, rebuild_marts: bool = True, name: str = "monthly"):
         self.wh = wh
+        self.name = name
         self.root = landing_root.rstrip("/")
         self.landed = landed
         self.manifest = landing.landing_manifest(landed)
@@ -55,25 +60,24 @@ class MonthlyStream:
             wh.write(PROGRESS, wh.spark.createDataFrame([], PROGRESS_SCHEMA))
 
     def _previous_digest(self) -> str | None:
-        done = self.wh.read(PROGRESS).orderBy(F.col("batch_id").desc()).limit(1).collect()
+        done = self._done().orderBy(F.col("batch_id").desc()).limit(1).collect()
         if done:
             return done[0]["digest"]
         seed = audit.latest_loaded_monthly_checksum(self.wh.read(LEDGER)).first()
         return seed["ledger_checksum"] if seed else None
 
-    def _already_applied(self, path: str) -> bool:
-        s3 = S.LANDING_PREFIX + path
-        hits = self.wh.read(LEDGER).filter((F.col("s3_path") == s3) & F.col("status").isin(S.STAGED, S.LOADED))
-        return not hits.isEmpty()
+    def _done(self) -> DataFrame:
+        return self.wh.read(PROGRESS).filter(F.col("stream") == self.name)
 
     def _progress(self, batch_id: int, path: str, digest: str | None, outcome: str) -> None:
-        row = self.wh.spark.createDataFrame([(batch_id, path, digest, outcome)], PROGRESS_SCHEMA)
+        row = self.wh.spark.createDataFrame([(self.name, batch_id, path, digest, outcome)], PROGRESS_SCHEMA)
         self.wh.write(PROGRESS, self.wh.read(PROGRESS).unionByName(row))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.wh.read(PROGRESS).filter(F.col("batch_id") == batch_id).isEmpty():
+        if not self._done().filter(F.col("batch_id") == batch_id).isEmpty():
             return
-        records = batch.select(_relative(F.col("file_path"), self.root).alias("file_path"), "record").checkpoint()
+        records = batch.select(_relative(F.col("file_path"), self.root).alias("file_path"), "record")
+        records = stored(records, "batch")
         paths = [r["file_path"] for r in records.select("file_path").distinct().collect()]
         for path in sorted(paths):
             self._apply_file(batch_id, path, records.filter(F.col("file_path") == path))
@@ -83,20 +87,22 @@ class MonthlyStream:
         if digest is not None and digest == self._previous_digest():
             self._progress(batch_id, path, digest, "SKIPPED")
             return
-        if self._already_applied(path):
-            self._progress(batch_id, path, digest, "REPLAYED")
-            return
-        no_checksums = self.wh.spark.createDataFrame([], "file_path string, sha256 string")
-        audit_id = register_file(self.wh, self.manifest, self.landed, no_checksums, path, self.now)
+        label = f"{self.name}/{batch_id}/{path}"
+        if self.wh.written(LEDGER, label):
+            audit_id = self.wh.read(LEDGER).filter(F.col("s3_path") == S.LANDING_PREFIX + path).agg(F.max("audit_id")).first()[0]
+        else:
+            no_checksums = self.wh.spark.createDataFrame([], "file_path string, sha256 string")
+            audit_id = register_file(self.wh, self.manifest, self.landed, no_checksums, path, self.now, label)
         try:
-            staged = parse_records(records).select(*S.SOURCE_FIELDS, F.col("file_path").alias("_source_file")).checkpoint()
-            n = staged.count()
-            self.wh.write(RAW, merge.merge_changes(self.wh.read(RAW), staged, self.now))
-            record_outcomes(self.wh, [audit.step_outcome(audit_id, S.STAGED, self.now, row_count=n)])
+            if not self.wh.written(RAW, label):
+                staged = stored(parse_records(records).select(*S.SOURCE_FIELDS, F.col("file_path").alias("_source_file")), "staged")
+                self.wh.write(RAW, merge.merge_changes(self.wh.read(RAW), staged, self.now), label)
+            n = records.count()
             if self.rebuild_marts:
+                record_outcomes(self.wh, [audit.step_outcome(audit_id, S.STAGED, self.now, row_count=n)])
                 build_marts(self.wh)
                 check_quality(self.wh, self.now.date())
-            record_outcomes(self.wh, [audit.step_outcome(audit_id, S.LOADED, self.now)])
+            record_outcomes(self.wh, [audit.step_outcome(audit_id, S.LOADED, self.now, row_count=n)])
             outcome = S.LOADED
         except Exception as e:
             record_outcomes(self.wh, [audit.step_outcome(audit_id, S.FAILED, self.now, message=str(e))])
@@ -118,7 +124,7 @@ def run_monthly_stream(
     the stream picks files in order of modification time. Returns the raw table.
     """
     spark = wh.spark
-    sink = MonthlyStream(wh, landing_root, landed, now, rebuild_marts)
+    sink = MonthlyStream(wh, landing_root, landed, now, rebuild_marts, name=checkpoint)
     lines = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", 1)

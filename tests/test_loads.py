@@ -16,7 +16,7 @@ T = jobs.CLOCK
 
 
 def _setup(spark, sf):
-    return jobs._warehouse(spark, sf), jobs.read_table(spark, sf, "landed_files"), jobs.read_table(spark, sf, "feed_lines")
+    return jobs.seeded_warehouse(spark, sf), jobs.read_table(spark, sf, "landed_files"), jobs.read_table(spark, sf, "feed_lines")
 
 
 def test_annual_load_isolates_bad_file_and_reruns_cleanly(spark, sf):
@@ -65,7 +65,7 @@ def test_update_keeps_message_and_restamps(spark):
 
 
 def test_rehearsal_restores_raw(spark, sf):
-    wh = jobs._warehouse(spark, sf)
+    wh = jobs.seeded_warehouse(spark, sf)
     original = wh.read(RAW)
     row = loads.merge_test_cycle(wh, jobs._default_feed(spark, sf), T).first()
     counts = jobs.merge_counts(spark, sf).join(jobs._default_feed(spark, sf).select("_source_file").distinct(), "_source_file").first()

@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelflow import jobs, schemas as S
 from parcelflow.operators import audit
 from parcelflow.sources import landing
-from parcelflow.sources.tables import LEDGER, RAW
+from parcelflow.sources.tables import LEDGER, RAW, Warehouse
+from parcelflow.streaming import monthly_stream
 from parcelflow.streaming.monthly_stream import MonthlyStream, PROGRESS
 
 
@@ -25,7 +27,7 @@ def _records(rows) -> list[str]:
 
 def test_batch_applied_once(spark, data_root):
     d = f"{data_root}/sf0.01"
-    wh = jobs._warehouse(spark, d)
+    wh = jobs.seeded_warehouse(spark, d)
     landed = jobs.read_table(spark, d, "landed_files")
     feed = jobs.read_table(spark, d, "change_feed")
     first = audit.changed_monthly_files(landing.landing_manifest(landed), wh.read(LEDGER)).orderBy("run_order").first()["path"]
@@ -39,11 +41,35 @@ def test_batch_applied_once(spark, data_root):
     after_once = wh.read(RAW)
     expected = jobs.monthly_load(spark, d)
     assert after_once.exceptAll(expected).count() == 0 and expected.exceptAll(after_once).count() == 0
-    version = wh.location(RAW)
+    version = wh.folders(RAW)
     sink(batch, 0)
     sink(batch, 1)
-    assert wh.location(RAW) == version
+    assert wh.folders(RAW) == version
     outcomes = [r["outcome"] for r in wh.read(PROGRESS).orderBy("batch_id").collect()]
-    assert outcomes[0] == "LOADED" and outcomes[1] in ("SKIPPED", "REPLAYED")
+    assert outcomes[0] == "LOADED" and outcomes[1] == "SKIPPED"
     ledger = wh.read(LEDGER).filter(F.col("s3_path") == "landing/price-paid/" + first).collect()
     assert [r["status"] for r in ledger] == ["LOADED"]
+
+
+def test_batch_cut_short_after_raw_is_not_merged_again(spark, data_root, monkeypatch):
+    d = f"{data_root}/sf0.001"
+    wh = jobs.seeded_warehouse(spark, d)
+    landed, feed = jobs.read_table(spark, d, "landed_files"), jobs.read_table(spark, d, "change_feed")
+    first = audit.changed_monthly_files(landing.landing_manifest(landed), wh.read(LEDGER)).orderBy("run_order").first()["path"]
+    # A made-up added sale without an id, which a second merge would add again.
+    rows = [r.asDict() for r in feed.filter(F.col("_source_file") == first).collect()]
+    rows.append(rows[0] | {"transaction_id": None, "record_status": "A"})
+    batch = spark.createDataFrame([(f"/landing/{first}", rec) for rec in _records(rows)], "file_path string, record string")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(monthly_stream, "record_outcomes", stop)
+        with pytest.raises(KeyboardInterrupt):
+            MonthlyStream(wh, "/landing", landed, jobs.CLOCK, rebuild_marts=False)(batch, 0)
+    merged = wh.folders(RAW)
+    later = Warehouse(spark, wh.root)
+    MonthlyStream(later, "/landing", landed, jobs.CLOCK, rebuild_marts=False)(batch, 0)
+    assert later.folders(RAW) == merged
+    assert [r["status"] for r in later.read(LEDGER).filter(F.col("s3_path").endswith(first)).collect()] == ["LOADED"]
