@@ -512,3 +512,8 @@ def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale of each address in order, with price changes."""
     return analytics.address_history(_enriched(spark, data_dir))
+
+
+def price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales since 2025 beside the prices that earlier sales suggest, to judge the estimates."""
+    return analytics.price_estimates(_enriched(spark, data_dir), dt.date(2025, 1, 1), AS_OF)
