@@ -29,6 +29,7 @@ from parcelflow.session import ship_library
 
 UNIT_CHARS = 64
 BLOCK_BYTES = 1_000_000
+_PREFIX_BITS = 20
 _SPACE_MARK = 0x2581
 _OUTSIDE = 0x110000  # stands for a literal space mark, which must not decode to a space
 
@@ -64,13 +65,19 @@ class PieceTable:
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
         self.weights = 1.0 / (self.ids + 2.0)
+        # Most substrings are no piece; the first bits of their hashes tell that without a search.
+        self.known_prefix = np.zeros(1 << _PREFIX_BITS, bool)
+        self.known_prefix[self.hashes >> U64(64 - _PREFIX_BITS)] = True
         self.outside_weight = 1.0 / n**2
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id of the piece with each hash, or -1, and its weight, or 0."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        hit = self.hashes[at] == hashes
-        return np.where(hit, self.ids[at], -1), np.where(hit, self.weights[at], 0.0)
+        ids, weights = np.full(len(hashes), -1, np.int32), np.zeros(len(hashes))
+        likely = np.flatnonzero(self.known_prefix[hashes >> U64(64 - _PREFIX_BITS)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
+        hit = self.hashes[at] == hashes[likely]
+        ids[likely[hit]], weights[likely[hit]] = self.ids[at[hit]], self.weights[at[hit]]
+        return ids, weights
 
     def decode(self, pieces: list[int]) -> str:
         return b"".join(map(self.raw.__getitem__, pieces)).decode("utf-8", "surrogatepass")
