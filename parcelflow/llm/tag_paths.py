@@ -2,10 +2,13 @@
 
 A page's text nodes are grouped by tag path, such as ``html/body/article/p``. Each path
 is rated by its text: characters per node, weighted by their punctuation, as articles
-hold long, punctuated runs and menus hold short, bare ones. Ratings are smoothed over
-neighbouring paths in page order and added up for each container; the container whose
-text outweighs its share of the page holds the article, with all its paths, so short
-headings and one-word paragraphs stay.
+hold long, punctuated runs and menus and teasers hold short, bare ones. Ratings are
+smoothed over neighbouring paths of one container; paths that reach a share of the
+page's typical rating hold the article, wherever on the page they lie.
+
+Short headings, lists and one-word paragraphs rate low. They stay where they belong to
+chosen text: in its container, in an ``article`` element that is mostly chosen text,
+between two chosen blocks, or as the heading right before one.
 
 Paths through menus, headers, footers, sidebars, notices, adverts, forms, comments,
 scripts and styles never count; tags and whole words in ``class`` and ``id`` tell them.
@@ -42,6 +45,11 @@ EXCLUDED_WORDS = frozenset(
 )
 EXCLUDED_ROLES = frozenset("banner complementary contentinfo dialog form menu navigation search".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+# What a text is made of; all other blocks are containers of texts.
+TEXT_TAGS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 header hgroup ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption details summary address".split()
+)
+CONTENT_SHARE = 0.4
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 _NAME_WORDS = re.compile(r"[a-z]+")
 
@@ -111,6 +119,19 @@ class _Blocks(HTMLParser):
         self.end_block()
 
 
+def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path without the paragraphs, lists, tables and headings at its end."""
+    end = len(path)
+    while end and path[end - 1].split(".")[0] in TEXT_TAGS:
+        end -= 1
+    return path[:end]
+
+
+def _article(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path down to its innermost article element, or nothing."""
+    return path[: max((k + 1 for k, label in enumerate(path) if label.split(".")[0] == "article"), default=0)]
+
+
 def path_ratings(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
     """Smoothed rating of each path: characters per block, raised by punctuation."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -120,20 +141,42 @@ def path_ratings(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, .
         count[path] += 1
     paths = list(count)  # in page order
     raw = [length[p] / count[p] * math.log(2 + marks[p] / count[p]) for p in paths]
-    around = lambda i: [raw[i], *raw[max(i - 1, 0) : i], *raw[i + 1 : i + 2]]
+    held = [_container(p) for p in paths]
+    around = lambda i: [raw[k] for k in range(max(i - 1, 0), min(i + 2, len(paths))) if held[k] == held[i]]
     return {p: (raw[i] + sum(around(i)) / len(around(i))) / 2 for i, p in enumerate(paths)}
 
 
-def content_container(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
-    """The deepest container that holds nearly all of the page's rating."""
-    ratings, weight = path_ratings(blocks), defaultdict(float)
+def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
+    """Paths whose rating reaches ``CONTENT_SHARE`` of the page's mean, in which long and well rated text counts most."""
+    ratings = path_ratings(blocks)
+    weight = sum(ratings[p] * len(text) for p, text in blocks)
+    mean = sum(ratings[p] ** 2 * len(text) for p, text in blocks) / weight if weight else 0
+    return {p for p, rating in ratings.items() if rating >= CONTENT_SHARE * mean}
+
+
+def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
+    """Texts of the blocks on content paths and of the short ones that belong to them, in page order."""
+    chosen = content_paths(blocks)
+    containers, articles = {p: _container(p) for p, _ in blocks}, {p: _article(p) for p, _ in blocks}
+    # Text in each article element, and how much of it is chosen.
+    whole, good = defaultdict(int), defaultdict(int)
     for path, text in blocks:
-        for depth in range(len(path)):
-            weight[path[:depth]] += ratings[path] * len(text)
-    articles = [p for p in {path[: k + 1] for path, _ in blocks for k, tag in enumerate(path) if tag.split(".")[0] in ARTICLE_TAGS} if p in weight]
-    if articles:
-        return max(articles, key=lambda p: (weight[p], -len(p)))
-    return max((p for p in weight if weight[p] >= 0.9 * weight[()]), key=len, default=())
+        whole[articles[path]] += len(text)
+        good[articles[path]] += len(text) * (path in chosen)
+    # Menus may lie right in the body, beside an article's paragraphs.
+    homes = {containers[p] for p in chosen if containers[p] and containers[p][-1].split(".")[0] not in ("html", "body")}
+    belongs = {p: p in chosen or containers[p] in homes or bool(articles[p]) and 2 * good[articles[p]] >= whole[articles[p]] for p in containers}
+    kept = [belongs[p] for p, _ in blocks]
+    sure = [i for i, (p, _) in enumerate(blocks) if p in chosen]
+    for i, k in zip(sure, sure[1:], strict=False):
+        home = containers[blocks[i][0]]
+        if home == containers[blocks[k][0]]:
+            kept[i + 1 : k] = [x or containers[p] == home for x, (p, _) in zip(kept[i + 1 : k], blocks[i + 1 : k], strict=True)]
+    for i in range(len(blocks) - 2, -1, -1):
+        path, after = blocks[i][0], blocks[i + 1][0]
+        if kept[i + 1] and path and path[-1].split(".")[0] in ("h1", "h2") and articles[path] in ((), articles[after]):
+            kept[i] = True
+    return [text for (_, text), keep in zip(blocks, kept, strict=True) if keep]
 
 
 def main_text(html: str) -> str:
@@ -141,8 +184,7 @@ def main_text(html: str) -> str:
     page = _Blocks()
     page.feed(html)
     page.close()
-    top = content_container(page.blocks)
-    return "\n\n".join(text for path, text in page.blocks if path[: len(top)] == top)
+    return "\n\n".join(content_blocks(page.blocks))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -264,6 +264,22 @@ def test_main_text(html, text):
     assert tag_paths.main_text(html) == text
 
 
+# Made-up sentences for the pages below.
+LONG = "The river rose in the night, and by morning, when the bells rang, the lower town stood under water; nobody had expected it. "
+
+
+@pytest.mark.parametrize("card", ["article", "div"])
+def test_main_text_without_teaser_cards(card):
+    cards = "".join(f'<{card} class="card"><h3>Story {i}</h3><p>Read more, now.</p></{card}>' for i in range(6))
+    page = f'<body><div class="wrap"><div class="text"><h1>Flood</h1><p>{LONG * 2}</p><p>Why?</p><p>{LONG * 3}</p></div>{cards}</div>'
+    assert tag_paths.main_text(page) == "\n\n".join(["Flood", (LONG * 2).strip(), "Why?", (LONG * 3).strip()])
+
+
+def test_main_text_of_several_articles():
+    page = f'<body><article class="one"><h2>A</h2><p>{LONG * 3}</p></article><article class="two"><h2>B</h2><p>{LONG * 2}</p><ul><li>x</ul></article>'
+    assert tag_paths.main_text(page) == "\n\n".join(["A", (LONG * 3).strip(), "B", (LONG * 2).strip(), "x"])
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, "<p>é 😀</p>")], "page_id long, url string, html string")
     assert [tuple(r) for r in tag_paths.extract_main_text(pages).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "é 😀", 3)]
