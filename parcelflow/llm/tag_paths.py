@@ -14,7 +14,8 @@ Paths through menus, headers, footers, sidebars, notices, adverts, forms, commen
 scripts and styles never count; tags and whole words in ``class`` and ``id`` tell them.
 
 Null, empty and text-free pages give an empty text. Unclosed and stray tags are taken as
-browsers take them: a new block ends an open paragraph.
+browsers take them: a new block ends an open paragraph, and the first element or text of
+the body ends an open head.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ EXCLUDED_WORDS = frozenset(
     navigation newsletter notice notices pagination popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 EXCLUDED_ROLES = frozenset("banner complementary contentinfo dialog form menu navigation search".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
+# All that a page's head can hold.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 # What a text is made of; all other blocks are containers of texts.
 TEXT_TAGS = frozenset(
@@ -69,7 +73,10 @@ class _Blocks(HTMLParser):
         if tag in EXCLUDED_TAGS or tag == "header" and not any(t in ARTICLE_TAGS for t, _, _ in self.open):
             return True
         known = dict(attributes)
-        words = _NAME_WORDS.findall(f"{known.get('class') or ''} {known.get('id') or ''}".lower())
+        words = set(_NAME_WORDS.findall(f"{known.get('class') or ''} {known.get('id') or ''}".lower()))
+        if any(t in ARTICLE_TAGS for t, _, _ in self.open):
+            # An article's own header holds its title.
+            words -= {"header", "footer"} if tag in HEADING_TAGS else {"header"}
         return not EXCLUDED_WORDS.isdisjoint(words) or (known.get("role") or "").lower() in EXCLUDED_ROLES or "hidden" in known
 
     def end_block(self) -> None:
@@ -78,7 +85,19 @@ class _Blocks(HTMLParser):
         if text and not any(out for _, _, out in self.open):
             self.blocks.append((tuple(label for tag, label, _ in self.open if tag not in INLINE), text))
 
+    def _leave_head(self) -> None:
+        """Close a head whose end tag is left out, as the first element or text of the body does."""
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] == "head":
+                self.end_block()
+                del self.open[k:]
+                return
+            if self.open[k][0] in HEAD_TAGS and self.open[k][0] != "title":
+                return
+
     def handle_starttag(self, tag, attributes):
+        if tag not in HEAD_TAGS:
+            self._leave_head()
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -112,6 +131,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._leave_head()
         self.text.append(data)
 
     def close(self):

@@ -257,6 +257,10 @@ def test_surrogates_stay_distinct_in_a_narrow_space(spark):
         ("<nav><a href=/>Home</a></nav>", ""),
         ("<html><body><header>Site</header><article><h1>T</h1><p><b>One,\n two.<br><p>A &amp; B</article><footer>F, g.</footer>", "T\n\nOne, two.\n\nA & B"),
         ('<body><div id="top-menu">x, y</div><div class="post"><h2>T</h2><p>One, two.<p>See <a href=x>this</a>.</div><div class="comments"><p>Nice, long, kind words.</div>', "T\n\nOne, two.\n\nSee this."),
+        ('<article><header class="entry-header"><h1 class="header">T</h1></header><p>One, two.</article><div class="header">Site</div>', "T\n\nOne, two."),
+        ("<html><head><title>Tab</title><meta charset=utf-8><body><p>One, two.", "One, two."),
+        ("<head><title>Tab</title><style>p{}</style><p>One, two.", "One, two."),
+        ("<head><title>Tab</title>One, two.", "One, two."),
         ('<article><script>var t="</p>";</script><p>x</p></article><div class="ad">Buy, buy, buy now.</div>', "x"),
     ],
 )
