@@ -9,7 +9,9 @@ and its last letter, which carry the gender; a mail address ends in the reserved
 
 The same value always gets the same surrogate, also where it is written with other
 separators or in other case, so references stay intact. Surrogates are checked against
-each other and against all real values, and drawn anew until they are distinct.
+each other and against all real values, and drawn anew until they are distinct. Where
+short values leave too few surrogates, a name's last letter changes too, and then
+surrogates grow longer.
 
 Without the key nobody can link a surrogate to its value. Null texts stay null, and
 texts without personal data are returned as they are.
@@ -17,6 +19,8 @@ texts without personal data are returned as they are.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +50,25 @@ _LETTERS = [
     ("аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"),
     ("αεηιουω", "βγδζθκλμνξπρστφχψ"),
 ]
-_ACCENTED = {"a": "áàâäãåæ", "e": "éèêë", "i": "íìîï", "o": "óòôöõøœ", "u": "úùûü", "n": "ñ", "c": "ç", "s": "ß"}
+
+
+def _plain_letters() -> dict[str, str]:
+    """Each small letter with a mark or stroke, and the plain letter of the groups above that it is based on."""
+    known, out = {c for group in _LETTERS for chars in group for c in chars}, {"æ": "a", "œ": "o", "ß": "s", "ς": "σ"}
+    for c in map(chr, range(0xDF, 0x2000)):
+        if c.islower() and c not in known and c not in out:
+            words = unicodedata.name(c, "").split(" WITH ")[0].split()
+            base = words[-1].lower() if words[:3] == ["LATIN", "SMALL", "LETTER"] and len(words) == 4 else unicodedata.normalize("NFD", c)[0]
+            if base in known:
+                out[c] = base
+    return out
+
+
+_PLAIN = _plain_letters()
+# Country calling codes of one and two digits; all others have three.
+_COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+# Draws after which a name's last letter is free, and after which values grow.
+_FREE_ENDING, _LONGER, _LONGER_NUMBER = 3, 5, 12
 
 
 def _may_hold(text: Column) -> Column:
@@ -59,7 +81,7 @@ def _may_hold(text: Column) -> Column:
 
 def _normal(kind: Column, value: Column) -> Column:
     """What two spellings of one value have in common."""
-    return F.when(kind.isin(*_DIGITS_ONLY), F.regexp_replace(value, "[^0-9]", "")).when(kind == "account", F.regexp_replace(value, " ", "")).otherwise(F.lower(value))
+    return F.when(kind.isin(*_DIGITS_ONLY), F.regexp_replace(value, "(?!^\\+)[^0-9]", "")).when(kind == "account", F.regexp_replace(value, " ", "")).otherwise(F.lower(value))
 
 
 def _kind(value: Column) -> Column:
@@ -72,11 +94,14 @@ def _kind(value: Column) -> Column:
     return kind.otherwise("name")
 
 
-def _draw(kind: Column, value: Column, key: str, attempt: Column) -> Column:
-    """A surrogate for a normalised value, of the same length and make-up."""
-    digest = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, attempt.cast("string")), 512)
+def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
+    """A surrogate for a normalised value, of the same make-up and, in the first attempts, the same length."""
+    digest = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, F.lit(str(attempt))), 512)
     number = lambda i, k: F.conv(F.substring(digest, F.pmod(2 * i + k, F.lit(126)) + 1, F.lit(3)), 16, 10).cast("int")
-    plain = F.translate(value, "".join(_ACCENTED.values()), "".join(k * len(v) for k, v in _ACCENTED.items()))
+    plain = F.translate(value, "".join(_PLAIN), "".join(_PLAIN.values()))
+    more = F.when(kind.isin(*_DIGITS_ONLY, "account"), max(0, attempt - _LONGER_NUMBER)).otherwise(max(0, attempt - _LONGER))
+    plain = F.when(kind == "mail", F.concat(F.repeat(F.lit("a"), more), plain)).otherwise(F.concat(plain, F.repeat(F.right(plain, F.lit(1)), more)))
+    country = F.length(F.regexp_extract(value, _COUNTRY, 0))
 
     def letter(c: Column, i: Column) -> Column:
         pick = lambda chars: F.substring(F.lit(chars), F.pmod(number(i, 0), F.lit(len(chars))) + 1, F.lit(1))
@@ -84,28 +109,37 @@ def _draw(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         for group in _LETTERS:
             for chars in group:
                 out = out.when(F.contains(F.lit(chars), F.lower(c)), pick(chars))
-        # A name's ending and the letters of an account's country stay.
-        kept = ((kind == "name") & (i == F.length(value) - 1)) | ((kind == "account") & (i < 2))
+        # Letters of other scripts: one of the 32 or 8 characters around it, if that is a letter.
+        code = F.ascii(c)
+        near = lambda n: F.lower(F.decode(F.unhex(F.lpad(F.hex(code - F.pmod(code, F.lit(n)) + F.pmod(number(i, 0), F.lit(n))), 8, "0")), "UTF-32"))
+        other = F.when(near(32).rlike(r"^\p{L}$"), near(32)).when(near(8).rlike(r"^\p{L}$"), near(8)).otherwise(pick("".join(_LETTERS[0])))
+        out = out.when(c.rlike(r"\p{L}"), other)
+        # A name's ending, the letters of an account's country and a phone number's country code stay.
+        kept = ((kind == "account") & (i < 2)) | ((kind == "phone") & (i < country))
+        if attempt < _FREE_ENDING:
+            kept = kept | ((kind == "name") & (i == F.length(value) - 1))
         return F.when(kept, c).otherwise(out.otherwise(c))
 
     letters = F.array_join(F.transform(F.split(plain, ""), letter), "")
     octets = F.array_join(F.array(*[F.pmod(number(F.lit(3 * k), 0), F.lit(254)) + 1 for k in range(4)]), ".")
     host = F.concat(F.regexp_extract(letters, r"^(.*)\.[^.]*$", 1), F.lit(".example"))
-    return F.when(kind == "network", octets).when(kind == "mail", host).otherwise(letters)
+    return F.when(kind == "network", octets).when(kind == "mail", host).when(kind == "account", F.upper(letters)).otherwise(letters)
 
 
 def _dress(kind: Column, value: Column, surrogate: Column) -> Column:
-    """The surrogate in the spelling of one occurrence: its separators, capitals and country code."""
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    """The surrogate in the spelling of one occurrence: its separators and capitals."""
     compact = kind.isin(*_DIGITS_ONLY, "account")
+    drawn = F.regexp_replace(surrogate, r"^\+", "")
+    length = lambda part: F.when(compact, F.length(F.regexp_replace(part, "[^0-9A-Za-z]", ""))).otherwise(F.length(part))
 
     def char(c: Column, i: Column) -> Column:
-        before = F.when(compact, F.length(F.regexp_replace(F.substring(value, F.lit(1), i), "[^0-9A-Za-z]", ""))).otherwise(i)
-        new = F.substring(surrogate, before + 1, F.lit(1))
+        new = F.substring(drawn, length(F.substring(value, F.lit(1), i)) + 1, F.lit(1))
         new = F.when((c != F.lower(c)) | (kind == "account"), F.upper(new)).otherwise(new)
-        return F.when(compact & (~c.rlike("[0-9A-Za-z]") | (i < F.length(country))), c).otherwise(new)
+        return F.when(compact & ~c.rlike("[0-9A-Za-z]"), c).otherwise(new)
 
-    spelled = F.array_join(F.transform(F.split(value, ""), char), "")
+    longer = F.substring(drawn, length(value) + 1, F.length(drawn))
+    longer = F.when(value == F.upper(value), F.upper(longer)).otherwise(longer)
+    spelled = F.concat(F.array_join(F.transform(F.split(value, ""), char), ""), longer)
     return F.when(kind.isin("network", "mail"), surrogate).otherwise(spelled)
 
 
@@ -114,7 +148,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     waiting, taken, attempt = values.select("kind", "normal").distinct(), None, 0
     real = values.select("kind", F.col("normal").alias("surrogate")).distinct()
     while True:
-        drawn = waiting.select("kind", "normal", _draw(F.col("kind"), F.col("normal"), key, F.lit(attempt)).alias("surrogate"))
+        drawn = waiting.select("kind", "normal", _draw(F.col("kind"), F.col("normal"), key, attempt).alias("surrogate"))
         drawn = store(drawn, "drawn")
         used = real if taken is None else real.union(taken.select("kind", "surrogate"))
         # Of those that drew the same, the first keeps it.
@@ -124,8 +158,6 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         if waiting.isEmpty():
             return taken
         attempt += 1
-        if attempt > 50:
-            raise ValueError("too many values for the surrogates of their length")
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:

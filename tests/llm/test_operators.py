@@ -250,6 +250,19 @@ def test_surrogates_stay_distinct_in_a_narrow_space(spark):
     assert len(rows) == len(drawn) == len(names) and drawn.isdisjoint(n.lower() for n in names)
 
 
+def test_surrogates_are_found_where_few_or_none_are_free(spark):
+    # Invented: two-letter names, letters of other alphabets, and numbers that differ in their country code alone.
+    names = ["an", "in", "on", "en", "un", "šu", "արամ", "ա"]
+    phones = ["+15550100", "+75550100"]
+    values = spark.createDataFrame([("name", n) for n in names] + [("phone", p) for p in phones], "kind string, normal string")
+    rows = surrogates.surrogate_table(values, "k").collect()
+    drawn = {(r.kind, r.surrogate) for r in rows}
+    assert len(rows) == len(drawn) == len(names) + len(phones)
+    assert drawn.isdisjoint([("name", n) for n in names] + [("phone", p) for p in phones])
+    assert all(r.surrogate[:2] == r.normal[:2] for r in rows if r.kind == "phone")
+    assert all(re.fullmatch("[ՠ-ֈ]+", r.surrogate) for r in rows if r.normal == "արամ")
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
