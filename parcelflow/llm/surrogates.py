@@ -1,8 +1,10 @@
 """Replacement of personal data by keyed surrogates of the same kind.
 
 Mail addresses, phone, card, social security and bank account numbers, network
-addresses, secrets and names after a title are found by pattern. Each gets a made-up
-value drawn from a keyed digest of its own: digits stay digits, letters stay vowels or
+addresses and secrets are found by pattern, names by what introduces them: a title, a
+greeting, words such as "my name is", or a common given name before a surname. Each part
+of such a name is then replaced wherever its document holds it. Each value gets a made-up
+one drawn from a keyed digest of its own: digits stay digits, letters stay vowels or
 consonants of their script and case, separators stay in place. A name keeps its title
 and its last letter, which carry the gender; a mail address ends in the reserved
 ``.example``; a phone number keeps its country code.
@@ -26,7 +28,23 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm.storage import store
 
-_TITLE = r"Mr|Mrs|Ms|Miss|Mister|Herr|Frau|Señor|Señora|Monsieur|Madame|Signor|Signora|Господин|Госпожа"
+_TITLE = (
+    "Mr|Mrs|Ms|Miss|Mister|Dr|Prof|Professor|Doctor|Sir|Lord|Lady|Rev|Herr|Herrn|Frau|Doktor|Señor|Señora|Señorita|Sr|Sra|Srta|Doña|Doctora|Profesor|Profesora"
+    "|Monsieur|Madame|Mademoiselle|Mme|Mlle|Docteur|Professeur|Signor|Signora|Dott|Господин|Госпожа|Доктор|Профессор"
+)
+_CUE = (
+    "[Mm]y name is|[Ss]igned by|[Ss]incerely|[Rr]egards|Dear|Name|[Ii]ch heiße|[Mm]ein Name ist|Liebe|Lieber|[Jj]e m['’]appelle|[Mm]on nom est|Cher|Chère"
+    "|[Mm]e llamo|[Mm]i nombre es|Querido|Querida|Estimado|Estimada|Nombre|Nom|[Мм]еня зовут|Уважаемый|Уважаемая|Дорогой|Дорогая"
+)
+_GIVEN = (
+    "James|John|Robert|Michael|William|David|Richard|Joseph|Thomas|Charles|Daniel|Matthew|Anthony|Steven|Andrew|Paul|Joshua|Kevin|Brian|George|Peter|Henry|Jack|Oliver|Harry"
+    "|Mary|Patricia|Jennifer|Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Lisa|Nancy|Margaret|Sandra|Ashley|Emily|Emma|Jane|Alice|Anna|Maria|Laura|Julia|Olivia|Sophie"
+    "|Hans|Jürgen|Klaus|Stefan|Wolfgang|Ursula|Monika|Sabine|Petra|Heike|Jean|Pierre|Michel|François|Jacques|Nicolas|Marie|Nathalie|Isabelle|Camille|Claire"
+    "|José|Juan|Carlos|Luis|Miguel|Javier|Pedro|Pablo|María|Carmen|Ana|Lucía|Elena|Ivan|Sergei|Dmitri|Olga|Natalia|Иван|Сергей|Дмитрий|Александр|Анна|Мария|Ольга|Елена"
+)
+# Capitalised words that follow a greeting or a title and are no names.
+_NO_NAME = rf"(?:{_TITLE}|Madam|All|Team|Customer|Customers|Friend|Friends|Colleague|Colleagues|Reader|Readers|Editor|The|Damen|Kollegen|Kunde|Freunde|Collègues|Client|Amigos|Cliente)(?!\p{{L}})"
+_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+"
 # Kind and pattern, in order of precedence. Lookarounds keep matches from starting inside a longer run.
 KINDS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
@@ -37,11 +55,13 @@ KINDS = {
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
     r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-    "name": rf"(?=\p{{Lu}})(?<=\b(?:{_TITLE})\.? )\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?<=(?<!\p{{L}})(?:{_TITLE})\.? |(?<!\p{{L}})(?:{_CUE})[,:]?[ \n])(?!{_NO_NAME})(?:\p{{Lu}}\. ?)*{_WORD}(?:[ -](?:\p{{Lu}}\. ?)*{_WORD}){{0,2}}"
+    rf"|(?:{_GIVEN})(?: \p{{Lu}}\.)?(?:[ -]{_WORD}){{1,2}})",
 }
 ANY_KIND = "|".join(KINDS.values())
-# Every match has a digit, an at sign, a title or one of these; looking for them first is far cheaper.
-_MARKS = (*_TITLE.split("|"), "AKIA", "ASIA", "ghp_", "sk-", "xox")
+_NO_NAMES = "|".join(v for k, v in KINDS.items() if k != "name")
+# Every match has one of these; looking for them first is far cheaper.
+_MARKS = rf"[0-9@]|AKIA|ASIA|ghp_|sk-|xox|(?<!\p{{L}})(?:{_TITLE}|{_CUE}|{_GIVEN})[.,: \n-]"
 _DIGITS_ONLY = ("card", "social", "phone")
 
 # Letters by script, vowels and consonants. A letter is replaced by one of its own group.
@@ -73,10 +93,20 @@ _FREE_ENDING, _LONGER, _LONGER_NUMBER = 3, 5, 12
 
 def _may_hold(text: Column) -> Column:
     """Whether a text can have a match at all."""
-    out = text.rlike("[0-9@]")
-    for mark in _MARKS:
-        out = out | text.contains(mark)
-    return F.coalesce(out, F.lit(False))
+    return F.coalesce(text.rlike(_MARKS), F.lit(False))
+
+
+def _name_parts(values: Column) -> Column:
+    """The single words of all names among the values found in a text."""
+    names = F.filter(values, lambda v: _kind(v) == "name")
+    return F.array_distinct(F.flatten(F.transform(names, lambda v: F.regexp_extract_all(v, F.lit(_WORD), F.lit(0)))))
+
+
+def _with_parts(parts: Column) -> Column:
+    """Pattern of all personal data in a text whose names have these parts, each also in capitals."""
+    part = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(F.concat(parts, F.transform(parts, F.upper))), "|"), F.lit(r")(?!\p{L})"))
+    names = F.concat(F.lit(_NO_NAMES + r"|(?<!\p{L})"), part, F.lit("(?:[ -]"), part, F.lit(")*"))
+    return F.when(F.size(parts) == 0, F.lit(_NO_NAMES)).otherwise(names)
 
 
 def _normal(kind: Column, value: Column) -> Column:
@@ -94,11 +124,15 @@ def _kind(value: Column) -> Column:
     return kind.otherwise("name")
 
 
+def _plain(value: Column) -> Column:
+    return F.translate(value, "".join(_PLAIN), "".join(_PLAIN.values()))
+
+
 def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     """A surrogate for a normalised value, of the same make-up and, in the first attempts, the same length."""
     digest = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, F.lit(str(attempt))), 512)
     number = lambda i, k: F.conv(F.substring(digest, F.pmod(2 * i + k, F.lit(126)) + 1, F.lit(3)), 16, 10).cast("int")
-    plain = F.translate(value, "".join(_PLAIN), "".join(_PLAIN.values()))
+    plain = _plain(value)
     more = F.when(kind.isin(*_DIGITS_ONLY, "account"), max(0, attempt - _LONGER_NUMBER)).otherwise(max(0, attempt - _LONGER))
     plain = F.when(kind == "mail", F.concat(F.repeat(F.lit("a"), more), plain)).otherwise(F.concat(plain, F.repeat(F.right(plain, F.lit(1)), more)))
     country = F.length(F.regexp_extract(value, _COUNTRY, 0))
@@ -146,7 +180,8 @@ def _dress(kind: Column, value: Column, surrogate: Column) -> Column:
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     """kind, normal and surrogate of each distinct value (kind, normal); surrogates are distinct and never real values."""
     waiting, taken, attempt = values.select("kind", "normal").distinct(), None, 0
-    real = values.select("kind", F.col("normal").alias("surrogate")).distinct()
+    # A real value without its accents would still give it away.
+    real = values.select("kind", F.explode(F.array("normal", _plain(F.col("normal")))).alias("surrogate")).distinct()
     while True:
         drawn = waiting.select("kind", "normal", _draw(F.col("kind"), F.col("normal"), key, attempt).alias("surrogate"))
         drawn = store(drawn, "drawn")
@@ -162,23 +197,26 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """doc_id, its text with surrogates, and how many values were replaced, one row per document."""
-    pattern = F.lit(ANY_KIND)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     likely, others = texts.where(_may_hold(F.col("text"))), texts.where(~_may_hold(F.col("text")))
-    value = likely.select(F.explode(F.array_distinct(F.regexp_extract_all("text", pattern, F.lit(0)))).alias("value")).distinct()
+    touched = likely.where(F.col("text").rlike(ANY_KIND))
+    parts = _name_parts(F.regexp_extract_all("text", F.lit(ANY_KIND), F.lit(0)))
+    found = touched.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), _with_parts(parts).alias("pattern"))
+    found = store(found.withColumn("values", F.regexp_extract_all("text", F.col("pattern"), F.lit(0))), "personal-texts")
+
+    # A name's parts have surrogates of their own, so that it is known by any of them.
+    single = F.flatten(F.transform("values", lambda v: F.when(_kind(v) == "name", F.split(v, "[ -]")).otherwise(F.array(v))))
+    by_value = found.select("row", F.explode(F.array_distinct(single)).alias("value"))
+    value = by_value.select("value").distinct()
     typed = store(value.select("value", _kind(F.col("value")).alias("kind")).select("value", "kind", _normal(F.col("kind"), F.col("value")).alias("normal")), "personal-values")
     table = surrogate_table(typed, key)
     spelled = store(typed.join(table, ["kind", "normal"]).select("value", _dress(F.col("kind"), F.col("value"), F.col("surrogate")).alias("replacement")), "replacements")
-
-    touched = likely.where(F.col("text").rlike(ANY_KIND))
-    found = store(touched.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("values")), "personal-texts")
-    by_row = (
-        found.select("row", F.explode(F.array_distinct("values")).alias("value")).join(spelled, "value")
-        .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "replacement"))).alias("replacements"))
-    )
+    by_row = by_value.join(spelled, "value").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "replacement"))).alias("replacements"))
     # What lies between the values, and the replacements, take turns.
-    between = F.split("text", ANY_KIND, -1)
-    turns = F.transform("between", lambda part, i: F.concat(part, F.coalesce(F.element_at("replacements", F.get("values", i)), F.lit(""))))
+    between = F.split("text", F.col("pattern"), -1)
+    new = lambda value: F.element_at("replacements", value)
+    by_part = lambda value: F.array_join(F.transform(F.split(value, "(?<=[ -])|(?=[ -])"), lambda x: F.coalesce(new(x), x)), "")
+    turns = F.transform("between", lambda part, i: F.concat(part, F.coalesce(new(F.get("values", i)), by_part(F.get("values", i)), F.lit(""))))
     replaced = found.join(by_row, "row").withColumn("between", between).select("doc_id", F.array_join(turns, "").alias("text"), F.size("values").cast("long").alias("n_replaced"))
     others = others.union(likely.where(~F.col("text").rlike(ANY_KIND)))
     return replaced.unionByName(others.withColumn("n_replaced", F.lit(0).cast("long")))

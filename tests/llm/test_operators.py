@@ -250,6 +250,23 @@ def test_surrogates_stay_distinct_in_a_narrow_space(spark):
     assert len(rows) == len(drawn) == len(names) and drawn.isdisjoint(n.lower() for n in names)
 
 
+def test_surrogates_follow_a_name_through_its_document(spark):
+    # Invented people.
+    texts = {
+        1: "Mr John Smith came. Later Smith left, and Mr Smith's wife called SMITH; John-Smith stays. Dr. O'Brien met Prof. Weber.",
+        2: "Dear Tom,\nmy name is Zoë Miller. Yours, Zoë", 3: "Yesterday Mary Jones sang. Jones smiled.", 4: "Smith and Jones, Dear Sir, are trades here.",
+    }
+    rows = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "k").collect()}
+    one = re.fullmatch(r"Mr (\w+) (\w+) came\. Later (\w+) left, and Mr (\w+)'s wife called (\w+); (\w+)-(\w+) stays\. Dr\. (\w'\w+) met Prof\. (\w+)\.", rows[1])
+    assert one and one[2] == one[3] == one[4] == one[7] != "Smith" and one[5] == one[2].upper() and one[1] == one[6] != "John"
+    assert one[8] != "O'Brien" and one[9] != "Weber"
+    two = re.fullmatch(r"Dear (\w+),\nmy name is (\w+) (\w+)\. Yours, (\w+)", rows[2])
+    assert two and two[1] != "Tom" and two[2] == two[4] not in ("Zoë", "Zoe") and two[3] != "Miller"
+    three = re.fullmatch(r"Yesterday (\w+) (\w+) sang\. (\w+) smiled\.", rows[3])
+    assert three and three[2] == three[3] != "Jones" and three[1] != "Mary"
+    assert rows[4] == texts[4]
+
+
 def test_surrogates_are_found_where_few_or_none_are_free(spark):
     # Invented: two-letter names, letters of other alphabets, and numbers that differ in their country code alone.
     names = ["an", "in", "on", "en", "un", "šu", "արամ", "ա"]
