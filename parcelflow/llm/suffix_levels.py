@@ -7,6 +7,10 @@ Work is dealt out by content. Each string is ruled by an anchor, the place insid
 where a hash of a few bytes is smallest; equal strings have equal anchors, so they meet
 in one bucket. Neighbouring strings with one anchor travel as one segment of text.
 
+Each task sends a segment once: where several of its documents hold the same one, all
+but the smallest lose it at once, and a segment that repeats without a gap, as in a long
+run of one character, travels as one with a count. So no bucket fills up with copies.
+
 A bucket keeps a logarithmic family of suffix arrays: each batch of segments gets one,
 its suffixes cut to ``MATCH_BYTES`` and ordered by hash, each with the smallest document
 that holds it; arrays of like size merge, so every suffix is merged only a logarithmic
@@ -38,7 +42,7 @@ SENT_BYTES = 8_000_000
 BUCKET_BYTES = 12_000_000
 BATCH_SUFFIXES = 1 << 17
 _PLACE_BITS = 26
-_PACKED = "bucket int, docs binary, starts binary, lengths binary, anchors binary, text binary, sizes array<int>"
+_PACKED = "bucket int, docs binary, starts binary, lengths binary, anchors binary, runs binary, text binary, settled binary, sizes array<int>"
 
 
 def _least_of_each_run(values: np.ndarray, width: int) -> np.ndarray:
@@ -52,11 +56,11 @@ def _least_of_each_run(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(block: TextBlock) -> dict[str, np.ndarray]:
-    """Runs of strings with one anchor: their row, start, text length, anchor's offset and its hash."""
+    """Runs of strings with one anchor: their row, start, text length, anchor's offset and its hash, hash of the text, and gapless repeats."""
     n = len(block.data)
     none = np.zeros(0, np.int64)
     if n < MATCH_BYTES:
-        return {"row": none, "at": none, "length": none, "anchor": none, "hash": none.astype(U64)}
+        return {"row": none, "at": none, "length": none, "anchor": none, "hash": none.astype(U64), "key": none.astype(U64), "run": none}
     sums = prefix_hashes(BYTE_CODES[block.data])
     hashes = mix((sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * powers(n + 1)[1][: n + 1 - ANCHOR_BYTES])
     bits = U64(max(_PLACE_BITS, n.bit_length()))
@@ -68,7 +72,21 @@ def segments(block: TextBlock) -> dict[str, np.ndarray]:
     opens = np.flatnonzero(np.append(True, (np.diff(anchors) != 0) | (np.diff(at) != 1))) if len(at) else none
     count = np.diff(np.append(opens, len(at)))
     start = at[opens]
-    return {"row": block.row_of(start), "at": start, "length": count + MATCH_BYTES - 1, "anchor": anchors[opens] - start, "hash": hashes[anchors[opens]]}
+    row, key = block.row_of(start), slice_hashes(sums, start, start + count + MATCH_BYTES - 1)
+    again = (key[1:] == key[:-1]) & (count[1:] == count[:-1]) & (row[1:] == row[:-1]) & (np.diff(start) == count[:-1])
+    first = np.flatnonzero(np.append(True, ~again)) if len(start) else none
+    found = {"row": row, "at": start, "length": count + MATCH_BYTES - 1, "anchor": anchors[opens] - start, "hash": hashes[anchors[opens]], "key": key}
+    return {k: v[first] for k, v in found.items()} | {"run": np.diff(np.append(first, len(start)))}
+
+
+def _held_by_smaller(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has a segment with the same text."""
+    out = np.zeros(len(keys), bool)
+    if len(keys):
+        order = np.lexsort((docs, keys))
+        opens = np.append(True, np.diff(keys[order]) != 0)
+        out[order] = docs[order] > docs[order][np.flatnonzero(opens)][np.cumsum(opens) - 1]
+    return out
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -84,17 +102,26 @@ def _send(parts: list[dict[str, np.ndarray]], texts: list[np.ndarray], buckets:
     shift = np.cumsum([0, *[len(t) for t in texts[:-1]]])
     found = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
     place = np.concatenate([p["at"] + s for p, s in zip(parts, shift, strict=True)])
+    settled = _held_by_smaller(found["key"], found["doc"])
+    rows = []
+    if settled.any():
+        doc, start = found["doc"][settled], found["start"][settled]
+        end = start + found["run"][settled] * (found["length"][settled] - MATCH_BYTES + 1) + MATCH_BYTES - 1
+        opens = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (start[1:] > end[:-1]) | (np.diff(start) < 0)))
+        stretches = np.concatenate([doc[opens], start[opens], end[np.append(opens[1:], len(end)) - 1]])
+        # Any bucket can pass these on.
+        rows.append((int(mix(doc[:1].astype(U64))[0] % U64(buckets)), *[b""] * 6, _pack(stretches), [0, 0, len(opens)]))
+    found, place = {k: v[~settled] for k, v in found.items()}, place[~settled]
     data, bucket = np.concatenate(texts), (found["hash"] % U64(buckets)).astype(np.int64)
     order = np.lexsort((found["start"], found["doc"], bucket))
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = []
     for b in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[b] : cuts[b + 1]]
         text = data[ranges(place[own], found["length"][own])]
         # Differences pack better than the rising numbers themselves.
         docs, starts = np.diff(found["doc"][own], prepend=0), found["start"][own]
-        rows.append((int(b), _pack(docs), _pack(starts), _pack(found["length"][own].astype(np.uint8)), _pack(found["anchor"][own].astype(np.uint8)), _pack(text), [len(own), len(text)]))
-    kinds = [pa.int32(), *[pa.binary()] * 5, pa.list_(pa.int32())]
+        rows.append((int(b), _pack(docs), _pack(starts), _pack(found["length"][own].astype(np.uint8)), _pack(found["anchor"][own].astype(np.uint8)), _pack(found["run"][own]), _pack(text), b"", [len(own), len(text), 0]))
+    kinds = [pa.int32(), *[pa.binary()] * 7, pa.list_(pa.int32())]
     names = [x.split()[0] for x in _PACKED.split(", ")]
     for at in range(0, len(rows), 64):
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[at : at + 64], strict=True), kinds, strict=True)], names)
@@ -161,11 +188,12 @@ class _Segments:
     """One received lot of segments, unpacked."""
 
     def __init__(self, row):
-        n, size = (int(x) for x in row.sizes)
+        n, size, _ = (int(x) for x in row.sizes)
         self.docs = np.cumsum(_unpack(row.docs, np.int64, n))
         self.starts = _unpack(row.starts, np.int64, n)
         self.lengths = _unpack(row.lengths, np.uint8, n).astype(np.int64)
         self.anchors = _unpack(row.anchors, np.uint8, n).astype(np.int64)
+        self.runs = _unpack(row.runs, np.int64, n)
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.text = row.text
         self.size = size
@@ -197,7 +225,11 @@ class _Segments:
 
 def _match_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """Stretches of documents that lie in strings of smaller documents, for one bucket."""
-    lots = [_Segments(r) for r in rows.itertuples()]
+    settled = [_unpack(r.settled, np.int64, 3 * int(r.sizes[2])).reshape(3, -1) for r in rows.itertuples() if r.sizes[2]]
+    out = [pd.DataFrame({"id": x[0], "start": x[1], "end": x[2]}) for x in settled]
+    lots = [_Segments(r) for r in rows.itertuples() if r.sizes[0]]
+    if not lots:
+        return pd.concat(out)
     sides = [lot.around_anchor() for lot in lots]
     repeated = np.zeros(sum(len(lot.docs) for lot in lots), bool)
     for side in range(2):
@@ -215,7 +247,6 @@ def _match_bucket(rows: pd.DataFrame) -> pd.DataFrame:
             index.add(np.concatenate([b[0] for b in batch]), np.concatenate([b[1] for b in batch]))
             batch, size = [], 0
 
-    out = []
     for lot, own in zip(lots, chosen, strict=True):
         suffixes, segment = lot.suffixes(own)
         hit = np.flatnonzero(index.first_holder(suffixes) < lot.docs[segment])
@@ -226,7 +257,13 @@ def _match_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         count = np.diff(np.append(np.flatnonzero(opens), len(hit)))
         before = np.cumsum(lot.lengths[own] - MATCH_BYTES + 1) - (lot.lengths[own] - MATCH_BYTES + 1)
         start = lot.starts[segment[first]] + first - before[np.searchsorted(own, segment[first])]
-        out.append(pd.DataFrame({"id": lot.docs[segment[first]], "start": start, "end": start + count + MATCH_BYTES - 1}))
+        # A segment's repeats lose the same strings; where all of them go, that is one stretch.
+        held, runs = lot.lengths[segment[first]] - MATCH_BYTES + 1, lot.runs[segment[first]]
+        whole = count == held
+        times = np.where(whole, 1, runs)
+        start = np.repeat(start, times) + np.repeat(held, times) * ranges(np.zeros(len(times), np.int64), times)
+        end = start + np.repeat(np.where(whole, held * runs, count), times) + MATCH_BYTES - 1
+        out.append(pd.DataFrame({"id": np.repeat(lot.docs[segment[first]], times), "start": start, "end": end}))
     return pd.concat(out) if out else pd.DataFrame({"id": [], "start": [], "end": []}).astype("int64")
 
 

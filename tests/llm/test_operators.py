@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from parcelflow.llm import chosen_path, decontamination, line_windows, piece_sampling, quality_rules, sharding, suffix_levels, surrogates, tag_paths, token_counts
@@ -139,6 +140,23 @@ def test_repeated_passages_equal_all_strings(documents, empty):
     assert suffix_levels.passage_report(empty).count() == 0
 
 
+def test_crowded_passages_are_sent_once():
+    # Made up: long runs of one and of three characters, and one passage in 500 documents.
+    passage = "".join(random.Random(5).choice("abcdefgh ") for _ in range(300))
+    texts = ["x" * 300_000, "y" + "abc" * 50_000, *[f"{i}{passage}{i}" for i in range(500)], "x" * 200_000]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    rows = pa.Table.from_batches(suffix_levels._deal_segments(1)([batch])).to_pandas()
+    # What is left is the surroundings of the passage, which differ in each document.
+    assert sum(x[1] for x in rows["sizes"]) < 120 * len(texts)
+    found = suffix_levels._match_bucket(rows)
+    gone = {i: np.zeros(len(t), bool) for i, t in enumerate(texts)}
+    for i, start, end in found.itertuples(index=False):
+        gone[i][start:end] = True
+    counts = [int(gone[i].sum()) for i in range(len(texts))]
+    assert counts[:3] == [0, 0, 0] and counts[-1] == 200_000
+    assert all(300 <= n <= 306 for n in counts[3:-1])  # some numbers share digits
+
+
 def test_suffix_levels_merge_geometrically():
     index, first = suffix_levels.SuffixLevels(), {}
     rng = np.random.default_rng(1)
