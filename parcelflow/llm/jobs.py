@@ -59,7 +59,7 @@ def sample_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove passages of three or more lines that an earlier document already holds."""
+    """Remove passages of three or more lines that an earlier document already holds, and repeated shorter texts."""
     return line_windows.drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 

@@ -5,7 +5,8 @@ before, in order of doc_id and then of place, marks its three lines for removal;
 marked windows overlap, their lines merge into one removed stretch. Blank lines belong
 to no window: they are passed over, and go only where the lines on both sides go.
 
-Texts with fewer than three lines, empty and null texts stay as they are. Rows with the
+A text of one or two filled lines is one shorter window: it goes if an earlier text
+consists of the same lines. Empty and null texts stay as they are. Rows with the
 same doc_id, or none, count as one document's copies: their windows don't count against
 each other but they lose the same lines.
 """
@@ -24,17 +25,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id and the sorted, distinct places (from 0) of the lines that repeat earlier passages."""
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.xxhash64(line).alias("hash"), (F.trim(line) != "").alias("filled")))
     filled = F.filter(lines, lambda x: x["filled"])
-    starts = F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW_LINES, F.lit(0)))
     window = F.transform(
         starts,
         lambda i: F.struct(
             F.xxhash64(*[F.get("lines", i + k)["hash"] for k in range(WINDOW_LINES)]).alias("hash"),
             F.get("lines", i)["at"].alias("first"),
-            F.get("lines", i + WINDOW_LINES - 1)["at"].alias("last"),
+            F.get("lines", F.least(i + WINDOW_LINES, F.size("lines")) - 1)["at"].alias("last"),
         ),
     )
     windows = (
-        documents.select("doc_id", filled.alias("lines")).where(F.size("lines") >= WINDOW_LINES)
+        documents.select("doc_id", filled.alias("lines")).where(F.size("lines") > 0)
         .select("doc_id", F.explode(window).alias("w")).select("doc_id", "w.*")
     )
     windows = store(windows, "line-windows")

@@ -203,10 +203,10 @@ def test_repeated_lines_equal_a_plain_pass(documents, empty):
     for i in sorted(TEXTS):
         lines = (TEXTS[i] or "").split("\n")
         filled, gone = [k for k, x in enumerate(lines) if x.strip(" ")], set()
-        for a in range(len(filled) - 2):
+        for a in range(max(len(filled) - 2, min(len(filled), 1))):
             window = tuple(lines[k] for k in filled[a : a + 3])
             if window in seen:
-                gone |= set(range(filled[a], filled[a + 2] + 1))
+                gone |= set(range(filled[a], filled[a : a + 3][-1] + 1))
             seen.add(window)
         expected[i] = None if TEXTS[i] is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
     assert {r.doc_id: r.text for r in line_windows.drop_repeated_lines(documents).collect()} == expected
