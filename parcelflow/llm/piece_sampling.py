@@ -6,8 +6,8 @@ draws one path from the end, with the probability of its weight. A piece weighs
 1 / (rank + 2), its likely frequency by Zipf's law, as byte-pair models store ranks.
 
 Draws depend on the seed, the row's key and the place in the text alone, so a row gets
-the same pieces wherever and however often it is run. Pieces start anew at each space
-and line feed, and after ``UNIT_CHARS`` characters without either. Characters outside
+the same pieces wherever and however often it is run. Pieces start anew at each run
+of spaces and each line feed, and nowhere else, however long a text has neither. Characters outside
 the vocabulary become byte pieces, so decoding gives back every text exactly.
 
 Null and empty texts have no pieces. Rows with equal keys draw alike; a null key counts
@@ -27,7 +27,6 @@ from parcelflow.llm.storage import text_or_empty
 from parcelflow.llm.text_arrays import U64, TextBlock, mix, prefix_hashes, ranges, slice_hashes, text_blocks
 from parcelflow.session import ship_library
 
-UNIT_CHARS = 64
 BLOCK_BYTES = 1_000_000
 _PREFIX_BITS = 20
 _SPACE_MARK = 0x2581
@@ -99,20 +98,25 @@ def _lattice(table: PieceTable, sums: np.ndarray, starts: np.ndarray, lengths: n
     odds, ids = np.zeros((total, span), np.float32), np.full((total, span), -1, np.int32)
     by_length = np.argsort(-lengths, kind="stable")
     counts = np.searchsorted(-lengths[by_length], -np.arange(1, lengths.max() + 1), side="right")
+    weights = np.zeros((total, span))
+    place = ranges(np.zeros(len(lengths), np.int64), lengths)
+    end = np.repeat(starts, lengths) + place + 1
+    for k in range(span):
+        node = np.flatnonzero(place >= k)
+        ids[node, k], weights[node, k] = table.find(slice_hashes(sums, end[node] - k - 1, end[node]))
+    weights[:, 0] = np.where(weights[:, 0] > 0, weights[:, 0], table.outside_weight)
     # Logarithm of the weight of all paths to each character.
     reached = np.zeros(total)
     for t in range(int(lengths.max())):
-        units = by_length[: counts[t]]
-        node, end = first[units] + t, starts[units] + t + 1
-        ways = np.zeros((len(units), min(span, t + 1)))
-        for k in range(ways.shape[1]):
-            ids[node, k], weight = table.find(slice_hashes(sums, end - k - 1, end))
-            if k == 0:
-                weight = np.where(weight > 0, weight, table.outside_weight)
-            # Relative to the character before, so that long paths don't vanish.
-            if t:
-                weight = weight * np.exp((reached[node - k - 1] if k < t else 0) - reached[node - 1])
-            ways[:, k] = weight
+        node = first[by_length[: counts[t]]] + t
+        width = min(span, t + 1)
+        ways = weights[node, :width]
+        # Relative to the character before, so that long paths don't vanish.
+        if t:
+            before = reached[node[:, None] - 1 - np.arange(width)]
+            if width == t + 1:
+                before[:, t] = 0
+            ways = ways * np.exp(before - reached[node - 1][:, None])
         reach = ways.sum(axis=1)
         odds[node, : ways.shape[1]] = np.cumsum(ways, axis=1) / reach[:, None]
         odds[node, ways.shape[1] - 1 :] = 1
@@ -128,13 +132,10 @@ def sample_block(table: PieceTable, block: TextBlock, keys: np.ndarray, seed: in
     bounds = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))[block.bounds]
     rows = np.repeat(np.arange(block.rows), np.diff(bounds))
     breaks = (chars == 32) | (chars == 10)
+    breaks[1:] &= (chars[1:] != 32) | (chars[:-1] != 32)
     breaks[bounds[:-1][bounds[:-1] < len(chars)]] = True
     starts = np.flatnonzero(breaks)
     lengths = np.diff(np.append(starts, len(chars)))
-    if lengths.max() > UNIT_CHARS:
-        cuts = -(-lengths // UNIT_CHARS)
-        starts = np.repeat(starts, cuts) + UNIT_CHARS * ranges(np.zeros(len(cuts), np.int64), cuts)
-        lengths = np.diff(np.append(starts, len(chars)))
 
     marked = np.where(chars == _SPACE_MARK, _OUTSIDE, np.where(chars == 32, _SPACE_MARK, chars))
     sums = prefix_hashes(_codes(marked))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 
 from parcelflow.llm import chosen_path, decontamination, line_windows, piece_sampling, quality_rules, sharding, suffix_levels, surrogates, tag_paths, token_counts
+from parcelflow.llm.text_arrays import text_blocks
 
 SCHEMA = "doc_id long, text string, n_words string, shard string, kept string"
 
@@ -95,6 +96,19 @@ def test_sampled_pieces_decode_and_repeat(documents, empty):
     assert piece_sampling.sample_pieces(empty, path).count() == 0
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs vocabulary files")
+def test_pieces_cross_spaces_and_long_runs():
+    table = piece_sampling.load_pieces(open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb").read())
+    texts = ["        x = 1"] * 200 + ["a" * 63 + "the" + "b" * 20] * 400
+    block = next(text_blocks(pa.array(texts)))
+    pieces, counts = piece_sampling.sample_block(table, block, np.arange(len(texts), dtype=np.uint64), 0)
+    rows = [[table.raw[p] for p in x] for x in np.split(pieces, np.cumsum(counts)[:-1])]
+    assert [b"".join(x).decode() for x in rows] == texts
+    assert any(p.startswith(b"  ") for x in rows[:200] for p in x)
+    ends = [set(np.cumsum([len(p) for p in x]).tolist()) for x in rows[200:]]
+    assert any(64 not in x for x in ends)
+
+
 def _near(texts):
     """Links and classes of a brute-force comparison of all pairs."""
     sets = {}
