@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.llm import chosen_path, decontamination, line_windows, piece_sampling, quality_rules, sharding, suffix_levels, surrogates, tag_paths, token_counts
+from parcelflow.llm import chosen_path, decontamination, line_windows, part_codes, piece_sampling, quality_rules, secret_scan, sharding, suffix_levels, surrogates, tag_paths, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,13 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and keep those that read like trusted writing."""
     documents = _table(spark, data_dir, "documents")
     return quality_rules.judge_texts(documents, quality_rules.fit_likeness(documents, _table(spark, data_dir, "labels")))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace each embedding by a short code, and tell how much the codes lose."""
+    return part_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passwords, keys and other random strings in every document."""
+    return secret_scan.secret_report(_table(spark, data_dir, "documents"))
