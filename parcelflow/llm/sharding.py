@@ -11,6 +11,8 @@ allowed, as rows are carried whole in one struct column. An empty table gives no
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +24,27 @@ CELL_ROWS = 1_000_000
 _RANK_BITS = 33  # monotonically_increasing_id keeps the row's place within its partition here
 
 
+def count_odds(good: int, bad: int, drawn: int) -> tuple[int, np.ndarray]:
+    """The hypergeometric law of how many good ones are among those drawn: the first count, and the odds from there on.
+
+    Odds follow from one count to the next by their exact ratio, so no size is too large.
+    Counts farther than five times the root of ``drawn`` from the likeliest one are left
+    out; by Hoeffding's bound they have less than 1e-20 together.
+    """
+    likeliest = (drawn + 1) * (good + 1) // (good + bad + 2)
+    reach = 5 * math.isqrt(drawn) + 6
+    first, last = max(drawn - bad, 0, likeliest - reach), min(good, drawn, likeliest + reach)
+    k = np.arange(last - first, dtype=np.float64)
+    steps = np.log(good - first - k) + np.log(drawn - first - k) - np.log(first + 1 + k) - np.log(bad - drawn + first + 1 + k)
+    odds = np.append(0, steps.cumsum())
+    odds = np.exp(odds - odds.max())
+    return first, odds / odds.sum()
+
+
 def draw_without_return(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
-    """Hypergeometric draw. NumPy's ends at 1e9 rows; beyond, a rounded normal draw of the same mean and variance."""
-    if good + bad < 10**9:
-        return int(rng.hypergeometric(good, bad, drawn)) if drawn else 0
-    n, share = good + bad, good / (good + bad)
-    spread = (drawn * share * (1 - share) * (n - drawn) / max(n - 1, 1)) ** 0.5
-    return int(min(max(round(rng.normal(drawn * share, spread)), drawn - bad, 0), good, drawn))
+    """How many good ones are among ``drawn`` of all, by the hypergeometric law."""
+    first, odds = count_odds(good, bad, drawn)
+    return first + min(int(np.searchsorted(odds.cumsum(), rng.random(), side="right")), len(odds) - 1)
 
 
 def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> np.ndarray:
