@@ -10,8 +10,10 @@ Short headings, lists and one-word paragraphs rate low. They stay where they bel
 chosen text: in its container, in an ``article`` element that is mostly chosen text,
 between two chosen blocks, or as the heading right before one.
 
-Paths through menus, headers, footers, sidebars, notices, adverts, forms, comments,
-scripts and styles never count; tags and whole words in ``class`` and ``id`` tell them.
+Scripts, styles, menus and the like never count; their tags tell them. Forms, and elements
+that ``class``, ``id`` or ``role`` call a header, footer, sidebar, notice, advert or comment,
+are left out unless they hold the article: an ``article`` or ``main`` element or, on pages
+without one, most of the rated text.
 
 Null, empty and text-free pages give an empty text. Unclosed and stray tags are taken as
 browsers take them: a new block ends an open paragraph, and the first element or text of
@@ -22,7 +24,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,11 +42,15 @@ INLINE = frozenset(
 )
 # A new one of these ends an open one of its kind, or an open paragraph.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
-EXCLUDED_TAGS = frozenset("aside button canvas dialog footer form head iframe input menu nav noscript object script select style svg template textarea".split())
+EXCLUDED_TAGS = frozenset("aside button canvas dialog footer head iframe input menu nav noscript object script select style svg template textarea".split())
 EXCLUDED_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu nav navbar
     navigation newsletter notice notices pagination popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# However much text these hold, it isn't the article's.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+# Class names such as with-sidebar describe a layout, not the element itself.
+_LAYOUT_NAME = re.compile(r"(?<![\w-])(?:with|without|no|has)[-_][\w-]+")
 EXCLUDED_ROLES = frozenset("banner complementary contentinfo dialog form menu navigation search".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
 # All that a page's head can hold.
@@ -58,39 +65,86 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 _NAME_WORDS = re.compile(r"[a-z]+")
 
 
+@dataclass
+class _Path:
+    """A tag path: its last tag, the path without the texts at its end, and the path down to its innermost article."""
+
+    tag: str
+    container: int
+    article: int
+
+
+@dataclass
+class _Doubtful:
+    """An element that its name or tag marks as no part of an article."""
+
+    parent: int
+    comments: bool
+    holds_article: bool = False
+
+
 class _Blocks(HTMLParser):
-    """Text blocks of a page, each with the path of block tags that leads to it."""
+    """Text blocks of a page, each with the path of block tags that leads to it.
+
+    Paths are numbers, given as they are first met, so that deep nesting costs no more
+    than flat pages; 0 is the empty path. Each block also has the innermost doubtful
+    element around it, -1 for none.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, its label in a path, and whether its text is left out
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.paths = [_Path("", 0, 0)]
+        self.known_paths: dict[tuple[int, str], int] = {}
+        self.doubtful: list[_Doubtful] = []
+        self.open: list[tuple[str, int, bool, int]] = []  # tag, path, whether its text is left out, innermost doubtful element
+        self.open_tags: Counter[str] = Counter()
+        self.blocks: list[tuple[int, str]] = []
+        self.doubts: list[int] = []
         self.text: list[str] = []
 
-    def _excluded(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in ARTICLE_TAGS or tag in ("html", "body"):
-            return False
-        if tag in EXCLUDED_TAGS or tag == "header" and not any(t in ARTICLE_TAGS for t, _, _ in self.open):
-            return True
-        known = dict(attributes)
-        words = set(_NAME_WORDS.findall(f"{known.get('class') or ''} {known.get('id') or ''}".lower()))
-        if any(t in ARTICLE_TAGS for t, _, _ in self.open):
+    def _state(self) -> tuple[int, bool, int]:
+        return self.open[-1][1:] if self.open else (0, False, -1)
+
+    def _close(self, first: int) -> None:
+        """Close the open elements from the given one on."""
+        self.open_tags.subtract(tag for tag, *_ in self.open[first:])
+        del self.open[first:]
+
+    def _in_article(self) -> bool:
+        return any(self.open_tags[t] for t in ARTICLE_TAGS)
+
+    def _path_to(self, parent: int, tag: str, name: str) -> int:
+        label = f"{tag}.{name}" if name else tag
+        found = self.known_paths.setdefault((parent, label), len(self.paths))
+        if found == len(self.paths):
+            above = self.paths[parent]
+            self.paths.append(_Path(tag, above.container if tag in TEXT_TAGS else found, found if tag == "article" else above.article))
+        return found
+
+    def _excluding_words(self, tag: str, known: dict[str, str | None]) -> set[str]:
+        names = _LAYOUT_NAME.sub(" ", f"{known.get('class') or ''} {known.get('id') or ''}".lower())
+        words = EXCLUDED_WORDS.intersection(_NAME_WORDS.findall(names))
+        if self._in_article():
             # An article's own header holds its title.
             words -= {"header", "footer"} if tag in HEADING_TAGS else {"header"}
-        return not EXCLUDED_WORDS.isdisjoint(words) or (known.get("role") or "").lower() in EXCLUDED_ROLES or "hidden" in known
+        return words
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
-        if text and not any(out for _, _, out in self.open):
-            self.blocks.append((tuple(label for tag, label, _ in self.open if tag not in INLINE), text))
+        path, out, doubt = self._state()
+        if text and not out:
+            self.blocks.append((path, text))
+            self.doubts.append(doubt)
 
     def _leave_head(self) -> None:
         """Close a head whose end tag is left out, as the first element or text of the body does."""
+        if not self.open_tags["head"]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == "head":
                 self.end_block()
-                del self.open[k:]
+                self._close(k)
                 return
             if self.open[k][0] in HEAD_TAGS and self.open[k][0] != "title":
                 return
@@ -104,27 +158,45 @@ class _Blocks(HTMLParser):
             if tag not in INLINE:
                 self.end_block()
             return
-        out = self._excluded(tag, attributes)
-        if tag not in INLINE or out:
+        known = dict(attributes)
+        words = self._excluding_words(tag, known)
+        out = tag in EXCLUDED_TAGS or tag == "header" and not self._in_article() or "hidden" in known and tag not in ("html", "body")
+        doubted = tag == "form" or bool(words) or (known.get("role") or "").lower() in EXCLUDED_ROLES
+        doubted = doubted and tag not in ARTICLE_TAGS and tag not in ("html", "body")
+        if tag not in INLINE or out or doubted:
             self.end_block()
         if tag not in INLINE:
             closes = {"p", tag} if tag in ENDS_ITSELF else {"p"}
             for k in range(len(self.open) - 1, -1, -1):
                 if self.open[k][0] in closes:
-                    del self.open[k:]
+                    self._close(k)
                     break
                 if self.open[k][0] not in INLINE:
                     break
-        name = dict(attributes).get("class") or ""
-        self.open.append((tag, f"{tag}.{name}" if name else tag, out))
+        path, was_out, doubt = self._state()
+        if tag in ARTICLE_TAGS and not words:
+            above = doubt
+            while above >= 0 and not self.doubtful[above].holds_article:
+                self.doubtful[above].holds_article = True
+                above = self.doubtful[above].parent
+        if doubted:
+            in_comments = doubt >= 0 and self.doubtful[doubt].comments
+            self.doubtful.append(_Doubtful(doubt, in_comments or not COMMENT_WORDS.isdisjoint(words)))
+            doubt = len(self.doubtful) - 1
+        self.open.append((tag, path if tag in INLINE else self._path_to(path, tag, known.get("class") or ""), was_out or out, doubt))
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
+        if not self.open_tags[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                if tag not in INLINE or self.open[k][2]:
+                before = self.open[k - 1][1:] if k else (0, False, -1)
+                if tag not in INLINE or self.open[k][1:] != before:
                     self.end_block()
-                    del self.open[k:]
+                    self._close(k)
                 else:
+                    self.open_tags[tag] -= 1
                     del self.open[k]
                 return
             if tag in INLINE and self.open[k][0] not in INLINE:
@@ -139,21 +211,26 @@ class _Blocks(HTMLParser):
         super().close()
         self.end_block()
 
-
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path without the paragraphs, lists, tables and headings at its end."""
-    end = len(path)
-    while end and path[end - 1].split(".")[0] in TEXT_TAGS:
-        end -= 1
-    return path[:end]
-
-
-def _article(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path down to its innermost article element, or nothing."""
-    return path[: max((k + 1 for k, label in enumerate(path) if label.split(".")[0] == "article"), default=0)]
-
-
-def path_ratings(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+    def undoubted(self) -> list[tuple[int, str]]:
+        """The blocks outside doubtful elements, or in those that hold the article."""
+        ratings = path_ratings(self.blocks, self.paths)
+        held = [0.0] * len(self.doubtful)
+        for (path, text), doubt in zip(self.blocks, self.doubts, strict=True):
+            if doubt >= 0:
+                held[doubt] += ratings[path] * len(text)
+        for i in range(len(held) - 1, -1, -1):
+            if self.doubtful[i].parent >= 0:
+                held[self.doubtful[i].parent] += held[i]
+        half = sum(ratings[path] * len(text) for (path, text), doubt in zip(self.blocks, self.doubts, strict=True) if doubt < 0 or not self.doubtful[doubt].comments) / 2
+        marked = any(p.tag in ARTICLE_TAGS for p in self.paths)
+        fine: list[bool] = []
+        for element, weight in zip(self.doubtful, held, strict=True):
+            holds = element.holds_article if marked else weight > half and not element.comments
+            fine.append(holds and (element.parent < 0 or fine[element.parent]))
+        return [block for block, doubt in zip(self.blocks, self.doubts, strict=True) if doubt < 0 or fine[doubt]]
+
+
+def path_ratings(blocks: list[tuple[int, str]], known: list[_Path]) -> dict[int, float]:
     """Smoothed rating of each path: characters per block, raised by punctuation."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for path, text in blocks:
@@ -162,30 +239,30 @@ def path_ratings(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, .
         count[path] += 1
     paths = list(count)  # in page order
     raw = [length[p] / count[p] * math.log(2 + marks[p] / count[p]) for p in paths]
-    held = [_container(p) for p in paths]
+    held = [known[p].container for p in paths]
     around = lambda i: [raw[k] for k in range(max(i - 1, 0), min(i + 2, len(paths))) if held[k] == held[i]]
     return {p: (raw[i] + sum(around(i)) / len(around(i))) / 2 for i, p in enumerate(paths)}
 
 
-def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[tuple[int, str]], known: list[_Path]) -> set[int]:
     """Paths whose rating reaches ``CONTENT_SHARE`` of the page's mean, in which long and well rated text counts most."""
-    ratings = path_ratings(blocks)
+    ratings = path_ratings(blocks, known)
     weight = sum(ratings[p] * len(text) for p, text in blocks)
     mean = sum(ratings[p] ** 2 * len(text) for p, text in blocks) / weight if weight else 0
     return {p for p, rating in ratings.items() if rating >= CONTENT_SHARE * mean}
 
 
-def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
+def content_blocks(blocks: list[tuple[int, str]], known: list[_Path]) -> list[str]:
     """Texts of the blocks on content paths and of the short ones that belong to them, in page order."""
-    chosen = content_paths(blocks)
-    containers, articles = {p: _container(p) for p, _ in blocks}, {p: _article(p) for p, _ in blocks}
+    chosen = content_paths(blocks, known)
+    containers, articles = {p: known[p].container for p, _ in blocks}, {p: known[p].article for p, _ in blocks}
     # Text in each article element, and how much of it is chosen.
     whole, good = defaultdict(int), defaultdict(int)
     for path, text in blocks:
         whole[articles[path]] += len(text)
         good[articles[path]] += len(text) * (path in chosen)
     # Menus may lie right in the body, beside an article's paragraphs.
-    homes = {containers[p] for p in chosen if containers[p] and containers[p][-1].split(".")[0] not in ("html", "body")}
+    homes = {containers[p] for p in chosen if known[containers[p]].tag not in ("", "html", "body")}
     belongs = {p: p in chosen or containers[p] in homes or bool(articles[p]) and 2 * good[articles[p]] >= whole[articles[p]] for p in containers}
     kept = [belongs[p] for p, _ in blocks]
     sure = [i for i, (p, _) in enumerate(blocks) if p in chosen]
@@ -195,7 +272,7 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
             kept[i + 1 : k] = [x or containers[p] == home for x, (p, _) in zip(kept[i + 1 : k], blocks[i + 1 : k], strict=True)]
     for i in range(len(blocks) - 2, -1, -1):
         path, after = blocks[i][0], blocks[i + 1][0]
-        if kept[i + 1] and path and path[-1].split(".")[0] in ("h1", "h2") and articles[path] in ((), articles[after]):
+        if kept[i + 1] and known[path].tag in ("h1", "h2") and articles[path] in (0, articles[after]):
             kept[i] = True
     return [text for (_, text), keep in zip(blocks, kept, strict=True) if keep]
 
@@ -205,7 +282,7 @@ def main_text(html: str) -> str:
     page = _Blocks()
     page.feed(html)
     page.close()
-    return "\n\n".join(content_blocks(page.blocks))
+    return "\n\n".join(content_blocks(page.undoubted(), page.paths))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
