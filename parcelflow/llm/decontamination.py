@@ -19,7 +19,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.storage import broadcast_if_small, store, text_or_empty
+from parcelflow.llm.storage import BROADCAST_ROWS, broadcast_if_small, store, text_or_empty
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -52,16 +52,14 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
 
 def candidate_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """For each document that may hold windows: their places, items and words."""
-    # All of lower case, beyond A-Z, only adds candidates, which the words themselves then decide.
-    lowered = windows.withColumn("lowered", F.transform("window", F.lower))
-    by_size = F.when(F.size("window") >= SHINGLE_WORDS, _whole_shingles(F.col("lowered"), SHINGLE_WORDS))
+    by_size = F.when(F.size("window") >= SHINGLE_WORDS, _whole_shingles(F.col("window"), SHINGLE_WORDS))
     for n in range(1, SHINGLE_WORDS):
-        by_size = by_size.when(F.size("window") == n, _whole_shingles(F.col("lowered"), n))
-    shingled = store(lowered.select("item_id", "window", by_size.alias("shingles")), "item-windows")
+        by_size = by_size.when(F.size("window") == n, _whole_shingles(F.col("window"), n))
+    shingled = store(windows.select("item_id", "window", by_size.alias("shingles")), "item-windows")
     sizes = [r[0] for r in shingled.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS))).distinct().collect()]  # 3 values at most
     wanted = broadcast_if_small(store(shingled.select(F.explode("shingles").alias("shingle")).distinct(), "item-shingles"))
 
-    words = documents.select("doc_id", _words(F.lower("text")).alias("words"))
+    words = documents.select("doc_id", _words(_ascii_lower(F.col("text"))).alias("words"))
     postings = None
     for n in sizes or [SHINGLE_WORDS]:
         found = words.select("doc_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), n)).alias("at", "shingle"))
@@ -78,7 +76,7 @@ def candidate_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
     )
     start = F.col("at") - F.col("offset")
     fits = (start >= 0) & (start + F.size("window") <= F.col("n_words"))
-    placed = postings.join(broadcast_if_small(store(rarest, "rarest-shingles")), "shingle").where(fits)
+    placed = postings.join(broadcast_if_small(store(rarest, "rarest-shingles"), BROADCAST_ROWS // WINDOW_WORDS), "shingle").where(fits)
     return placed.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), F.size("window").alias("size"), "item_id", F.array_join("window", " ").alias("words"))).alias("candidates"))
 
 
@@ -86,9 +84,15 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """All documents and columns in struct ``row``, with n_words, n_hit words inside windows, and the items."""
     candidates = store(candidate_windows(documents, item_windows(benchmark)), "window-candidates").withColumnRenamed("doc_id", "found_id")
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
-    joined = rows.join(candidates, F.col("row.doc_id").eqNullSafe(F.col("found_id")), "left").select("row", "candidates", _words(text_or_empty(F.col("row.text"))).alias("words"))
+    words = _words(text_or_empty(F.col("row.text"))).alias("words")
+    # Only documents with candidates meet them; the others need no exchange.
+    touched = broadcast_if_small(store(candidates.select("found_id"), "window-holders"))
+    same_id = F.col("row.doc_id").eqNullSafe(F.col("found_id"))
+    clean = rows.join(touched, same_id, "left_anti").select("row", F.size(words).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
+
     same = lambda c: _ascii_lower(F.array_join(F.slice("words", c["start"] + 1, c["size"]), " ")) == c["words"]
-    checked = joined.select("row", F.size("words").cast("long").alias("n_words"), F.filter(F.coalesce("candidates", F.array()), same).alias("hits"))
+    joined = rows.join(touched, same_id, "left_semi").join(candidates, same_id).select("row", "candidates", words)
+    checked = joined.select("row", F.size("words").cast("long").alias("n_words"), F.filter("candidates", same).alias("hits"))
     # Add up the stretches in order of place, each from where the last one ended.
     spans = F.array_sort(F.array_distinct(F.transform("hits", lambda c: F.struct(c["start"].alias("start"), (c["start"] + c["size"]).alias("end")))))
     covered = F.aggregate(
@@ -97,7 +101,8 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame) -> DataFram
         lambda acc, x: F.struct(F.greatest(acc["end"], x["end"]).alias("end"), (acc["n"] + F.greatest(x["end"] - F.greatest(acc["end"], x["start"]), F.lit(0))).alias("n")),
         lambda acc: acc["n"].cast("long"),
     )
-    return checked.select("row", "n_words", covered.alias("n_hit"), F.array_sort(F.array_distinct(F.transform("hits", lambda c: c["item_id"].cast("string")))).alias("items"))
+    items = F.array_sort(F.array_distinct(F.transform("hits", lambda c: c["item_id"].cast("string"))))
+    return checked.select("row", "n_words", covered.alias("n_hit"), items.alias("items")).unionByName(clean)
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

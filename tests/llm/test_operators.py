@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -62,6 +64,21 @@ def test_shards_are_equal_whole_and_gapless(documents, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("good, bad, drawn", [(3 * 10**9, 5 * 10**9, 12), (7, 10**12, 5), (10**10, 3, 9), (4, 6, 7), (0, 5, 3), (5, 0, 3), (5, 5, 0)])
+def test_draws_follow_the_exact_law_at_any_size(good, bad, drawn):
+    first, odds = sharding.count_odds(good, bad, drawn)
+    exact = [math.comb(good, k) * math.comb(bad, drawn - k) / math.comb(good + bad, drawn) for k in range(first, first + len(odds))]
+    assert np.allclose(odds, exact, rtol=1e-9, atol=1e-15) and abs(sum(exact) - 1) < 1e-12
+
+
+def test_large_draws_have_the_exact_mean_and_spread():
+    rng, good, bad, drawn = np.random.default_rng(1), 10**11, 7 * 10**11, 4 * 10**6
+    draws = np.array([sharding.draw_without_return(rng, good, bad, drawn) for _ in range(3000)])
+    mean, spread = drawn / 8, (drawn * 7 / 64) ** 0.5
+    assert abs(draws.mean() - mean) < 4 * spread / 3000**0.5
+    assert abs(draws.std() / spread - 1) < 0.06
+
+
 def test_communication_matrix_has_exact_sums_and_means():
     draws = np.array([sharding.communication_matrix([10, 0, 25, 6], 4, seed) for seed in range(400)])
     assert (draws.sum(axis=2) == [10, 0, 25, 6]).all()
@@ -212,6 +229,12 @@ def test_benchmark_words_equal_every_window(spark, documents, empty):
     assert decontamination.drop_contaminated(documents, benchmark.limit(0)).count() == len(TEXTS)
 
 
+def test_benchmark_words_keep_letters_beyond_a_to_z(spark):
+    documents = spark.createDataFrame([(1, "πριν Ο.Σ. ΕΝΑ ΔΥΟ μετά"), (2, "ο.σ. ενα δυο")], "doc_id long, text string")
+    found = decontamination.contamination_report(documents, spark.createDataFrame([(7, "Ο.Σ. ΕΝΑ ΔΥΟ")], "item_id long, text string"))
+    assert {r.doc_id: (r.n_hit, r.contaminated) for r in found.collect()} == {1: (4, True), 2: (0, False)}
+
+
 def test_repeated_lines_equal_a_plain_pass(documents, empty):
     seen, expected = set(), {}
     for i in sorted(TEXTS):
@@ -346,6 +369,19 @@ def test_main_text_of_several_articles():
     assert tag_paths.main_text(page) == "\n\n".join(["A", (LONG * 3).strip(), "B", (LONG * 2).strip(), "x"])
 
 
+@pytest.mark.parametrize("inner", ["div", "article"])
+@pytest.mark.parametrize("wrapper", ['div class="with-sidebar"', 'div class="no-sidebar wide"', 'div class="has-header"', "form", 'div class="page-header-area"'])
+def test_main_text_inside_misleading_wrappers(wrapper, inner):
+    page = f'<body><{wrapper}><nav><a>Home</a></nav><{inner}><h1>Flood</h1><p>{LONG * 2}</p><p>{LONG * 3}</p></{inner}><div class="sidebar"><p>{LONG}</p></div></{wrapper.split()[0]}><div id="comments"><p>{LONG * 9}</p></div>'
+    assert tag_paths.main_text(page) == "\n\n".join(["Flood", (LONG * 2).strip(), (LONG * 3).strip()])
+
+
+def test_deep_nesting_takes_linear_time():
+    started = time.process_time()
+    tag_paths.main_text("<body>" + f"<div class=a><p>{LONG}</i></section>" * 8000)
+    assert time.process_time() - started < 3
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, "<p>é 😀</p>")], "page_id long, url string, html string")
     assert [tuple(r) for r in tag_paths.extract_main_text(pages).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "é 😀", 3)]
