@@ -23,7 +23,8 @@ from parcelflow.llm.storage import BROADCAST_ROWS, broadcast_if_small, store, te
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Ranges are tried in this order for each character, so the commonest comes first.
+_WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 
 
 def _words(text: Column) -> Column:
@@ -52,14 +53,17 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
 
 def candidate_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """For each document that may hold windows: their places, items and words."""
-    by_size = F.when(F.size("window") >= SHINGLE_WORDS, _whole_shingles(F.col("window"), SHINGLE_WORDS))
+    # Lower case beyond A-Z only adds candidates, which the words themselves then decide. It is taken word by word,
+    # as the form of a final letter can depend on what follows.
+    lowered = windows.withColumn("lowered", F.transform("window", F.lower))
+    by_size = F.when(F.size("window") >= SHINGLE_WORDS, _whole_shingles(F.col("lowered"), SHINGLE_WORDS))
     for n in range(1, SHINGLE_WORDS):
-        by_size = by_size.when(F.size("window") == n, _whole_shingles(F.col("window"), n))
-    shingled = store(windows.select("item_id", "window", by_size.alias("shingles")), "item-windows")
+        by_size = by_size.when(F.size("window") == n, _whole_shingles(F.col("lowered"), n))
+    shingled = store(lowered.select("item_id", "window", by_size.alias("shingles")), "item-windows")
     sizes = [r[0] for r in shingled.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS))).distinct().collect()]  # 3 values at most
     wanted = broadcast_if_small(store(shingled.select(F.explode("shingles").alias("shingle")).distinct(), "item-shingles"))
 
-    words = documents.select("doc_id", _words(_ascii_lower(F.col("text"))).alias("words"))
+    words = documents.select("doc_id", F.transform(_words(F.col("text")), F.lower).alias("words"))
     postings = None
     for n in sizes or [SHINGLE_WORDS]:
         found = words.select("doc_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), n)).alias("at", "shingle"))
