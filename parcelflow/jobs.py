@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
-from parcelflow.operators import audit, merge, profile, quality
+from parcelflow.operators import audit, merge, profile, quality, versions
 from parcelflow.plans import analytics, loads, models
 from parcelflow.plans.marts import build_marts
 from parcelflow.session import scratch_folder, stored
@@ -286,13 +286,30 @@ def monthly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(RAW)
 
 
-def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rebuilt from nothing by replaying every annual and monthly file ever landed."""
+def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property dimension after all landed monthly files, the marts reworked for touched addresses after each."""
+    wh = seeded_warehouse(spark, data_dir)
+    build_marts(wh)
+    loads.monthly_backlog(wh, read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "change_feed"), CLOCK, follow_marts=True)
+    return wh.read(tables.DIM_PROPERTY)
+
+
+def _all_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every file ever landed; ``landing`` is 0 for earlier files and 1 for those in the listing."""
     now_landed = landing.csv_scan(read_table(spark, data_dir, "feed_lines")).withColumnRenamed("file_path", "_source_file").drop("line_no")
     now_landed = now_landed.unionByName(read_table(spark, data_dir, "change_feed").select(*now_landed.columns))
     before = read_table(spark, data_dir, "past_feed").select(*now_landed.columns)
-    files = before.withColumn("landing", F.lit(0)).unionByName(now_landed.withColumn("landing", F.lit(1)))
-    return loads.full_reload(seeded_warehouse(spark, data_dir), read_table(spark, data_dir, "landed_files"), files, CLOCK)
+    return before.withColumn("landing", F.lit(0)).unionByName(now_landed.withColumn("landing", F.lit(1)))
+
+
+def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rebuilt from nothing by replaying every annual and monthly file ever landed."""
+    return loads.full_reload(seeded_warehouse(spark, data_dir), read_table(spark, data_dir, "landed_files"), _all_landings(spark, data_dir), CLOCK)
+
+
+def raw_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime | None = None) -> DataFrame:
+    """Every version a sale record had in raw, with its times; given a moment, raw as it stood then."""
+    return loads.record_history(seeded_warehouse(spark, data_dir), read_table(spark, data_dir, "landed_files"), _all_landings(spark, data_dir), moment)
 
 
 def correction_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
 from parcelflow.functions.clock import clock_literal
-from parcelflow.operators import audit, merge, quality
+from parcelflow.operators import audit, merge, quality, versions
 from parcelflow.plans import models
-from parcelflow.plans.marts import build_marts
+from parcelflow.plans.marts import build_marts, refresh_marts
 from parcelflow.session import stored
 from parcelflow.sources import landing
 from parcelflow.sources.files import list_landed_files, read_lines
-from parcelflow.sources.tables import CORRECTIONS, DIM_DATE, DIM_PROPERTY, FACT, LEDGER, QUALITY, QUARANTINE, RAW, TRUSTED, Warehouse, table_sizes
+from parcelflow.sources.tables import CORRECTIONS, DIM_DATE, DIM_PROPERTY, FACT, HISTORY, LEDGER, QUALITY, QUARANTINE, RAW, TRUSTED, Warehouse, table_sizes
 
 
 
@@ -95,24 +95,36 @@ def rebuild_marts(wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:
     return sizes
 
 
+_LOADED_TABLES = (RAW, DIM_PROPERTY, DIM_DATE, FACT, CORRECTIONS)
+
+
 def _finish(
     wh: Warehouse,
+    before: dict[str, list[str]],
     staged: list[tuple[int, int]],
     report: RunReport,
     now,
     ledger_ids_paths: dict[int, str],
     fail_on_violations: bool = False,
+    rebuild: bool = True,
 ) -> None:
-    """Rebuild the marts once for all merged files, check them, then mark the files LOADED (or FAILED)."""
+    """Rebuild the marts once for all merged files, check them, then mark the files LOADED.
+
+    If that fails, so do the files, and raw and the marts go back to how they were
+    ``before`` the run; the next run can then merge the files again without adding any
+    row twice.
+    """
     if not staged:
         return
     try:
-        build_marts(wh)
+        if rebuild:
+            build_marts(wh)
         check_quality(wh, now.date(), fail_on_violations)
         record_outcomes(wh, [audit.step_outcome(i, S.LOADED, now) for i, _ in staged])
         for i, n in staged:
             report.files.append((ledger_ids_paths[i], i, S.LOADED, n, None))
     except Exception as e:
+        wh.revert(before)
         record_outcomes(wh, [audit.step_outcome(i, S.FAILED, now, message=f"mart build failed: {e}") for i, _ in staged])
         for i, n in staged:
             report.files.append((ledger_ids_paths[i], i, S.FAILED, n, str(e)))
@@ -128,6 +140,7 @@ def annual_load(
     sales are appended: what raw holds is neither rewritten nor read, but for its ids.
     """
     report, now = RunReport(), run_clock(now)
+    before = wh.versions_of(*_LOADED_TABLES)
     manifest = landing.landing_manifest(landed)
     candidates = [r["path"] for r in audit.new_annual_files(manifest, wh.read(LEDGER)).orderBy("path").collect()]
     staged_ok: list[tuple[int, int]] = []
@@ -151,7 +164,7 @@ def annual_load(
         except Exception as e:
             record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e))])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
-    _finish(wh, staged_ok, report, now, paths, fail_on_violations)
+    _finish(wh, before, staged_ok, report, now, paths, fail_on_violations)
     return report
 
 
@@ -177,13 +190,15 @@ def load_annual_folder(wh: Warehouse, folder: str, now: dt.datetime | None = Non
     )
 
 
-def _merge_monthly_file(wh: Warehouse, feed_rows: DataFrame, path: str, audit_id: int, now) -> int:
+def _merge_monthly_file(wh: Warehouse, feed_rows: DataFrame, audit_id: int, now, follow_marts: bool) -> int:
     staged = stored(feed_rows.select(*S.SOURCE_FIELDS, "_source_file"), "staged")
     n = staged.count()
     before = wh.read(RAW)
     wh.write(RAW, merge.merge_changes(before, staged, now))
     if wh.has(CORRECTIONS):
         wh.append(CORRECTIONS, merge.corrections(before, staged))
+    if follow_marts:
+        refresh_marts(wh, before, staged, now)
     record_outcomes(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
     return n
 
@@ -202,15 +217,18 @@ def monthly_backlog(
     now: dt.datetime | None = None,
     only: list[str] | None = None,
     fail_on_violations: bool = False,
+    follow_marts: bool = False,
 ) -> RunReport:
     """Apply landed archive files in run order, one change merge per file.
 
     Files whose digest equals their predecessor's are skipped; a file whose merge
     fails is marked FAILED, leaves raw as it was, and the next file proceeds. The
-    marts are rebuilt once after the last merge. A warehouse with a correction log
-    also gets each overwritten value and deleted sale.
+    marts are rebuilt once after the last merge or, with ``follow_marts``, brought up to
+    date after each one. A warehouse with a correction log also gets each overwritten
+    value and deleted sale.
     """
     report, now = RunReport(), run_clock(now)
+    before = wh.versions_of(*_LOADED_TABLES)
     manifest = landing.landing_manifest(landed)
     staged_ok: list[tuple[int, int]] = []
     paths: dict[int, str] = {}
@@ -223,13 +241,15 @@ def monthly_backlog(
             continue
         audit_id = register_file(wh, manifest, landed, no_checksums, path, now)
         paths[audit_id] = path
+        merged = wh.versions_of(*_LOADED_TABLES)
         try:
-            n = _merge_monthly_file(wh, change_feed.filter(F.col("_source_file") == path), path, audit_id, now)
+            n = _merge_monthly_file(wh, change_feed.filter(F.col("_source_file") == path), audit_id, now, follow_marts)
             staged_ok.append((audit_id, n))
         except Exception as e:
+            wh.revert(merged)
             record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e))])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
-    _finish(wh, staged_ok, report, now, paths, fail_on_violations)
+    _finish(wh, before, staged_ok, report, now, paths, fail_on_violations, rebuild=not follow_marts)
     return report
 
 
@@ -268,54 +288,60 @@ class MissingFiles(Exception):
     """Files named in the ledger or the listing whose rows are not at hand."""
 
 
+def _replay(wh: Warehouse, landed: DataFrame, files: DataFrame) -> tuple[DataFrame, list[versions.Landing], set[versions.Landing], set[versions.Landing]]:
+    """All record versions, the files that were tried, the malformed ones and those whose merge failed.
+
+    ``files`` holds the rows of all loadable files with their ``_source_file`` and
+    ``landing`` (0 for earlier landings, 1 for those in the listing).
+    """
+    ordered = versions.landings(files.filter("landing = 0"), wh.read(LEDGER), landed)
+    at_hand = {(r["_source_file"], r["landing"]) for r in files.select("_source_file", "landing").distinct().collect()}
+    malformed = {f for f in ordered if (f.path, f.number) not in at_hand}
+    tried = versions.to_merge(ordered, malformed)
+    found, failed = versions.record_versions(files, tried)
+    return found, tried, malformed, set(failed)
+
+
+def record_history(wh: Warehouse, landed: DataFrame, files: DataFrame, moment: dt.datetime | None = None) -> DataFrame:
+    """Write every version that a record had in the raw table, and return those stored at ``moment`` (default: all)."""
+    return versions.as_of(wh.write(HISTORY, _replay(wh, landed, files)[0]), moment)
+
+
 def full_reload(wh: Warehouse, landed: DataFrame, files: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Raw and the marts rebuilt from nothing out of every annual and monthly file ever landed.
 
-    ``files`` holds the rows of all loadable files with their ``_source_file`` and
-    ``landing``, which numbers the contents of a path that landed again. Annual files go
-    first: of several records with one id, those of the first file stay, so one pass
-    merges them all. The monthly archive follows in order of its dates; a file that
-    repeats the one before it is skipped, and one that fails leaves raw as it was. The
-    ledger is written anew, with a row for each file.
+    The files take effect in order of their landing, but raw is written once, with the
+    records that the last file leaves stored (see ``operators.versions``). The ledger is
+    written anew, with a row for each file that was tried.
 
     Before anything is replaced, the ledger's loaded files are compared with those at
     hand, and ``MissingFiles`` names what is missing.
     """
     now = run_clock(now)
-    at_hand = stored(files.groupBy("_source_file").agg(F.count(F.lit(1)).alias("rows")), "files")
+    at_hand = stored(files.groupBy("_source_file", "landing").agg(F.count(F.lit(1)).alias("rows")), "files")
     loaded = wh.read(LEDGER).filter(F.col("status").isin(S.STAGED, S.LOADED)).select(F.replace("s3_path", F.lit(S.LANDING_PREFIX), F.lit("")).alias("_source_file")).distinct()
     missing = [r[0] for r in loaded.join(at_hand, "_source_file", "left_anti").orderBy("_source_file").collect()]
     if missing:
         raise MissingFiles(f"no rows of {len(missing)} loaded file(s): {', '.join(missing)}")
 
-    annual = files.filter(F.col("_source_file").startswith("annual/"))
-    place = F.struct("_source_file", "landing")
-    first = annual.filter(F.col(S.KEY).isNotNull()).groupBy(F.col(S.KEY).alias("_key")).agg(F.min(place).alias("_first"))
-    later = (F.col(S.KEY) == F.col("_key")) & (place > F.col("_first"))
-    wh.write(RAW, merge.stamp_lineage(annual.join(first, later, "left_anti"), F.col("_source_file"), now))
-
-    listed = at_hand.select(F.col("_source_file").alias("path"), "rows").join(landed.select("path", "landed_ts"), "path", "left")
-    listed = listed.withColumn("file_type", F.when(F.col("path").startswith("annual/"), "ANNUAL").otherwise("MONTHLY"))
-    manifest = landing.landing_manifest(listed)
-    rows = {r["path"]: r["rows"] for r in listed.collect()}
-    gate = audit.changed_monthly_files(manifest, wh.read(LEDGER).limit(0)).filter("load").orderBy("run_order")
-    outcomes = [(path, S.LOADED, None) for path in sorted(rows) if path.startswith("annual/")]
-    for path in [r["path"] for r in gate.collect()]:
-        feed = stored(files.filter(F.col("_source_file") == path), "staged")
-        try:
-            wh.write(RAW, merge.merge_changes(wh.read(RAW), feed, now))
-            outcomes.append((path, S.LOADED, None))
-        except merge.MergeConflict as e:
-            outcomes.append((path, S.FAILED, str(e)))
+    found, tried, malformed, failed = _replay(wh, landed, files)
+    current = found.filter(F.col("valid_to").isNull())
+    wh.write(RAW, merge.stamp_lineage(current, F.col("_source_file"), now))
     build_marts(wh)
 
-    ids = wh.spark.createDataFrame([(path, i) for i, (path, _, _) in enumerate(outcomes, 1)], "path string, audit_id bigint")
-    no_checksums = wh.spark.createDataFrame([], "file_path string, sha256 string")
-    steps = [audit.step_outcome(i, status, now, rows[path] if status == S.LOADED else None, message) for i, (path, status, message) in enumerate(outcomes, 1)]
-    wh.write(LEDGER, audit.apply_updates(audit.landed_rows(ids, manifest, listed, no_checksums, now), audit.updates_frame(wh.spark, steps)))
+    rows = {(r["_source_file"], r["landing"]): r["rows"] for r in at_hand.collect()}
+    wh.write(LEDGER, wh.spark.createDataFrame([_ledger_row(i, f, rows.get((f.path, f.number)), f in malformed, f in failed, now) for i, f in enumerate(tried, 1)], S.LEDGER_SCHEMA))
     return wh.read(RAW)
 
 
+def _ledger_row(audit_id: int, file: versions.Landing, rows: int | None, malformed: bool, failed: bool, now: dt.datetime) -> tuple:
+    """The ledger's entry for one replayed file."""
+    message = "malformed record(s); file rejected" if malformed else "a stored record is changed or deleted more than once" if failed else None
+    status = S.FAILED if message else S.LOADED
+    kind = "ANNUAL" if file.annual else "MONTHLY"
+    return (audit_id, S.SOURCE_NAME, file.path.rsplit("/", 1)[-1], kind, file.digest, S.LANDING_PREFIX + file.path, status, None if message else rows, message, now, now, now)
+
+
 BACKUP = "raw.price_paid_backup"
 
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from parcelflow import schemas as S
+from parcelflow.operators.merge import stamp_lineage
 from parcelflow.operators.profile import row_counts
 from parcelflow.plans import models
+from parcelflow.session import stored
 from parcelflow.sources.tables import DIM_DATE, DIM_PROPERTY, ENRICHED_VIEW, FACT, RAW, STAGING_VIEW, Warehouse
 
 
@@ -26,3 +32,31 @@ def build_marts(wh: Warehouse, raw_table: str = RAW) -> DataFrame:
         "fact_property_transactions": wh.write(FACT, m["fact"]),
     }
     return row_counts(written).withColumnRenamed("object_name", "mart")
+
+
+def refresh_marts(wh: Warehouse, before: DataFrame, feed: DataFrame, loaded_at: dt.datetime) -> None:
+    """Bring the marts up to date after one monthly merge, as a rebuild would leave them.
+
+    Only addresses that a sale named by the file had before the merge, or has after it,
+    are worked out anew, from the sales they have now; the dimension's other rows are
+    carried over. The fact swaps the rows of the file's sales. The calendar follows the
+    fact's first and last date, so it can shrink too. ``before`` is raw before the merge.
+    """
+    enrich = lambda raw: models.enrich_transactions(models.clean_transactions(raw))
+    named = feed.filter(F.col("record_status").isin("A", "C", "D"))
+    keys = stored(named.filter(F.col(S.KEY).isNotNull()).select(S.KEY).distinct(), "named-sales")
+    merged = wh.read(RAW)
+    keyless = stamp_lineage(named.filter(F.col(S.KEY).isNull() & (F.col("record_status") == "A")), F.col("_source_file"), loaded_at)
+    written = stored(merged.join(keys, S.KEY, "left_semi").select(*S.RAW_COLUMNS).unionByName(keyless), "written-sales")
+
+    old = before.join(keys, S.KEY, "left_semi").select(*S.RAW_COLUMNS)
+    touched = stored(enrich(old.unionByName(written)).select(*[F.col(c).alias(f"_{c}") for c in S.ADDRESS]).distinct(), "touched-addresses")
+    same = F.lit(True)
+    for c in S.ADDRESS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    reworked = models.dim_property(enrich(merged).join(touched, same, "left_semi"))
+    wh.write(DIM_PROPERTY, wh.read(DIM_PROPERTY).join(touched, same, "left_anti").unionByName(reworked))
+
+    others = wh.read(FACT).join(keys, S.KEY, "left_anti").select(*S.FACT_COLUMNS)
+    fact = wh.write(FACT, others.unionByName(models.fact_transactions(enrich(written))))
+    wh.write(DIM_DATE, models.dim_date(fact))

@@ -49,6 +49,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "true",
+    "lineSep": "\n",
 }
 
 
@@ -74,7 +75,7 @@ def read_landing_csv(spark: SparkSession, paths: str | list[str], multi_line: bo
 
 def read_records(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
     """Lines of CSV files as ``file_path, record``; ``file_path`` is relative to ``root`` when given."""
-    text = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("record"))
+    text = spark.read.text(paths, lineSep="\n").select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("record"))
     if root is not None:
         prefix = root.rstrip("/") + "/"
         text = text.withColumn("file_path", F.regexp_replace("file_path", r"^.*?" + _quote_regex(prefix), ""))

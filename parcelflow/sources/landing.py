@@ -28,7 +28,7 @@ N_FIELDS = len(S.SOURCE_FIELDS)
 # One field: enclosed (possessive so that long values never backtrack) or bare.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 # A well-formed record: exactly 16 fields separated by commas.
-RECORD_PATTERN = rf"^{FIELD}(?:,{FIELD}){{{N_FIELDS - 1}}}$"
+RECORD_PATTERN = rf"^{FIELD}(?:,{FIELD}){{{N_FIELDS - 1}}}\z"
 # Each match captures one field. Records are matched with a comma put in front, so
 # every field follows a comma and no match is empty (an empty first match would make
 # the matcher step over the comma that starts the second field).

@@ -25,6 +25,7 @@ from parcelflow.session import scratch_folder
 
 # Layer databases and the tables they hold.
 RAW = "raw.price_paid"
+HISTORY = "raw.price_paid_history"
 LEDGER = "control.file_ingest_audit"
 QUALITY = "control.quality_report"
 CORRECTIONS = "control.correction_log"
@@ -161,6 +162,16 @@ class Warehouse:
         self._point(name, self.folders(backup))
         return self.read(name)
 
+    def versions_of(self, *names: str) -> dict[str, list[str]]:
+        """The current folders of those of the tables that exist, for ``revert``."""
+        return {name: self.folders(name) for name in names if self.has(name)}
+
+    def revert(self, versions: dict[str, list[str]]) -> None:
+        """Point tables back at earlier versions, if they have newer ones."""
+        for name, folders in versions.items():
+            if self.folders(name) != folders:
+                self._point(name, folders)
+
     def publish_view(self, name: str, df: DataFrame) -> None:
         """Expose a model without storing it."""
         df.createOrReplaceTempView(name.replace(".", "_"))

@@ -128,6 +128,7 @@ def run_monthly_stream(
     lines = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", 1)
+        .option("lineSep", "\n")
         .load(f"{landing_root.rstrip('/')}/monthly/archive/*/*.csv")
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("record"))
     )
