@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
+from parcelflow.operators import address_links as links
 from parcelflow.operators import audit, merge, profile, quality, versions
 from parcelflow.plans import analytics, loads, models
 from parcelflow.plans.marts import build_marts
@@ -521,6 +522,11 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.described_tables(Warehouse(spark, stored.root), empty)
 
 
+def address_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address with the main spelling of its home."""
+    return links.address_links(_enriched(spark, data_dir))
+
+
 def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of sales per market-wide price band, by county and year."""
     return analytics.price_band_mix(_enriched(spark, data_dir))

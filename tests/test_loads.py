@@ -112,7 +112,6 @@ def test_failed_run_is_retried(spark, sf):
         assert statuses[p] == (S.LOADED if loadable[p] else S.FAILED)
     clean, _, _ = _setup(spark, sf)
     loads.annual_load(clean, landed, lines, T)
-    # Replaying an insert-only file adds nothing but its null-key records again.
-    extra = wh.read(RAW).exceptAll(clean.read(RAW))
-    assert extra.filter(F.col("transaction_id").isNotNull()).count() == 0
+    # The failed run left raw as it was, so no record is added twice, not even one without an id.
+    assert wh.read(RAW).exceptAll(clean.read(RAW)).count() == 0
     assert clean.read(RAW).exceptAll(wh.read(RAW)).count() == 0
