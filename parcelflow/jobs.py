@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from parcelflow import schemas as S
 from parcelflow.operators import address_links as links
 from parcelflow.operators import audit, merge, profile, quality, versions
-from parcelflow.plans import analytics, loads, models
+from parcelflow.plans import analytics, loads, market, models
 from parcelflow.plans.marts import build_marts
 from parcelflow.session import scratch_folder, stored
 from parcelflow.sources import csv_files, landing, tables
@@ -540,3 +540,25 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales since 2025 beside the prices that earlier sales suggest, to judge the estimates."""
     return analytics.price_estimates(_enriched(spark, data_dir), dt.date(2025, 1, 1), AS_OF)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by area, property type and year with all subtotals."""
+    return market.sales_cube(_enriched(spark, data_dir))
+
+
+def bulk_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of many homes sold in one street within days of each other."""
+    return market.bulk_sales(_enriched(spark, data_dir))
+
+
+def market_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale beside the latest market figure known before its month."""
+    return market.market_at_sale(_enriched(spark, data_dir))
+
+
+def period_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different homes sold in the year up to each month, from stored monthly summaries."""
+    wh = Warehouse(spark)
+    market.summarize_months(wh, _enriched(spark, data_dir))
+    return market.homes_sold(wh)

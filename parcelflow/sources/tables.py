@@ -34,6 +34,8 @@ TRUSTED = "mart.trusted_sales"
 STAGING_VIEW = "staging.stg_land_registry_price_paid"
 ENRICHED_VIEW = "intermediate.int_property_transactions"
 DIM_PROPERTY = "mart.dim_property"
+MONTHLY_HOMES = "mart.monthly_homes_sold"
+MONTH_TOTALS = "mart.month_totals"
 DIM_DATE = "mart.dim_date"
 FACT = "mart.fact_property_transactions"
 LAYERS = ["raw", "staging", "intermediate", "mart", "control"]
