@@ -295,6 +295,11 @@ def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(tables.DIM_PROPERTY)
 
 
+def resume_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish the loads that the ledger shows as stopped halfway."""
+    return loads.resume_loads(seeded_warehouse(spark, data_dir), read_table(spark, data_dir, "past_feed"), CLOCK)
+
+
 def _all_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every file ever landed; ``landing`` is 0 for earlier files and 1 for those in the listing."""
     now_landed = landing.csv_scan(read_table(spark, data_dir, "feed_lines")).withColumnRenamed("file_path", "_source_file").drop("line_no")
@@ -562,3 +567,10 @@ def period_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     market.summarize_months(wh, _enriched(spark, data_dir))
     return market.homes_sold(wh)
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered and expected sales of each month that the monthly files cover."""
+    columns = [S.KEY, "record_status", "date_of_transfer", "_source_file"]
+    feeds = read_table(spark, data_dir, "past_feed").select(*columns).unionByName(read_table(spark, data_dir, "change_feed").select(*columns))
+    return market.month_completeness(feeds)

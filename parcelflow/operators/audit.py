@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
 from parcelflow.functions.clock import clock_literal
+from parcelflow.sources.landing import landing_manifest
 
 
 def _s3_path(path: Column) -> Column:
@@ -199,6 +200,16 @@ def ledger_latest_status(ledger: DataFrame) -> DataFrame:
     return _latest_rows(ledger).select("file_type", "file_name", "l.audit_id", "l.status", "attempts")
 
 
+def unfinished_files(ledger: DataFrame) -> DataFrame:
+    """Landed annual and archive files whose latest ledger row is LANDED or STAGED: path, kind, audit_id and status."""
+    latest = ledger.groupBy("s3_path").agg(F.max(F.struct("audit_id", "updated_ts", "status")).alias("l"))
+    ours = latest.filter(F.col("s3_path").startswith(S.LANDING_PREFIX))
+    path = F.substring("s3_path", len(S.LANDING_PREFIX) + 1, 2**31 - 1)
+    listed = ours.select(path.alias("path"), "l.updated_ts", "l.audit_id", "l.status")
+    kinds = landing_manifest(listed.select("path", F.col("updated_ts").alias("landed_ts"))).select("path", "kind")
+    return listed.join(kinds, "path").filter(F.col("status").isin(S.LANDED, S.STAGED)).select("path", "kind", "audit_id", "status")
+
+
 def step_outcome(audit_id: int, status: str, now: dt.datetime, row_count: int | None = None, message: str | None = None):
     """One ledger update as a plain tuple, for ``updates_frame``."""
     return (audit_id, status, now, row_count, message)

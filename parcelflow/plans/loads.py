@@ -269,6 +269,38 @@ def monthly_load(
     return monthly_backlog(wh, landed, change_feed, now, only=[chosen], fail_on_violations=fail_on_violations)
 
 
+def resume_loads(wh: Warehouse, files: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Finish loads that stopped halfway, merging nothing twice; one row per unfinished file.
+
+    A LANDED file was never merged: its rows, in ``files``, are merged now, and it becomes
+    STAGED at once, so that another stop leaves no doubt. A STAGED one only waits for the
+    marts. These are rebuilt once, which settles both. A merge that fails leaves raw as it
+    was and the file FAILED.
+    """
+    now, outcomes = run_clock(now), []
+    for file in audit.unfinished_files(wh.read(LEDGER)).orderBy("audit_id", "path").collect():
+        status, counts = S.LOADED, (0, 0, 0)
+        if file["status"] == S.LANDED:
+            before, folders = wh.read(RAW), wh.versions_of(RAW)
+            try:
+                staged = stored(files.filter(F.col("_source_file") == file["path"]).select(*S.SOURCE_FIELDS, "_source_file"), "staged")
+                if file["kind"] == "annual":
+                    counts = (wh.append(RAW, merge.new_sales(before, merge.stamp_lineage(staged, F.col("_source_file"), now))), 0, 0)
+                else:
+                    expected = merge.merge_counts(before, staged).first()
+                    wh.write(RAW, merge.merge_changes(before, staged, now))
+                    counts = tuple(expected[1:4]) if expected else counts
+                record_outcomes(wh, [audit.step_outcome(file["audit_id"], S.STAGED, now, staged.count())])
+            except Exception as e:
+                wh.revert(folders)
+                status, counts = S.FAILED, (0, 0, 0)
+                record_outcomes(wh, [audit.step_outcome(file["audit_id"], S.FAILED, now, message=str(e))])
+        outcomes.append((file["path"], file["status"], status, *counts))
+    if outcomes:
+        rebuild_marts(wh, now)
+    return wh.spark.createDataFrame(outcomes, "path string, old_status string, new_status string, rows_inserted bigint, rows_updated bigint, rows_deleted bigint")
+
+
 def start_correction_log(wh: Warehouse) -> None:
     """Create the empty log; later monthly loads add to it."""
     if not wh.has(CORRECTIONS):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
+from parcelflow.functions import try_date
 from parcelflow.session import stored
+from parcelflow.sources.landing import ARCHIVE_PATTERN
 from parcelflow.sources.tables import MONTHLY_HOMES, Warehouse
 
 
@@ -105,3 +109,41 @@ def homes_sold(wh: Warehouse, months: int = 12) -> DataFrame:
     spans = _together(spread, kept.select("county", month), ["county", month], "left_semi")
     merged = spans.groupBy("county", month).agg(F.sum("sales").alias("sales"), F.theta_union_agg("homes", _SUMMARY_SIZE).alias("homes"))
     return merged.select("county", month, "sales", F.theta_sketch_estimate("homes").cast("bigint").alias("homes_sold"))
+
+
+def month_completeness(feeds: DataFrame, longest_delay: int = 12) -> DataFrame:
+    """How many sales each recent month will have once late registrations are in.
+
+    ``feeds`` holds the rows of monthly files. How much a month grows from one month of
+    delay to the next is taken from all months that are old enough; the missing growth
+    steps of newer months are then made up for. Spark counts sales by month and delay;
+    only these counts, one row for each pair, are worked on afterwards.
+    """
+    file_date = F.try_to_date(F.regexp_extract("_source_file", ARCHIVE_PATTERN, 2), "yyyyMMdd")
+    archived = feeds.select(S.KEY, "record_status", try_date(F.col("date_of_transfer")).alias("sold"), file_date.alias("file_date")).filter("file_date is not null")
+    number = lambda c: F.year(c) * 12 + F.month(c) - 1
+    first, last = archived.agg(F.min(number("file_date")), F.max(number("file_date"))).first()
+    columns = "sale_month date, registered bigint, expected double, completeness double"
+    if first is None:
+        return feeds.sparkSession.createDataFrame([], columns)
+    added = archived.filter((F.col("record_status") == "A") & F.col(S.KEY).isNotNull())
+    sales = added.groupBy(S.KEY).agg(number(F.min("sold")).alias("month"), number(F.min("file_date")).alias("file_month"))
+    delay = F.col("file_month") - F.col("month")
+    counted = sales.filter((F.col("month") >= first) & delay.between(0, longest_delay)).groupBy("month", delay.alias("delay")).count().collect()
+
+    by_delay = {(r["month"], r["delay"]): r["count"] for r in counted}
+    upto = lambda month, most: sum(by_delay.get((month, d), 0) for d in range(most + 1))
+    growth = {}
+    for d in range(1, longest_delay + 1):
+        old_enough = range(first, last - d + 1)
+        before = sum(upto(m, d - 1) for m in old_enough)
+        growth[d] = sum(upto(m, d) for m in old_enough) / before if before else 1.0
+    rows = []
+    for month in range(first, last + 1):
+        known = min(longest_delay, last - month)
+        registered = upto(month, known)
+        expected = float(registered)
+        for d in range(last - month + 1, longest_delay + 1):
+            expected *= growth[d]
+        rows.append((dt.date(month // 12, month % 12 + 1, 1), registered, expected, registered / expected if expected else None))
+    return feeds.sparkSession.createDataFrame(rows, columns)

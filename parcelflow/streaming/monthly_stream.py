@@ -15,6 +15,7 @@ predecessor.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from parcelflow.sources import landing
 from parcelflow.sources.csv_files import parse_records
 from parcelflow.sources.tables import LEDGER, RAW, Warehouse
 
+AfterMerge = Callable[[Warehouse, str, str], None]
+
 PROGRESS = "control.monthly_stream_progress"
 PROGRESS_SCHEMA = "stream string, batch_id bigint, path string, digest string, outcome string"
 
@@ -48,7 +51,7 @@ def _digest_of(path: str) -> str | None:
 class MonthlyStream:
     """Applies each arriving archive file to a warehouse; used as a ``foreachBatch`` sink."""
 
-    def __init__(self, wh: Warehouse, landing_root: str, landed: DataFrame, now: dt.datetime, rebuild_marts: bool = True, name: str = "monthly"):
+    def __init__(self, wh: Warehouse, landing_root: str, landed: DataFrame, now: dt.datetime, rebuild_marts: bool = True, name: str = "monthly", after_merge: AfterMerge | None = None):
         self.wh = wh
         self.name = name
         self.root = landing_root.rstrip("/")
@@ -56,6 +59,7 @@ class MonthlyStream:
         self.manifest = landing.landing_manifest(landed)
         self.now = now
         self.rebuild_marts = rebuild_marts
+        self.after_merge = after_merge
         if not wh.has(PROGRESS):
             wh.write(PROGRESS, wh.spark.createDataFrame([], PROGRESS_SCHEMA))
 
@@ -97,6 +101,8 @@ class MonthlyStream:
             if not self.wh.written(RAW, label):
                 staged = stored(parse_records(records).select(*S.SOURCE_FIELDS, F.col("file_path").alias("_source_file")), "staged")
                 self.wh.write(RAW, merge.merge_changes(self.wh.read(RAW), staged, self.now), label)
+            if self.after_merge:
+                self.after_merge(self.wh, path, label)
             n = records.count()
             if self.rebuild_marts:
                 record_outcomes(self.wh, [audit.step_outcome(audit_id, S.STAGED, self.now, row_count=n)])
@@ -117,14 +123,17 @@ def run_monthly_stream(
     landed: DataFrame,
     now: dt.datetime,
     rebuild_marts: bool = True,
+    after_merge: AfterMerge | None = None,
 ) -> DataFrame:
     """Process every archive file now in the landing folder, one per batch, then stop.
 
     Call again with the same ``checkpoint`` to continue with files landed since;
-    the stream picks files in order of modification time. Returns the raw table.
+    the stream picks files in order of modification time. ``after_merge`` is called with
+    the warehouse, the path and the label of each merged file; after a stop it can be
+    called again for the same one. Returns the raw table.
     """
     spark = wh.spark
-    sink = MonthlyStream(wh, landing_root, landed, now, rebuild_marts, name=checkpoint)
+    sink = MonthlyStream(wh, landing_root, landed, now, rebuild_marts, name=checkpoint, after_merge=after_merge)
     lines = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", 1)
