@@ -258,4 +258,5 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each class, that with the smallest id, with all its columns."""
     others = store(link_near_duplicates(documents).where("class_id <> doc_id").select(F.col("doc_id").alias("copy_id")).distinct(), "copies-to-drop")
-    return documents.join(others, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    return rows.join(others, F.col("row.doc_id") == F.col("copy_id"), "left_anti").select("row.*")

@@ -48,11 +48,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """All documents and columns, with repeated passages gone from ``text``, and how many lines went."""
+    """All documents and columns, with repeated passages gone from ``text``, and how many lines went.
+
+    A column that is already called ``n_removed_lines`` gives way to the new one.
+    """
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     removed = repeated_lines(documents).withColumnRenamed("doc_id", "repeated_id")
-    joined = documents.join(removed, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left")
+    joined = rows.join(removed, F.col("row.doc_id").eqNullSafe(F.col("repeated_id")), "left")
+    joined = joined.withColumn("all_lines", F.when(F.col("removed_lines").isNotNull(), F.split("row.text", "\n")))
     places = F.sequence(F.lit(0), F.size("all_lines") - 1)
     kept = F.transform(F.array_except(places, "removed_lines"), lambda i: F.get("all_lines", i))
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = joined.withColumn("all_lines", F.when(F.col("removed_lines").isNotNull(), F.split("text", "\n")))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns], F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed_lines"))
+    text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    others = [c for c in documents.columns if c != "n_removed_lines"]
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in others], F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed_lines"))
