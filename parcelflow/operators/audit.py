@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
+from parcelflow.functions.cleaning import keep_if_null
 from parcelflow.functions.clock import clock_literal
 from parcelflow.sources.landing import landing_manifest
 
@@ -156,10 +157,10 @@ def apply_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
         "file_checksum",
         "s3_path",
         F.when(hit, F.col("_status")).otherwise(F.col("status")).alias("status"),
-        F.when(hit, F.coalesce("_rows", "row_count")).otherwise(F.col("row_count")).alias("row_count"),
-        F.when(hit, F.coalesce("_msg", "error_message")).otherwise(F.col("error_message")).alias("error_message"),
+        F.when(hit, keep_if_null("_rows", "row_count")).otherwise(F.col("row_count")).alias("row_count"),
+        F.when(hit, keep_if_null("_msg", "error_message")).otherwise(F.col("error_message")).alias("error_message"),
         "started_ts",
-        F.when(hit, F.coalesce("_done", "completed_ts")).otherwise(F.col("completed_ts")).alias("completed_ts"),
+        F.when(hit, keep_if_null("_done", "completed_ts")).otherwise(F.col("completed_ts")).alias("completed_ts"),
         F.when(hit, F.col("_ts")).otherwise(F.col("updated_ts")).alias("updated_ts"),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
 from parcelflow.functions import (
+    add_days,
     blank_to_null,
     day_name,
     day_of_week,
@@ -104,7 +105,7 @@ def dim_date(enriched: DataFrame, capacity: int = CALENDAR_CAPACITY) -> DataFram
     most ``capacity`` rows. No valid date gives no rows.
     """
     bounds = date_bounds(enriched)
-    last = F.least(F.col("max_date"), F.date_add(F.col("min_date"), capacity - 1))
+    last = F.least(F.col("max_date"), add_days(F.col("min_date"), capacity - 1))
     days = bounds.select(F.explode(F.sequence(F.col("min_date"), last)).alias("date_day"))
     d = F.col("date_day")
     return days.select(

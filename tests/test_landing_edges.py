@@ -101,3 +101,26 @@ def test_spark_csv_reader_multi_line(spark, tmp_path):
     folder = csv_files.write_landing_csv(df, str(tmp_path / "ml"))
     back = csv_files.read_landing_csv(spark, folder, multi_line=True).first()
     assert back["street"] == "LINE ONE\nLINE TWO" and back["saon"] is None
+
+
+def test_nothing_may_follow_a_closing_quote(spark):
+    """A carriage return there rejects the file; inside a value it is text."""
+    inside = GOOD.replace('"a,b"', '"a\rb"')
+    files = {"good.csv": [GOOD], "inside.csv": [inside], "after.csv": [GOOD[:-1] + '"A"\r'], "feed.csv": [GOOD[:-1] + '"A"\n']}
+    assert {r["file_path"]: r["loadable"] for r in landing.strict_load(_lines(spark, files)).collect()} == {"good.csv": True, "inside.csv": True, "after.csv": False, "feed.csv": False}
+
+
+def test_carriage_returns_survive_the_round_trip(spark, tmp_path):
+    row = ["{ID-1}", "1\r2", "\r", *["x"] * (len(S.SOURCE_FIELDS) - 3)]
+    folder = csv_files.write_landing_csv(spark.createDataFrame([row], S.SOURCE_SCHEMA), str(tmp_path / "out"))
+    back = csv_files.parse_records(csv_files.read_records(spark, folder)).drop("file_path").collect()
+    assert [list(r) for r in back] == [row]
+
+
+def test_preview_shows_ten_stored_rows(spark, data_root):
+    from parcelflow import jobs
+
+    raw = jobs.read_table(spark, f"{data_root}/odd", "price_paid")
+    shown = jobs.raw_preview(spark, f"{data_root}/odd")
+    assert shown.count() == 10 and shown.columns == raw.columns
+    assert shown.exceptAll(raw).count() == 0
