@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelflow import schemas as S
 from parcelflow.operators import address_links as links
-from parcelflow.operators import audit, merge, profile, quality, versions
+from parcelflow.operators import audit, comparables, merge, profile, quality, versions
 from parcelflow.plans import analytics, loads, market, models
 from parcelflow.plans.marts import build_marts
 from parcelflow.session import scratch_folder, stored
@@ -557,6 +557,12 @@ def bulk_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.bulk_sales(_enriched(spark, data_dir))
 
 
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 most comparable earlier sales of each sale, to judge its price by."""
+    sales = analytics.once_sales(_enriched(spark, data_dir), *comparables.AREA, "street", "town_city")
+    return comparables.comparable_sales(sales)
+
+
 def market_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale beside the latest market figure known before its month."""
     return market.market_at_sale(_enriched(spark, data_dir))

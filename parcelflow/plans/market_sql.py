@@ -51,3 +51,17 @@ SELECT m.county, month, count(*) AS sales, count(DISTINCT {_HOME}) AS homes_sold
 FROM m JOIN e ON m.county IS NOT DISTINCT FROM e.county AND transaction_month_start BETWEEN month - INTERVAL 11 MONTH AND month
 GROUP BY m.county, month
 """
+
+# Each sale with its 5 best earlier sales of other addresses: same postcode first, then same street, then the latest.
+COMPARABLE_SALES_SQL = f"""
+WITH e AS (SELECT *, {_HOME} AS home FROM ({ENRICHED_SALES_SQL})
+  WHERE transaction_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1),
+s AS (SELECT * FROM e WHERE date_of_transfer IS NOT NULL AND price > 0)
+SELECT a.transaction_id, row_number() OVER (PARTITION BY a.transaction_id ORDER BY
+    CASE WHEN a.postcode = b.postcode AND trim(a.postcode) <> '' THEN 0 WHEN a.street = b.street AND a.town_city = b.town_city THEN 1 ELSE 2 END,
+    b.date_of_transfer DESC, b.transaction_id)::int AS rank,
+  b.transaction_id AS comparable_id, b.date_of_transfer AS comparable_date, b.price::decimal(38,0) AS comparable_price
+FROM s a JOIN s b ON a.property_type = b.property_type AND a.district = b.district AND a.county = b.county
+  AND b.date_of_transfer BETWEEN a.date_of_transfer - 730 AND a.date_of_transfer - 1 AND a.home <> b.home
+QUALIFY rank <= 5
+"""

@@ -12,6 +12,7 @@ CASES = {
     "sales_cube": (jobs.sales_cube, market_sql.SALES_CUBE_SQL),
     "bulk_sales": (jobs.bulk_sales, market_sql.BULK_SALES_SQL),
     "market_at_sale": (jobs.market_at_sale, market_sql.MARKET_AT_SALE_SQL),
+    "comparable_sales": (jobs.comparable_sales, market_sql.COMPARABLE_SALES_SQL),
 }
 
 
