@@ -10,7 +10,9 @@ failed file changes nothing and is offered again by the next run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,9 +108,11 @@ def _finish(
     now,
     ledger_ids_paths: dict[int, str],
     fail_on_violations: bool = False,
-    rebuild: bool = True,
+    settle: Callable[[], None] | None = None,
 ) -> None:
-    """Rebuild the marts once for all merged files, check them, then mark the files LOADED.
+    """Bring the tables up to date once for all merged files, check them, then mark the files LOADED.
+
+    ``settle`` does what the merges left to do; by default, the marts are rebuilt.
 
     If that fails, so do the files, and raw and the marts go back to how they were
     ``before`` the run; the next run can then merge the files again without adding any
@@ -117,8 +121,7 @@ def _finish(
     if not staged:
         return
     try:
-        if rebuild:
-            build_marts(wh)
+        settle() if settle else build_marts(wh)
         check_quality(wh, now.date(), fail_on_violations)
         record_outcomes(wh, [audit.step_outcome(i, S.LOADED, now) for i, _ in staged])
         for i, n in staged:
@@ -190,17 +193,39 @@ def load_annual_folder(wh: Warehouse, folder: str, now: dt.datetime | None = Non
     )
 
 
-def _merge_monthly_file(wh: Warehouse, feed_rows: DataFrame, audit_id: int, now, follow_marts: bool) -> int:
-    staged = stored(feed_rows.select(*S.SOURCE_FIELDS, "_source_file"), "staged")
-    n = staged.count()
+def _merge_into_tables(wh: Warehouse, staged: DataFrame, now) -> None:
+    """Merge one monthly file and bring the marts up to date at once."""
     before = wh.read(RAW)
     wh.write(RAW, merge.merge_changes(before, staged, now))
     if wh.has(CORRECTIONS):
         wh.append(CORRECTIONS, merge.corrections(before, staged))
-    if follow_marts:
-        refresh_marts(wh, before, staged, now)
-    record_outcomes(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
-    return n
+    refresh_marts(wh, before, staged, now)
+
+
+class _NamedSales:
+    """The stored sales that monthly files name, merged file by file apart from all others.
+
+    Raw is read and written once, however many files there are; between files only these
+    few sales are rewritten.
+    """
+
+    def __init__(self, wh: Warehouse, feeds: DataFrame):
+        self.wh, self.raw, self.corrections = wh, wh.read(RAW), []
+        self.ids = stored(feeds.filter(F.col(S.KEY).isNotNull()).select(S.KEY).distinct(), "named-ids")
+        self.sales = stored(self.raw.join(self.ids, S.KEY, "left_semi").select(*S.RAW_COLUMNS), "named-sales")
+
+    def merge(self, staged: DataFrame, now) -> None:
+        merged = stored(merge.merge_changes(self.sales, staged, now), "named-sales")
+        if self.wh.has(CORRECTIONS):
+            self.corrections.append(merge.corrections(self.sales, staged))
+        self.sales = merged
+
+    def write(self) -> None:
+        """Put the merged sales back among the others."""
+        others = self.raw.join(self.ids, S.KEY, "left_anti").select(*S.RAW_COLUMNS)
+        self.wh.write(RAW, others.unionByName(self.sales))
+        if self.corrections:
+            self.wh.append(CORRECTIONS, reduce(DataFrame.unionByName, self.corrections))
 
 
 def monthly_files(wh: Warehouse, landed: DataFrame) -> list[tuple[str, bool]]:
@@ -219,7 +244,7 @@ def monthly_backlog(
     fail_on_violations: bool = False,
     follow_marts: bool = False,
 ) -> RunReport:
-    """Apply landed archive files in run order, one change merge per file.
+    """Apply landed archive files in run order, one change merge per file, and write raw once.
 
     Files whose digest equals their predecessor's are skipped; a file whose merge
     fails is marked FAILED, leaves raw as it was, and the next file proceeds. The
@@ -233,9 +258,10 @@ def monthly_backlog(
     staged_ok: list[tuple[int, int]] = []
     paths: dict[int, str] = {}
     no_checksums = wh.spark.createDataFrame([], "file_path string, sha256 string")
-    for path, load in monthly_files(wh, landed):
-        if only is not None and path not in only:
-            continue
+    files = [(path, load) for path, load in monthly_files(wh, landed) if only is None or path in only]
+    loaded = [path for path, load in files if load]
+    named = None if follow_marts or not loaded else _NamedSales(wh, change_feed.filter(F.col("_source_file").isin(loaded)))
+    for path, load in files:
         if not load:
             report.files.append((path, None, "SKIPPED", None, None))
             continue
@@ -243,13 +269,27 @@ def monthly_backlog(
         paths[audit_id] = path
         merged = wh.versions_of(*_LOADED_TABLES)
         try:
-            n = _merge_monthly_file(wh, change_feed.filter(F.col("_source_file") == path), audit_id, now, follow_marts)
+            staged = stored(change_feed.filter(F.col("_source_file") == path).select(*S.SOURCE_FIELDS, "_source_file"), "staged")
+            n = staged.count()
+            if named:
+                named.merge(staged, now)
+            else:
+                _merge_into_tables(wh, staged, now)
+                record_outcomes(wh, [audit.step_outcome(audit_id, S.STAGED, now, row_count=n)])
             staged_ok.append((audit_id, n))
         except Exception as e:
             wh.revert(merged)
             record_outcomes(wh, [audit.step_outcome(audit_id, S.FAILED, now, message=str(e))])
             report.files.append((path, audit_id, S.FAILED, None, str(e)))
-    _finish(wh, before, staged_ok, report, now, paths, fail_on_violations, rebuild=not follow_marts)
+
+    def settle() -> None:
+        if named:
+            named.write()
+            # Until raw is written the files count as LANDED, so a run cut off before merges them again.
+            record_outcomes(wh, [audit.step_outcome(i, S.STAGED, now, row_count=n) for i, n in staged_ok])
+            build_marts(wh)
+
+    _finish(wh, before, staged_ok, report, now, paths, fail_on_violations, settle)
     return report
 
 
