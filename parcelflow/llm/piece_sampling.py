@@ -27,7 +27,7 @@ from parcelflow.llm.storage import text_or_empty
 from parcelflow.llm.text_arrays import U64, TextBlock, mix, prefix_hashes, ranges, slice_hashes, text_blocks
 from parcelflow.session import ship_library
 
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 2_000_000
 _PREFIX_BITS = 20
 _SPACE_MARK = 0x2581
 _OUTSIDE = 0x110000  # stands for a literal space mark, which must not decode to a space
@@ -87,41 +87,35 @@ def load_pieces(model: bytes) -> PieceTable:
     return PieceTable(model)
 
 
-def _lattice(table: PieceTable, sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lattice(table: PieceTable, sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each character of each unit: the drawing odds and ids of the pieces that end there.
 
-    Row ``first[u] + t`` belongs to character t of unit u; column k to a piece of k + 1 characters.
+    Rows lie character by character, long units first, so that all units advance at once:
+    row ``first[t] + rank[u]`` belongs to character t of unit u. Column k belongs to a
+    piece of k + 1 characters.
     """
-    first = np.cumsum(lengths) - lengths
-    total = int(lengths.sum())
-    span = min(table.longest, int(lengths.max()))
-    odds, ids = np.zeros((total, span), np.float32), np.full((total, span), -1, np.int32)
     by_length = np.argsort(-lengths, kind="stable")
-    counts = np.searchsorted(-lengths[by_length], -np.arange(1, lengths.max() + 1), side="right")
-    weights = np.zeros((total, span))
-    place = ranges(np.zeros(len(lengths), np.int64), lengths)
-    end = np.repeat(starts, lengths) + place + 1
+    rank = np.empty_like(by_length)
+    rank[by_length] = np.arange(len(lengths))
+    longest = int(lengths.max())
+    counts = np.searchsorted(-lengths[by_length], -np.arange(1, longest + 1), side="right")
+    first = np.cumsum(counts) - counts
+    span = min(table.longest, longest)
+    end = starts[by_length][ranges(np.zeros(longest, np.int64), counts)] + np.repeat(np.arange(1, longest + 1), counts)
+    weights, ids = np.zeros((span, len(end))), np.full((len(end), span), -1, np.int32)
     for k in range(span):
-        node = np.flatnonzero(place >= k)
-        ids[node, k], weights[node, k] = table.find(slice_hashes(sums, end[node] - k - 1, end[node]))
-    weights[:, 0] = np.where(weights[:, 0] > 0, weights[:, 0], table.outside_weight)
-    # Logarithm of the weight of all paths to each character.
-    reached = np.zeros(total)
-    for t in range(int(lengths.max())):
-        node = first[by_length[: counts[t]]] + t
-        width = min(span, t + 1)
-        ways = weights[node, :width]
-        # Relative to the character before, so that long paths don't vanish.
-        if t:
-            before = reached[node[:, None] - 1 - np.arange(width)]
-            if width == t + 1:
-                before[:, t] = 0
-            ways = ways * np.exp(before - reached[node - 1][:, None])
-        reach = ways.sum(axis=1)
-        odds[node, : ways.shape[1]] = np.cumsum(ways, axis=1) / reach[:, None]
-        odds[node, ways.shape[1] - 1 :] = 1
-        reached[node] = np.log(reach) + (reached[node - 1] if t else 0)
-    return odds, ids, first
+        ids[first[k] :, k], weights[k, first[k] :] = table.find(slice_hashes(sums, end[first[k] :] - k - 1, end[first[k] :]))
+    weights[0][weights[0] == 0] = table.outside_weight
+    odds = np.empty((len(end), span), np.float32)
+    # Weight of all paths to each of the last characters, relative to the very last, so that long paths don't vanish.
+    earlier = np.zeros((span, len(lengths)))
+    earlier[0] = 1
+    for a, n in zip(first, counts, strict=True):
+        earlier = earlier[:, :n]
+        ways = np.cumsum(weights[:, a : a + n] * earlier, axis=0)
+        odds[a : a + n] = (ways / ways[-1]).T
+        earlier = np.concatenate([np.ones((1, n)), np.minimum(earlier[:-1] / ways[-1], 1e290)])
+    return odds, ids, first, rank
 
 
 def sample_block(table: PieceTable, block: TextBlock, keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,19 +134,18 @@ def sample_block(table: PieceTable, block: TextBlock, keys: np.ndarray, seed: in
     marked = np.where(chars == _SPACE_MARK, _OUTSIDE, np.where(chars == 32, _SPACE_MARK, chars))
     sums = prefix_hashes(_codes(marked))
     _, example, unit = np.unique(slice_hashes(sums, starts, starts + lengths), return_index=True, return_inverse=True)
-    odds, ids, first = _lattice(table, sums, starts[example], lengths[example])
+    odds, ids, first, rank = _lattice(table, sums, starts[example], lengths[example])
 
     # Walk all units back from their ends at once, one piece a step.
-    at, left, active = first[unit] + lengths - 1, lengths.copy(), np.arange(len(starts))
+    rank, left, active = rank[unit], lengths.copy(), np.arange(len(starts))
     row = rows[starts]
     stream = mix(keys[row] + mix((starts - bounds[row]).astype(U64) + mix(np.array([seed], U64))))
     places, pieces = [], []
     while len(active):
         draw = (mix(stream[active] + left[active].astype(U64)) >> U64(40)).astype(np.float32) / np.float32(1 << 24)
-        node = at[active]
+        node = first[left[active] - 1] + rank[active]
         size = (odds[node] <= draw[:, None]).sum(axis=1) + 1
         left[active] -= size
-        at[active] -= size
         places.append(starts[active] + left[active])
         pieces.append(ids[node, size - 1])
         active = active[left[active] > 0]
