@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm.components import connected_components
+from parcelflow.llm.lookups import look_up
 from parcelflow.llm.storage import store, text_or_empty
 from parcelflow.llm.text_arrays import BYTE_CODES, U64, byte_table, mix, prefix_hashes, slice_hashes, text_blocks, window_hashes
 from parcelflow.session import ship_library
@@ -231,7 +232,7 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts"))
     members = (
-        groups.join(sizes, "component").join(copies.select(F.col("head").alias("id"), "copies"), "id")
+        look_up(groups, {"component": sizes}).join(copies.select(F.col("head").alias("id"), "copies"), "id")
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     )
     packed = F.arrow_udf(_pack_sets, "binary")
@@ -251,7 +252,7 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
         .join(classes, F.col("head") == F.col("id"), "left")
         .select("print", F.coalesce("component", "head").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    by_document = embedded.select("doc_id", "print").join(found, "print").select(F.col("doc_id").alias("id"), "class_id", "n_links").dropDuplicates(["id"])
+    by_document = look_up(embedded.select("doc_id", "print"), {"print": found}).select(F.col("doc_id").alias("id"), "class_id", "n_links").dropDuplicates(["id"])
     return texts.select("doc_id").join(by_document, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.llm.lookups import look_up
 from parcelflow.llm.storage import store
 
 
@@ -23,12 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         joined = both.groupBy("a").agg(F.min(order("b")).alias("least")).select(F.col("a").alias("id"), F.least("least", order("a"))["id"].alias("to"))
         joined = store(joined, "joined")
         rounds.append(joined)
-        left = rest.join(joined.toDF("a", "x"), "a").join(joined.toDF("b", "y"), "b")
+        left = look_up(rest, {"a": joined.toDF("a", "x"), "b": joined.toDF("b", "y")})
         rest = store(left.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "edges")
     if not rounds:
         return rest.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    found = rounds[0]
-    for joined in rounds[1:]:
-        found = found.join(joined.toDF("to", "next"), "to", "left").select("id", F.coalesce("next", "to").alias("to"))
+    # From the last round back, each node takes over where its neighbour ended.
+    found = rounds[-1]
+    for joined in reversed(rounds[:-1]):
+        found = look_up(joined, {"to": found.toDF("to", "next")}, "left").select("id", F.coalesce("next", "to").alias("to"))
+    found = store(found, "ends")
     names = found.groupBy("to").agg(F.min("id").alias("component"))
-    return found.join(names, "to").select("id", "component")
+    return store(look_up(found, {"to": names}).select("id", "component"), "components")
