@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -68,3 +69,12 @@ def test_address_history_and_price_bands(spark):
     mix = {(r.county, r.band): (r.sales, r.share) for r in analytics.price_band_mix(sales, 3).collect()}
     assert mix == {("K", 1): (1, 0.5), ("K", 2): (1, 0.5), (None, 3): (1, 1.0)}
     assert analytics.price_band_mix(sales, 1).agg(F.max("band")).first()[0] == 1
+
+
+def test_price_bands_equal_sorted_ranks(spark):
+    prices = [(i * i * 7919) % 501 + 1 for i in range(2000)]
+    rows = [("P", "1", None, str(i), dt.date(2020, 1, 1), Decimal(p), "K", 2020) for i, p in enumerate(prices)]
+    limits = [sorted(prices)[-(-k * len(prices) // 7) - 1] for k in range(1, 7)]
+    expected = Counter(1 + sum(x < p for x in limits) for p in prices)
+    assert {r.band: r.sales for r in analytics.price_band_mix(_sales(spark, rows), 7).collect()} == expected
+    assert analytics.price_band_mix(_sales(spark, []), 7).count() == 0
