@@ -195,7 +195,10 @@ def fit_likeness(documents: DataFrame, labels: DataFrame) -> LikenessModel:
     shares[:, counts["bucket"]] += counts[["trusted", "corpus"]].to_numpy().T
     shares /= shares.sum(axis=1, keepdims=True)
     model = LikenessModel(np.round(np.log(shares[0] / shares[1]) * UNIT).astype(np.int32))
-    scored = rows.where("labelled_id is not null").select("good", model.metrics(F.col("text")).alias("m")).where(~base_failed(F.col("m.n_words"), F.col("m.n_repeat_words"))).select("good", "m.score").toPandas()
+    # A filter on the metrics would have Spark measure each text twice, in two Python processes a task.
+    measured = rows.where("labelled_id is not null").select("good", model.metrics(F.col("text")).alias("m"))
+    scored = measured.select("good", "m.score", base_failed(F.col("m.n_words"), F.col("m.n_repeat_words")).alias("failed")).toPandas()
+    scored = scored[~scored["failed"]]
     model.threshold = _threshold(scored["score"].to_numpy(), scored["good"].to_numpy() == 1)
     return model
 
