@@ -26,21 +26,27 @@ def _together(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> D
 def sales_cube(enriched: DataFrame) -> DataFrame:
     """Sales by area, property type and year with all subtotals, and how many different homes each total holds.
 
-    Homes are counted in two steps: sales are first added up per total and address, then
-    per total, so even the grand total is spread over all tasks.
+    Sales are first added up per district, type and year; only these sums are added up
+    further. Homes are counted by address: each names the totals that hold it, once each, so
+    no home is shuffled for every total and even the grand total is spread over all tasks.
     """
     areas = {"all": [], "county": ["county"], "district": ["county", "district"]}
     kind, year = "property_type_description", "transaction_year"
-    finest = enriched.groupBy("county", "district", kind, year, *S.ADDRESS).agg(F.count(F.lit(1)).alias("sales"), F.sum("price").cast("decimal(38,0)").alias("total_price"))
+    finest = ["county", "district", kind, year]
 
-    def total(level: str, all_types: bool, all_years: bool) -> Column:
+    def total(at: Column, level: str, all_types: bool, all_years: bool) -> Column:
         held = [*areas[level], *([] if all_types else [kind]), *([] if all_years else [year])]
-        values = [(F.col(c) if c in held else F.lit(None).cast("int" if c == year else "string")).alias(c) for c in ("county", "district", kind, year)]
+        values = [(at[c] if c in held else F.lit(None).cast("int" if c == year else "string")).alias(c) for c in finest]
         return F.struct(F.lit(level).alias("area_level"), F.lit(all_types).alias("all_types"), F.lit(all_years).alias("all_years"), *values)
 
-    totals = F.explode(F.array(*[total(level, t, y) for level in areas for t in (False, True) for y in (False, True)]))
-    of_home = finest.select(totals.alias("total"), *S.ADDRESS, "sales", "total_price").groupBy("total", *S.ADDRESS).agg(F.sum("sales").alias("sales"), F.sum("total_price").cast("decimal(38,0)").alias("total_price"))
-    cube = of_home.groupBy("total").agg(F.sum("sales").alias("sales"), F.sum("total_price").cast("decimal(38,0)").alias("total_price"), F.count(F.lit(1)).alias("addresses"))
+    totals = lambda at: F.array(*[total(at, level, t, y) for level in areas for t in (False, True) for y in (False, True)])
+    money = lambda c: F.sum(c).cast("decimal(38,0)").alias("total_price")
+    sums = enriched.groupBy(F.struct(*finest).alias("at")).agg(F.count(F.lit(1)).alias("sales"), money("price"))
+    sums = sums.select(F.explode(totals(F.col("at"))).alias("total"), "sales", "total_price", F.lit(0).cast("bigint").alias("addresses"))
+    homes = enriched.groupBy(*S.ADDRESS).agg(F.collect_set(F.struct(*finest)).alias("ats"))
+    homes = homes.select(F.explode(F.array_distinct(F.flatten(F.transform("ats", totals)))).alias("total")).groupBy("total").agg(F.count(F.lit(1)).alias("addresses"))
+    homes = homes.select("total", F.lit(0).cast("bigint").alias("sales"), F.lit(None).cast("decimal(38,0)").alias("total_price"), "addresses")
+    cube = sums.unionByName(homes).groupBy("total").agg(F.sum("sales").alias("sales"), money("total_price"), F.sum("addresses").alias("addresses"))
     order = ["area_level", "county", "district", "all_types", kind, "all_years", year]
     return cube.select(*[f"total.{c}" for c in order], "sales", "total_price", "addresses")
 

@@ -33,3 +33,9 @@ def test_homes_sold_are_close_and_small_numbers_exact(spark, data_root, folder):
     for key, (sales, homes) in exact.items():
         assert found[key][0] == sales
         assert abs(found[key][1] - homes) <= (0 if homes < 100 else 0.05 * homes)
+
+
+def test_cube_shuffles_no_home_for_every_total(spark, sf):
+    plan = jobs.sales_cube(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    by_total = [line for line in plan.splitlines() if "hashpartitioning(total#" in line]
+    assert by_total and not any("postcode#" in line for line in by_total)
