@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelflow import jobs
 from parcelflow import schemas as S
 from parcelflow.operators import merge, quality
-from parcelflow.plans import analytics, loads
+from parcelflow.plans import analytics, loads, models
 from parcelflow.sources.tables import DIM_PROPERTY, LEDGER, QUALITY, RAW, Warehouse, create_tables
 
 
@@ -91,3 +91,11 @@ def test_reload_stops_when_a_loaded_file_is_missing(spark, data_root):
     with pytest.raises(loads.MissingFiles, match="1 loaded file.*pp-2001.csv"):
         loads.full_reload(wh, jobs.read_table(spark, d, "landed_files"), files)
     assert (wh.folders(RAW), wh.folders(LEDGER)) == before
+
+
+def test_sales_are_judged_where_they_are(spark):
+    """Only the ids that repeat travel, not the sales."""
+    columns = ", ".join(f"{c} string" for c in S.RAW_COLUMNS)
+    raw = spark.createDataFrame([], columns)
+    judged = quality.judge_sales(models.enrich_transactions(models.clean_transactions(raw)))
+    assert "hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
