@@ -8,6 +8,8 @@ import pytest
 
 from parcelflow import schemas as S
 from parcelflow.operators import merge
+from parcelflow.plans import loads
+from parcelflow.sources.tables import RAW, Warehouse
 
 T = dt.datetime(2026, 9, 1, 6, 0)
 
@@ -74,3 +76,13 @@ def test_counts_and_reconcile(spark):
     merged = merge.merge_changes(target, feed, T)
     a = merge.reconcile_after(target, feed, merged).first()
     assert (a["adds_missing"], a["changes_applied"], a["deletes_left"]) == (0, 2, 0)
+
+
+def test_only_stored_ids_are_set_apart(spark):
+    """Of a file's sales, which are mostly new, only those that raw holds are told apart from its others."""
+    sales = lambda *ids: spark.createDataFrame([tuple({"transaction_id": i}.get(c) for c in S.RAW_COLUMNS) for i in ids], ", ".join(f"{c} string" for c in S.RAW_COLUMNS))
+    wh = Warehouse(spark)
+    wh.write(RAW, sales("a", "a", "b", None))
+    named = loads._NamedSales(wh, sales("a", "c", "d", None))
+    assert named.ids.count() == 1
+    assert [r[0] for r in named.sales.select("transaction_id").collect()] == ["a", "a"]
