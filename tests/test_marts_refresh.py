@@ -19,3 +19,6 @@ def test_followed_marts_equal_rebuilt_ones(spark, data_root, folder):
     rebuilt = models.star_schema(wh.read(RAW))
     for table, name in ((DIM_PROPERTY, "dim_property"), (DIM_DATE, "dim_date"), (FACT, "fact")):
         assertDataFrameEqual(wh.read(table), rebuilt[name])
+    # Facts of sales that no file names are written once, for all versions.
+    followed = [r["folders"] for r in spark.read.parquet(wh._versions(FACT)).orderBy("seq").collect()][1:]
+    assert len(followed) > 1 and len({folders[0] for folders in followed}) == 1
