@@ -16,18 +16,21 @@ as one more key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelflow.llm.storage import text_or_empty
 from parcelflow.llm.text_arrays import U64, TextBlock, mix, prefix_hashes, ranges, slice_hashes, text_blocks
 from parcelflow.session import ship_library
 
-BLOCK_BYTES = 2_000_000
+# A block's lattice takes some 400 times its bytes.
+BLOCK_BYTES = 250_000
 _PREFIX_BITS = 20
 _SPACE_MARK = 0x2581
 _OUTSIDE = 0x110000  # stands for a literal space mark, which must not decode to a space
@@ -162,30 +165,21 @@ def sample_block(table: PieceTable, block: TextBlock, keys: np.ndarray, seed: in
     return out, np.bincount(rows[places], weights=width, minlength=block.rows).astype(np.int64)
 
 
-def piece_sampler(documents: DataFrame, model_file: str, seed: int = 0):
-    """A function from (text, 64-bit key) to sampled pieces and whether they decode to the text.
+def draw_pieces(batches: Iterator[pa.RecordBatch], table: PieceTable, seed: int) -> Iterator[pa.RecordBatch]:
+    """For batches of (doc_id, text, 64-bit key): doc_id, sampled pieces, their number, and whether they decode to the text.
 
-    The model file is read here and sent to the executors.
+    Each block of texts leaves as a batch of its own, so memory doesn't grow with the batches that come in.
     """
-    ship_library(documents.sparkSession)
-    with open(model_file, "rb") as f:
-        model = documents.sparkSession.sparkContext.broadcast(f.read())
-
-    @F.arrow_udf("struct<pieces:array<int>,restored:boolean>")
-    def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        table = load_pieces(model.value)
-        key_codes = mix(keys.to_numpy(zero_copy_only=False).astype(np.int64).view(U64))
-        parts, restored = [], []
-        for block in text_blocks(texts, BLOCK_BYTES):
-            pieces, counts = sample_block(table, block, key_codes[block.first : block.first + block.rows], seed)
+    for batch in batches:
+        keys = mix(batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64).view(U64))
+        for block in text_blocks(batch.column(1), BLOCK_BYTES):
+            pieces, counts = sample_block(table, block, keys[block.first : block.first + block.rows], seed)
             offsets = np.append(0, np.cumsum(counts))
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32())))
             ids, raw = pieces.tolist(), block.data.tobytes()
-            restored += [b"".join(map(table.raw.__getitem__, ids[a:b])) == raw[c:d] for a, b, c, d in zip(offsets, offsets[1:], block.bounds, block.bounds[1:], strict=False)]
-        pieces = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([pieces, pa.array(restored, pa.bool_())], ["pieces", "restored"])
-
-    return sample
+            restored = [b"".join(map(table.raw.__getitem__, ids[a:b])) == raw[c:d] for a, b, c, d in zip(offsets, offsets[1:], block.bounds, block.bounds[1:], strict=False)]
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32()))
+            columns = [batch.column(0).slice(block.first, block.rows), lists, pa.array(counts, pa.int64()), pa.array(restored, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pieces", "n_pieces", "restored"])
 
 
 def piece_decoder(documents: DataFrame, model_file: str):
@@ -202,7 +196,13 @@ def piece_decoder(documents: DataFrame, model_file: str):
 
 
 def sample_pieces(documents: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
-    """doc_id, its sampled pieces, their number, and whether they decode to the exact text."""
-    sample = piece_sampler(documents, model_file, seed)
-    drawn = documents.select("doc_id", sample(text_or_empty(F.col("text")), F.xxhash64("doc_id")).alias("s"))
-    return drawn.select("doc_id", "s.pieces", F.size("s.pieces").cast("long").alias("n_pieces"), "s.restored")
+    """doc_id, its sampled pieces, their number, and whether they decode to the exact text.
+
+    The model file is read here and sent to the executors.
+    """
+    ship_library(documents.sparkSession)
+    with open(model_file, "rb") as f:
+        model = documents.sparkSession.sparkContext.broadcast(f.read())
+    rows = documents.select("doc_id", text_or_empty(F.col("text")).alias("text"), F.xxhash64("doc_id").alias("key"))
+    drawn = T.StructType([rows.schema["doc_id"]]).add("pieces", T.ArrayType(T.IntegerType())).add("n_pieces", "long").add("restored", "boolean")
+    return rows.mapInArrow(lambda batches: draw_pieces(batches, load_pieces(model.value), seed), drawn)

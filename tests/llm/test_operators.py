@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -126,6 +127,19 @@ def test_pieces_cross_spaces_and_long_runs():
     assert any(64 not in x for x in ends)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs vocabulary files")
+def test_sampling_a_large_batch_takes_little_memory():
+    table = piece_sampling.load_pieces(open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb").read())
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.choice(['late', 'river', 'Kom'])}{rng.randrange(10**6)}" for _ in range(100)) for _ in range(2000)]  # made-up words
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts), pa.array(range(2000))], ["doc_id", "text", "key"])
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in piece_sampling.draw_pieces(iter([batch]), table, 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 2000 and peak < 200e6
+
+
 def _near(texts):
     """Links and classes of a brute-force comparison of all pairs."""
     sets = {}
