@@ -1,9 +1,10 @@
 """Every version a sale record had in the raw table, from one pass over all landed files.
 
 Merging file after file rewrites the raw table each time. Here all files are replayed at
-once: what a file does to a record depends only on the rows with its id, so each id's
-short timeline (one entry per file that names it, however many rows) is folded on its
-own, and the files' rows then meet the outcome. Files take effect in order of landing
+once: what a file does to a record depends only on the rows with its id. Most ids are
+named by one file alone, which adds them for good; those rows are taken as they are. Each
+other id's short timeline (one entry per file that names it, however many rows) is folded
+on its own, and the files' rows then meet the outcome. Files take effect in order of landing
 time, then path; annual files add ids that aren't stored, monthly ones add, change and
 delete, judged against what the file before left.
 
@@ -25,6 +26,8 @@ from parcelflow.session import stored
 from parcelflow.sources import landing
 
 K = S.KEY
+# Ids that are sent to all tasks: at some 40 bytes each, about 160 MB. More are shuffled.
+BROADCAST_IDS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,13 @@ def _place(files: list[Landing], rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(known), ["_source_file", "landing"]).withColumn("asks", status).filter("asks is not null").drop("annual", "landing")
 
 
+def _shared_ids(placed: DataFrame) -> DataFrame:
+    """Hashes of the ids that more than one file names; an id that shares one by chance does no harm."""
+    named = placed.filter(F.col(K).isNotNull()).groupBy(F.xxhash64(K).alias("_id")).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    shared = stored(named.filter("first < last").select("_id"), "shared-ids")
+    return F.broadcast(shared) if shared.count() <= BROADCAST_IDS else shared
+
+
 def _timelines(placed: DataFrame) -> DataFrame:
     """Per id, what each file asks for it, in order: rows to add, changes and deletes."""
     counts = [F.count_if(F.col("asks") == a).alias(a) for a in ("A", "C", "D")]
@@ -116,8 +126,10 @@ def record_versions(rows: DataFrame, files: list[Landing]) -> tuple[DataFrame, l
     the fields as stored, ``valid_from`` and ``valid_to`` (null while stored). Records
     that share an id have versions of their own; those without an id never change.
     """
-    placed = _place(files, rows)
-    timelines = stored(_timelines(placed), "timelines")
+    placed = _place(files, rows).withColumn("_id", F.when(F.col(K).isNotNull(), F.xxhash64(K)))
+    ids = _shared_ids(placed)
+    shared = stored(placed.join(ids, "_id", "left_semi").drop("_id"), "shared-records")
+    timelines = stored(_timelines(shared), "timelines")
     failed = failed_files(timelines)
 
     log = timelines.select(K, _fold(F.col("asked"), failed).alias("log"))
@@ -125,11 +137,12 @@ def record_versions(rows: DataFrame, files: list[Landing]) -> tuple[DataFrame, l
     held = log.select(K, F.explode(F.filter(ended, lambda e: e["asks"] != "D")).alias("e")).select(K, "e.*")
 
     version = [*S.SOURCE_FIELDS, "_source_file", F.col("landed_ts").alias("valid_from")]
-    keyed = placed.join(held, [K, "seq", "asks"])
+    keyed = shared.join(held, [K, "seq", "asks"])
     # A change gives its values to every record stored under the id.
     keyed = keyed.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select(*version, "valid_to")
-    keyless = placed.filter(F.col(K).isNull() & (F.col("asks") == "A") & ~F.col("seq").isin(failed)).select(*version, F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    return keyed.unionByName(keyless), [files[i] for i in failed]
+    # What no other file names, and what has no id, is stored for good if its file adds it.
+    alone = placed.join(ids, "_id", "left_anti").filter((F.col("asks") == "A") & ~F.col("seq").isin(failed))
+    return keyed.unionByName(alone.select(*version, F.lit(None).cast("timestamp_ntz").alias("valid_to"))), [files[i] for i in failed]
 
 
 def as_of(versions: DataFrame, moment: dt.datetime | None) -> DataFrame:

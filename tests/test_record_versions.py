@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from parcelflow import jobs, schemas as S
+from parcelflow.operators import versions
 from parcelflow.sources import landing
 
 DAY = dt.datetime(2020, 1, 1)
@@ -77,3 +78,16 @@ def test_a_reload_holds_the_versions_still_stored(spark, data_root):
     d = f"{data_root}/sf0.001"
     want = [v[:-2] for v in _plain_versions(_files(spark, d)) if v[-1] is None]
     assert _sorted(jobs.full_reload(spark, d).drop("_loaded_at").collect()) == _sorted(want)
+
+
+def test_only_ids_that_several_files_name_get_a_timeline(spark, monkeypatch):
+    annual, monthly = (versions.Landing(path, 1, DAY + dt.timedelta(i), path == "annual", None) for i, path in enumerate(("annual", "monthly")))
+    sale = lambda i, status, path: tuple(i if c == S.KEY else status if c == "record_status" else None for c in S.SOURCE_FIELDS) + (path, 1)
+    rows = [sale(f"a{i}", "A", "annual") for i in range(9)] + [sale("a0", "C", "monthly"), sale("b", "A", "monthly"), sale("c", "D", "monthly"), sale(None, "A", "monthly")]
+    schema = ", ".join(f"{c} string" for c in [*S.SOURCE_FIELDS, "_source_file"]) + ", landing int"
+    folded, timelines = [], versions._timelines
+    monkeypatch.setattr(versions, "_timelines", lambda placed: folded.append(placed.select(S.KEY).distinct().count()) or timelines(placed))
+    found, failed = versions.record_versions(spark.createDataFrame(rows, schema), [annual, monthly])
+    now = sorted((r[S.KEY] or "", r["_source_file"]) for r in found.filter("valid_to is null").collect())
+    assert now == [("", "monthly"), ("a0", "monthly")] + [(f"a{i}", "annual") for i in range(1, 9)] + [("b", "monthly")]
+    assert folded == [1] and not failed
